@@ -16,7 +16,7 @@ from nextclose.operators.columns import project
 from nextclose.operators.evaluation import correctness_flag
 from nextclose.operators.features import SESSION, feature_columns
 from nextclose.operators.importance import gain_shares
-from nextclose.session import ship_code_with_tasks
+from nextclose.session import ship_code_with_tasks, task_count
 from nextclose.settings import Boosting, Study
 
 LABELS = {"return": "target_return", "direction": "direction"}
@@ -30,7 +30,7 @@ _FIT_SCHEMA = """
     nodes ARRAY<STRUCT<tree_no: INT, node_no: INT, feature: STRING, threshold: DOUBLE,
                        gain: DOUBLE, leaf_value: DOUBLE>>
 """
-# Fitting costs time, not bytes, so adaptive execution must not merge these small partitions.
+# Histories differ in length; several tasks per core even that out.
 _TASKS_PER_CORE = 4
 
 
@@ -44,12 +44,9 @@ def fit_per_index(
 
     Returns one row per model, which the other functions of this module unpack.
     """
-    spark, names = table.sparkSession, feature_columns(table)
+    names = feature_columns(table)
     rows = project(table, *SESSION, *names, label=f"double({LABELS[kind]})")
-    tasks = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")),
-        _TASKS_PER_CORE * spark.sparkContext.defaultParallelism,
-    )
+    tasks = task_count(table.sparkSession, _TASKS_PER_CORE)
 
     def fit(sessions: pa.Table) -> pa.Table:
         return _fit_one_index(sessions.sort_by("trade_date"), names, kind, study, settings)

@@ -13,14 +13,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from nextclose.functions.scalars import any_null, array_of, direction, quote
+from nextclose.functions.scalars import any_null, array_of, change, direction, quote
 from nextclose.operators.bars import FIELDS, constituent_bars, instrument_returns
 from nextclose.operators.columns import derive, direction_label, drop_incomplete, project
 from nextclose.operators.joins import widen
 from nextclose.operators.macro import GRID, join_macro, join_published, widen_macro
 from nextclose.operators.profile import GapMonitor
 from nextclose.operators.splits import split_each_series
-from nextclose.operators.windows import fill_gaps, forward_fill, forward_return, zscore
+from nextclose.operators.windows import (
+    fill_gaps,
+    forward_fill,
+    forward_return,
+    lag_features,
+    zscore,
+)
 from nextclose.settings import Study
 from nextclose.sources.tables import INDEX_SERIES, STOCK_SERIES
 
@@ -161,21 +167,22 @@ def _complete_rows(
     Point in time it cannot know which slots will ever have one, so slot returns may stay null.
     """
     closes = study.slot_columns("close")
-    current = dict(zip(study.slot_columns("return"), map(INDEX_SERIES.change, closes)))
-    lagged = {
-        name: INDEX_SERIES.change(close, lag=1)
-        for name, close in zip(study.slot_columns("return_lag1"), closes)
-    }
-    table = project(dataset, *SESSION, "target_return", *closes, **formulas, **current, **lagged)
-    if monitor:
-        table = monitor(table, "before_dropping")
-    table = drop_incomplete(table, list(formulas))
+    table = derive(dataset, **formulas)
+    for rows in (1, 2):
+        table = lag_features(table, INDEX_SERIES, closes, rows)
+    slots = dict(zip(study.slot_columns("return_lag1"), closes))
+    returns = {name: change(f"{close}_lag1", f"{close}_lag2") for name, close in slots.items()}
+    table = derive(table, **returns)
+
+    faults = [any_null(map(quote, formulas))]
     if not point_in_time:
-        slots = zip(closes, zip(current, lagged))
-        table = table.where(
-            " AND ".join(f"({close} IS NULL OR NOT {any_null(both)})" for close, both in slots)
-        )
-    return project(table, *SESSION, "target_return", *formulas, *lagged)
+        for name, close in slots.items():
+            faults.append(f"{close} IS NOT NULL AND ({name} IS NULL OR {close}_lag1 = 0)")
+    kept = [*SESSION, "target_return", *formulas, *returns]
+    table = project(table, *kept, is_incomplete=" OR ".join(faults))
+    if monitor:
+        table = monitor(table, "before_dropping", kept, "is_incomplete")
+    return table.where("NOT is_incomplete").drop("is_incomplete")
 
 
 def stock_features(

@@ -18,13 +18,13 @@ def _incomplete_rows(df: DataFrame) -> str:
     return f"count_if({any_null(values)})"
 
 
-def _nulls_per_column(df: DataFrame) -> str:
-    return array_of(f"count(1) - count({quote(name)})" for name in df.columns)
+def _nulls_per_column(columns: Sequence[str]) -> str:
+    return array_of(f"count(1) - count({quote(name)})" for name in columns)
 
 
 def null_cells(df: DataFrame) -> str:
     """The aggregate formula for the number of nulls in all columns of a table."""
-    return f"aggregate({_nulls_per_column(df)}, 0L, (total, nulls) -> total + nulls)"
+    return f"aggregate({_nulls_per_column(df.columns)}, 0L, (total, nulls) -> total + nulls)"
 
 
 def null_counts(df: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def null_counts(df: DataFrame) -> DataFrame:
         df,
         [],
         row_count="count(1)",
-        nulls=_nulls_per_column(df),
+        nulls=_nulls_per_column(df.columns),
         non_finite=array_of(
             f"count_if(NOT {is_finite(quote(name))})" if name in floating else "0L"
             for name in df.columns
@@ -105,25 +105,34 @@ class GapMonitor:
     def __init__(self) -> None:
         self._stages: dict[str, tuple[Observation, list[str]]] = {}
 
-    def __call__(self, df: DataFrame, stage: str) -> DataFrame:
-        observation = Observation()
-        self._stages[stage] = (observation, df.columns)
-        return df.observe(
-            observation,
-            F.expr("count(1) AS row_count"),
-            F.expr(f"count_if({any_null(map(quote, df.columns))}) AS incomplete_rows"),
-            F.expr(f"{_nulls_per_column(df)} AS nulls"),
-        )
+    def __call__(
+        self,
+        df: DataFrame,
+        stage: str,
+        columns: Sequence[str] | None = None,
+        is_incomplete: str | None = None,
+    ) -> DataFrame:
+        """Watch ``columns``, by default all. ``is_incomplete`` defaults to a null in any of them."""
+        names, observation = list(columns or df.columns), Observation()
+        self._stages[stage] = (observation, names)
+        counts = {
+            "rows": "count(1)",
+            "incomplete": f"count_if({is_incomplete or any_null(map(quote, names))})",
+            "present": array_of(f"count({quote(name)})" for name in names),
+        }
+        return df.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in counts.items()))
 
     def figures(self) -> dict[str, Any]:
         """Per stage: its shape, its incomplete rows and the missing values of each column."""
         figures = {}
-        for stage, (observation, columns) in self._stages.items():
-            seen = observation.get
+        for stage, (observation, names) in self._stages.items():
+            # Spark reports nothing for a stage that it found empty and pruned from the plan.
+            seen = observation.get or {"rows": 0, "incomplete": 0, "present": [0] * len(names)}
+            missing = (seen["rows"] - present for present in seen["present"])
             figures[stage] = {
-                "row_count": seen.get("row_count", 0),
-                "column_count": len(columns),
-                "incomplete_rows": seen.get("incomplete_rows", 0),
-                "missing_values": dict(zip(columns, seen.get("nulls", [0] * len(columns)))),
+                "row_count": seen["rows"],
+                "column_count": len(names),
+                "incomplete_rows": seen["incomplete"],
+                "missing_values": dict(zip(names, missing)),
             }
         return figures

@@ -109,7 +109,7 @@ def tick_change_flags(spark: SparkSession, data_dir: str, slice_rows: int = SLIC
     """Flag the ticks at which the price changes, and tell how long each price has stood."""
     sliced = _sliced_prices(spark, data_dir, slice_rows, before=1)
     carried = sliced.apply(windows.change_flag, {"price": "is_changed"}).carry(
-        ticks_since_change=slicing.rows_since("is_changed = 1", sliced.within),
+        ticks_since_change=slicing.rows_since("is_changed = 1"),
         changed_at=slicing.last_known("if(is_changed = 1, tick_time, NULL)"),
     )
     return carried.rows().drop("price")

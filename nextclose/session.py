@@ -36,6 +36,12 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def task_count(spark: SparkSession, per_core: int = 1) -> int:
+    """Partitions for work that costs time rather than bytes, which adaptive execution would merge."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, per_core * spark.sparkContext.defaultParallelism)
+
+
 def ship_code_with_tasks() -> None:
     """Send this package's functions along with Python tasks, so executors need not install it."""
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
