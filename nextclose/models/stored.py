@@ -18,7 +18,8 @@ from nextclose.models.per_index import LABELS
 from nextclose.operators.columns import derive, project, summarize
 from nextclose.operators.features import SESSION
 from nextclose.operators.importance import gain_shares
-from nextclose.operators.joins import fan_out
+from nextclose.operators.joins import salted_join
+from nextclose.session import task_count
 
 # Sessions meet a model's trees in blocks, so that a very large model spreads over many tasks.
 _BLOCK = "tree_no div 128"
@@ -84,15 +85,17 @@ def _tree_yields(models: DataFrame, nodes: DataFrame, tables: Mapping[str, DataF
         reads="model_kind",
         base_score=f"coalesce({finite('base_score')}, 0D)",
     )
-    unseen = fan_out(sessions, readers, "index_code", spread_by="trade_date").where(
+    unseen = salted_join(sessions, readers, "index_code", spread_by="trade_date").where(
         "reads = model_kind AND trade_date > trained_through"
     )
 
-    walk = derive(unseen.join(_trees(nodes, columns), ["model_id", "block"], "left"), node_no="1L")
+    key, tasks = ["model_id", "block"], task_count(models.sparkSession)
+    trees = _trees(nodes, columns).repartition(tasks, *key).hint("shuffle_hash")
+    walk = derive(unseen.repartition(tasks, *key).join(trees, key, "left"), at="1L", node="tree[1L]")
     for _ in range(_greatest_depth(nodes)):
-        side = "if(get(inputs, tree[node_no].input) < tree[node_no].threshold, 0, 1)"
-        walk = derive(walk, node_no=f"if(tree[node_no].input IS NULL, node_no, 2 * node_no + {side})")
-    return derive(walk, tree_yield="coalesce(tree[node_no].leaf_value, 0D)")
+        side = "if(get(inputs, node.input) < node.threshold, 0, 1)"
+        walk = derive(derive(walk, at=f"if(node.input IS NULL, at, 2 * at + {side})"), node="tree[at]")
+    return derive(walk, tree_yield="coalesce(node.leaf_value, 0D)")
 
 
 def _inputs(table: DataFrame, kind: str, columns: list[str]) -> DataFrame:

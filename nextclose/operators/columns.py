@@ -7,15 +7,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextclose.functions.scalars import (
-    any_null,
-    array_of,
-    direction,
-    finite,
-    literal,
-    quote,
-    struct_of,
-)
+from nextclose.functions.scalars import array_of, direction, finite, literal, quote, struct_of
 
 
 def _aliased(formulas: Mapping[str, str]) -> list[str]:
@@ -106,7 +98,8 @@ def null_non_finite(df: DataFrame) -> DataFrame:
 
 def drop_incomplete(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Drop the rows with a null in any of ``columns``, by default in any column."""
-    return df.where(f"NOT {any_null(map(quote, df.columns if columns is None else columns))}")
+    present = [f"{quote(name)} IS NOT NULL" for name in (df.columns if columns is None else columns)]
+    return df.where(" AND ".join(present) or "true")
 
 
 def parse_dates(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -16,6 +16,7 @@ from nextclose.functions.aggregates import f1_from_counts, ratio
 from nextclose.functions.scalars import predicted_class
 from nextclose.functions.series import Series
 from nextclose.operators.columns import derive, direction_label, project, summarize, unfold
+from nextclose.operators.joins import join_back
 from nextclose.operators.slicing import SLICE_ROWS, running_sum, series_sum, slice_series
 from nextclose.sources.storage import materialize
 
@@ -149,8 +150,11 @@ def confidence_histogram(calls: DataFrame, by: Sequence[str] = (), bins: int = 2
     counts = _by_probability(calls, by, right="count_if(is_correct)", total="count(1)")
     padding = "if(min(up_probability) = max(up_probability), 0.5D, 0D)"
     span = f"struct(min(up_probability) - {padding} AS low, max(up_probability) + {padding} AS high)"
-    spans = summarize(counts, by, span=span)
-    spanned = counts.join(spans, list(by)) if by else counts.withColumn("span", spans.scalar())
+    spans = summarize(counts, by, span=span, weight="count(1)")
+    if by:
+        spanned = join_back(counts, spans, by, "weight")
+    else:
+        spanned = counts.withColumn("span", spans.select("span").scalar())
 
     width = f"(span.high - span.low) / {bins}"
     place = f"int(least(try_divide(up_probability - span.low + 1e-12D, {width}), {bins - 1}))"

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from nextclose.functions.scalars import any_null, array_of, change, direction, quote
-from nextclose.operators.bars import FIELDS, constituent_bars, instrument_returns
+from nextclose.operators.bars import FIELDS, instrument_returns
 from nextclose.operators.columns import derive, direction_label, drop_incomplete, project
 from nextclose.operators.joins import widen
 from nextclose.operators.macro import GRID, join_macro, join_published, widen_macro
@@ -46,15 +46,15 @@ def assemble_features(table: DataFrame, output: str = "features") -> DataFrame:
 
 
 def price_panel(
-    bars: DataFrame, catalog: DataFrame, study: Study, fields: Sequence[str] = tuple(FIELDS)
+    listed_bars: DataFrame, study: Study, fields: Sequence[str] = tuple(FIELDS)
 ) -> DataFrame:
-    """One row per index and date on which a constituent has a bar, with ``sNN_<field>`` columns."""
+    """Pivot ``constituent_bars`` to one row per index and date, with ``sNN_<field>`` columns."""
     cells = {
         study.slot_columns(field)[slot]: (slot + 1, FIELDS[field])
         for slot in range(study.slots)
         for field in fields
     }
-    return widen(constituent_bars(bars, catalog, study.slots), SESSION, "slot", cells)
+    return widen(listed_bars, SESSION, "slot", cells)
 
 
 def index_target(levels: DataFrame) -> DataFrame:
@@ -170,19 +170,21 @@ def _complete_rows(
     table = derive(dataset, **formulas)
     for rows in (1, 2):
         table = lag_features(table, INDEX_SERIES, closes, rows)
-    slots = dict(zip(study.slot_columns("return_lag1"), closes))
-    returns = {name: change(f"{close}_lag1", f"{close}_lag2") for name, close in slots.items()}
-    table = derive(table, **returns)
+    returns = {
+        name: change(f"{close}_lag1", f"{close}_lag2")
+        for name, close in zip(study.slot_columns("return_lag1"), closes)
+    }
 
-    faults = [any_null(map(quote, formulas))]
+    # The test names the divisors, not the returns: Catalyst restates a filter once for every
+    # subset of the derived columns in it, which for twenty slots takes minutes.
+    needs = [f"{quote(name)} IS NOT NULL" for name in formulas]
     if not point_in_time:
-        for name, close in slots.items():
-            faults.append(f"{close} IS NOT NULL AND ({name} IS NULL OR {close}_lag1 = 0)")
-    kept = [*SESSION, "target_return", *formulas, *returns]
-    table = project(table, *kept, is_incomplete=" OR ".join(faults))
+        needs += [f"({name} IS NULL OR {name}_lag1 != 0 AND {name}_lag2 != 0)" for name in closes]
+    kept = [*SESSION, "target_return", *formulas]
+    table = project(table, *kept, **returns, is_complete=" AND ".join(needs))
     if monitor:
-        table = monitor(table, "before_dropping", kept, "is_incomplete")
-    return table.where("NOT is_incomplete").drop("is_incomplete")
+        table = monitor(table, "before_dropping", [*kept, *returns], "is_complete IS NOT TRUE")
+    return table.where("is_complete").drop("is_complete")
 
 
 def stock_features(

@@ -10,11 +10,24 @@ from pyspark.sql import functions as F
 from nextclose.functions.scalars import literal, quote, quote_all
 from nextclose.functions.series import Series
 from nextclose.operators.columns import derive, project, summarize
+from nextclose.sources.storage import materialize
 
 MAX_BROADCAST_ROWS = 1_000_000
 _SALTS = 64
 
 
+def salted_join(facts: DataFrame, subscribers: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Inner-join facts to a narrow table that may list one key very many times.
+
+    The skew of such a join lies in its output, where adaptive execution does not look. So each
+    key's facts are dealt to many tasks by ``spread_by``, and its subscribers go to all of them.
+    """
+    dealt = derive(facts, _salt=f"pmod(hash({quote(spread_by)}), {_SALTS})")
+    copies = subscribers.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS _salt")
+    # Spark's size estimate ignores the explode, so without the hint it might broadcast the copies.
+    return dealt.join(copies.hint("merge"), [key, "_salt"]).drop("_salt")
+
+
 def fan_out(
     facts: DataFrame,
     subscribers: DataFrame,
@@ -22,24 +35,37 @@ def fan_out(
     spread_by: str,
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Inner-join facts to a narrow table that may list one key very many times.
-
-    The skew of such a join lies in its output, where adaptive execution does not look. So
-    ``subscribers`` is counted, and broadcast if it is small. Otherwise each key's facts are dealt
-    to many tasks by ``spread_by``, and its subscribers are sent to all of them.
-    """
+    """A :func:`salted_join` that counts the subscribers first, and broadcasts them if few."""
     if subscribers.count() <= max_broadcast_rows:
         return facts.join(F.broadcast(subscribers), key)
-    dealt = derive(facts, _salt=f"pmod(hash({quote(spread_by)}), {_SALTS})")
-    copies = subscribers.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS _salt")
-    return dealt.join(copies.hint("merge"), [key, "_salt"]).drop("_salt")
+    return salted_join(facts, subscribers, key, spread_by)
+
+
+def join_back(
+    rows: DataFrame,
+    per_key: DataFrame,
+    key: Sequence[str],
+    weight: str,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Inner-join one narrow row per key onto the rows it describes, however they pile up on a key.
+
+    ``per_key`` is stored and counted, and broadcast if it is small. Otherwise its column
+    ``weight``, the number of rows with the key, picks out the hot keys: fewer than n keys can each
+    hold more than an n-th of all rows. Those are broadcast, and only the other rows are shuffled.
+    """
+    stored, on = materialize(per_key, "per_key"), list(key)
+    keys, total = stored.selectExpr("count(1)", f"sum({quote(weight)})").first()
+    if keys <= max_broadcast_rows:
+        return rows.join(F.broadcast(stored), on)
+    hot = F.broadcast(stored.where(f"{quote(weight)} > {total // max_broadcast_rows}"))
+    return rows.join(hot, on).union(rows.join(hot, on, "left_anti").join(stored, on))
 
 
 def asof_lookup(days: DataFrame, quotes: DataFrame, series: Series, on: str) -> DataFrame:
     """For each distinct series and date in ``days``, the latest row of ``quotes`` up to that date.
 
-    Joining the result back on ``series.by`` and ``on`` completes an as-of join in which only one
-    row per series and date is ever sorted, however many rows ask for it.
+    Only one row per series and date is ever sorted, however many rows ask for it.
 
     Args:
         days: Rows with the columns ``series.by`` and the date column ``on``.
@@ -48,11 +74,12 @@ def asof_lookup(days: DataFrame, quotes: DataFrame, series: Series, on: str) ->
         on: The date to look up. A quote of that very date counts.
 
     Returns:
-        ``series.by``, ``on`` and the values of ``quotes``, null before a series' first quote.
+        ``series.by``, ``on``, the number of ``asking_rows``, and the values of ``quotes``, which
+        are null before a series' first quote.
     """
     (quoted_on,) = series.order
     values = [name for name in quotes.columns if name not in (*series.by, quoted_on)]
-    asked = project(days, *series.by, on, _is_asked="true").distinct()
+    asked = summarize(days, [*series.by, on], asking_rows="count(1)", _is_asked="true")
     offered = project(
         quotes,
         *series.by,
@@ -63,7 +90,7 @@ def asof_lookup(days: DataFrame, quotes: DataFrame, series: Series, on: str) ->
     timeline = offered.unionByName(asked, allowMissingColumns=True)
     quotes_first = Series(series.by, (on, "_is_asked"))
     answered = derive(timeline, _quote=quotes_first.last_known("_quote")).where("_is_asked")
-    return answered.selectExpr(*map(quote, (*series.by, on)), "_quote.*")
+    return answered.selectExpr(*map(quote, (*series.by, on)), "asking_rows", "_quote.*")
 
 
 def widen(

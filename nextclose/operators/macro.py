@@ -48,7 +48,7 @@ def align_macro(
         aligned = fill_gaps(join_macro(daily, macro, on), series, figures)
     elif match == "asof":
         in_force = asof_lookup(daily, forward_fill(macro, GRID, figures), GRID, on)
-        aligned = join_macro(daily, in_force, on)
+        aligned = join_macro(daily, in_force.drop("asking_rows"), on)
     else:
         raise ValueError(f"match must be 'exact' or 'asof', not {match!r}")
     return project(aligned, *daily.columns, *figures)

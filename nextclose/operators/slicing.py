@@ -151,8 +151,11 @@ class SlicedSeries:
 
     @property
     def within(self) -> Series:
-        """The series to use in window formulas, which must not reach past the borrowed rows."""
-        return Series((*self.series.by, "_slice"), self.series.order)
+        """The series to use in window formulas, which must not reach past the borrowed rows.
+
+        With ``_is_cut`` in the key, Spark skips the short series when it summarizes slices.
+        """
+        return Series((*self.series.by, "_slice", "_is_cut"), self.series.order)
 
     def derive(self, **formulas: str) -> SlicedSeries:
         """Add or replace columns given as SQL."""
@@ -211,9 +214,9 @@ class SlicedSeries:
         if self.max_slices == 1:
             joined = derive(local, **dict.fromkeys(across, "NULL"))
         else:
-            summary = formulas("summary", slices, "_summary_")
-            summaries = summarize(rows.where(f"_is_cut AND {counted}"), self.within.by, **summary)
-            joined = _attach(local, project(summaries, *self.within.by, **across), self.within.by)
+            key, summary = (*self.series.by, "_slice"), formulas("summary", slices, "_summary_")
+            summaries = summarize(rows.where(f"_is_cut AND {counted}"), key, **summary)
+            joined = _attach(local, project(summaries, *key, **across), key)
         helpers = [f"_{part}_{name}" for part in parts for name in statistics]
         return replace(self, df=derive(joined, **formulas("merged", slices, "")).drop(*helpers))
 
@@ -255,11 +258,10 @@ def slice_series(
         step = 1 << bit
         passed = f"get(_marks, _zone + {step - 1}) <= _place"
         located = derive(located, _zone=f"_zone + if({passed}, {step}, 0)")
-    present_in = "explode(sequence(int(_zone div 3), int((_zone + 2) div 3)))"
-    sliced = project(located, *df.columns, "_zone", _is_cut="_marks IS NOT NULL").selectExpr(
-        "*", f"{present_in} AS _slice"
-    )
-    return SlicedSeries(sliced, series, max_slices)
+    first, last = "int(_zone div 3)", "int((_zone + 2) div 3)"
+    slices = f"explode(sequence({first}, {last}))" if before or after else first
+    zoned = project(located, *df.columns, "_zone", _is_cut="_marks IS NOT NULL")
+    return SlicedSeries(derive(zoned, _slice=slices), series, max_slices)
 
 
 def _place(series: Series) -> str:

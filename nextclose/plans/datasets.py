@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nextclose.jobs import Output, job
 from nextclose.operators import features
-from nextclose.operators.bars import FIELDS
+from nextclose.operators.bars import FIELDS, constituent_bars
 from nextclose.operators.calendar import calendar_of
 from nextclose.operators.profile import GapMonitor
 from nextclose.settings import Study
@@ -49,7 +49,8 @@ class IndexData:
 
     def price_panel(self, fields: Sequence[str] = tuple(FIELDS)) -> DataFrame:
         """Each index's constituents side by side."""
-        return features.price_panel(self.bars(), self.catalog(), self.study, fields)
+        listed = constituent_bars(self.bars(), self.catalog(), self.study.slots)
+        return features.price_panel(listed, self.study, fields)
 
     def index_target(self) -> DataFrame:
         """Each index's closes and next returns."""
@@ -58,7 +59,10 @@ class IndexData:
 
     def panel_with_target(self, fields: Sequence[str] = tuple(FIELDS)) -> DataFrame:
         """The sessions that have both prices and a label."""
-        return features.attach_target(self.price_panel(fields), self.index_target())
+        sessions = INDEX_LEVELS.read(self.spark, self.data_dir)
+        listed = constituent_bars(self.bars(), self.catalog(), self.study.slots, sessions)
+        panel = features.price_panel(listed, self.study, fields)
+        return features.attach_target(panel, self.index_target())
 
     def macro_grid(self, monitor: GapMonitor | None = None) -> DataFrame:
         """The headline series side by side, without gaps."""

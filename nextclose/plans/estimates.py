@@ -9,6 +9,7 @@ from nextclose.functions.series import SO_FAR, Series
 from nextclose.jobs import job
 from nextclose.operators.bars import instrument_returns
 from nextclose.operators.columns import derive, project, summarize
+from nextclose.operators.joins import join_back
 from nextclose.sources.tables import STOCK_BARS, scan_bars, scan_ticks
 
 QUANTILES = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
@@ -61,9 +62,9 @@ def approx_split_cutoff(
     """Estimate the time that divides each ticker's ticks 80/20, and count both sides exactly."""
     ticks = scan_ticks(spark, data_dir).distinct()
     estimate = f"percentile_approx(tick_time, {literal(train_fraction)}, {_RANK_ACCURACY})"
-    cutoffs = summarize(ticks, ["ticker"], cutoff=estimate)
+    cutoffs = summarize(ticks, ["ticker"], cutoff=estimate, ticks="count(1)")
     return summarize(
-        ticks.join(cutoffs, "ticker"),
+        join_back(ticks, cutoffs, ["ticker"], weight="ticks"),
         ["ticker"],
         tick_count="count(1)",
         cutoff_time="max(cutoff)",

@@ -95,9 +95,9 @@ def panel_shape_and_gaps(spark: SparkSession, data_dir: str, study: Study = Stud
         constituent_bars(bars, data.catalog(), study.slots),
         ["index_code", "trade_date"],
         present="sum(present)",
-        slots="collect_set(slot)",
+        slot_bits="bit_or(shiftleft(1L, slot - 1))",
     )
-    used_slots = f"size(array_distinct(flatten({INDEX_SERIES.whole('collect_set(slots)')})))"
+    used_slots = f"bit_count({INDEX_SERIES.whole('bit_or(slot_bits)')})"
     cells = f"{len(BAR_VALUES)} * used_slots"
     return summarize(
         derive(per_date, used_slots=used_slots),

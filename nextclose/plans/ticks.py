@@ -14,7 +14,7 @@ from nextclose.jobs import Output, job
 from nextclose.operators import slicing, windows
 from nextclose.operators.bars import roll_up_ticks, traded_ticks
 from nextclose.operators.columns import derive, project
-from nextclose.operators.joins import asof_lookup
+from nextclose.operators.joins import asof_lookup, join_back
 from nextclose.operators.slicing import SLICE_ROWS, SlicedSeries, slice_series
 from nextclose.sources.tables import STOCK_SERIES, TICK_SERIES, scan_bars, scan_ticks
 
@@ -50,7 +50,7 @@ def tick_prior_close(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     prior = asof_lookup(ticks, closes, STOCK_SERIES, on="day")
     return project(
-        ticks.distinct().join(prior, ["ticker", "day"], "left"),
+        join_back(ticks.distinct(), prior, ["ticker", "day"], weight="asking_rows"),
         *TICK,
         "price",
         "prior_date",

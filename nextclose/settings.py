@@ -15,7 +15,7 @@ class Study:
     Attributes:
         start: First day of prices and macro figures.
         end: Prices stop before this day; macro figures include it.
-        slots: How many of an index's listed constituents are used.
+        slots: How many of an index's listed constituents are used, at most 64.
         macro_series: The headline series. Each gives a column of its name in lower case.
         averaged_series: Headline series that also get a rolling mean.
         volatile_series: Headline series that also get a rolling standard deviation.
@@ -37,8 +37,10 @@ class Study:
     def __post_init__(self) -> None:
         if self.start >= self.end:
             raise ValueError("start must lie before end")
-        if self.slots < 1 or self.window < 2 or not self.macro_series:
-            raise ValueError("a study needs a slot, a macro series and a window of two rows")
+        if not 1 <= self.slots <= 64:
+            raise ValueError("slots must be from 1 to 64")
+        if self.window < 2 or not self.macro_series:
+            raise ValueError("a study needs a macro series and a window of two rows or more")
         if not 0 < self.train_fraction < 1:
             raise ValueError("train_fraction must lie strictly between 0 and 1")
         derived = {*self.averaged_series, *self.volatile_series, *self.flagged_series}

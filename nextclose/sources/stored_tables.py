@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nextclose.functions.scalars import quote
+from nextclose.functions.scalars import literal, quote
 from nextclose.operators.columns import derive, project
 from nextclose.operators.deliveries import compare_versions, latest
+from nextclose.operators.joins import MAX_BROADCAST_ROWS
 from nextclose.session import side_by_side
 from nextclose.sources import storage
 
@@ -65,12 +66,7 @@ class Ledger:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
         rows = reader.parquet(*folders)
-        if matching is None:
-            return rows
-        if self.time in matching.columns:
-            oldest = matching.selectExpr(f"min({quote(self.time)})").scalar()
-            rows = rows.where(F.col(quote(self.time)) >= oldest)
-        return project(rows.join(matching, matching.columns, "left_semi"), *rows.columns)
+        return rows if matching is None else self._narrowed(rows, matching)
 
     def append(self, rows: DataFrame) -> None:
         """Commit a batch."""
@@ -83,6 +79,15 @@ class Ledger:
         rows = self.read()
         self._commit(rows.sortWithinPartitions(self.time) if self.time else rows, "snapshot")
 
+    def _narrowed(self, rows: DataFrame, matching: DataFrame) -> DataFrame:
+        """Look up a batch's keys: without reading older files and, if it is small, in place."""
+        time = quote(self.time) if self.time in matching.columns else "NULL"
+        size, oldest = matching.selectExpr("count(1)", f"string(min({time}))").first()
+        if oldest is not None:
+            rows = rows.where(f"{time} >= {literal(oldest)}")
+        keys = F.broadcast(matching.distinct()) if size <= MAX_BROADCAST_ROWS else matching.distinct()
+        return project(rows.join(keys, matching.columns, "left_semi"), *rows.columns)
+
     def _commit(self, rows: DataFrame, kind: str) -> None:
         name = f"{self.next_number():08d}-{kind}-{uuid.uuid4().hex[:8]}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
@@ -114,7 +119,7 @@ class KeyedTable:
     def merge(self, batch: DataFrame, combine: Transform) -> None:
         """Upsert what ``combine`` makes of a batch and the stored rows of the same keys."""
         if self.exists():
-            batch = batch.unionByName(self.read(project(batch, *self.key).distinct()))
+            batch = batch.unionByName(self.read(project(batch, *self.key)))
         self.upsert(combine(batch))
 
     def apply(self, changes: DataFrame) -> None:
@@ -183,7 +188,7 @@ class StoredView:
         )
 
     def _groups(self, batch: DataFrame) -> DataFrame:
-        return project(batch, *self.view.group).distinct()
+        return project(batch, *self.view.group)
 
     def _recomputed(self, batch: DataFrame) -> DataFrame:
         if self.facts.commits():

@@ -37,7 +37,10 @@ def read_feed_stream(
         files = batches * max(1, table.rdd.getNumPartitions())
         version = storage.child(inbox, storage.fingerprint(spark, path))
         if not storage.exists(spark, storage.child(version, "_SUCCESS")):
-            storage.write_table(table.repartitionByRange(files, *feed.arrival), version)
+            # The row id lets a flood of copies of one delivery spread over several files.
+            numbered = table.selectExpr("*", "monotonically_increasing_id() AS _row")
+            in_order = numbered.repartitionByRange(files, feed.arrival[0], "_row").drop("_row")
+            storage.write_table(in_order, version)
         path = storage.child(inbox, "*")
     files_per_batch = min(math.ceil(files / batches), _MAX_FILES_PER_BATCH)
     reader = spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", files_per_batch)
