@@ -8,7 +8,8 @@ import logging
 from collections.abc import Sequence
 from dataclasses import is_dataclass, replace
 from datetime import date
-from typing import Any
+from types import UnionType
+from typing import Any, get_args, get_type_hints
 
 from nextclose.jobs import Job, Output, all_jobs
 from nextclose.session import build_session
@@ -39,40 +40,45 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def job_options(job: Job, assignments: Sequence[str]) -> dict[str, Any]:
     """A job's keyword arguments from texts like ``bins=10`` or ``study.start=2020-01-01``."""
-    parameters = list(inspect.signature(job).parameters.values())[2:]
-    defaults = {option.name: option.default for option in parameters if option.name != "output_dir"}
-    settable = {}
-    for name, default in defaults.items():
-        if is_dataclass(default):
-            settable |= {f"{name}.{field}": value for field, value in vars(default).items()}
-        else:
-            settable[name] = default
-
+    kinds = _option_types(job)
     options: dict[str, Any] = {}
     fields: dict[str, dict[str, Any]] = {}
     for assignment in assignments:
         target, _, text = assignment.partition("=")
-        if target not in settable:
-            known = ", ".join(settable) or "none"
+        if target not in kinds:
+            known = ", ".join(kinds) or "none"
             raise ValueError(f"{job.__name__} has no option {target!r}; its options: {known}")
         try:
-            value = _parse(text, like=settable[target])
-        except ValueError:
-            raise ValueError(f"{target} needs a value like {settable[target]}") from None
+            value = _parse(text, kinds[target])
+        except ValueError as error:
+            raise ValueError(f"{target}: {error}") from None
         name, _, field = target.partition(".")
         if field:
             fields.setdefault(name, {})[field] = value
         else:
             options[name] = value
-    return options | {name: replace(defaults[name], **values) for name, values in fields.items()}
+    for name, values in fields.items():
+        options[name] = replace(inspect.signature(job).parameters[name].default, **values)
+    return options
+
+
+def _option_types(job: Job) -> dict[str, Any]:
+    kinds = {}
+    for name, kind in get_type_hints(job).items():
+        if is_dataclass(kind):
+            kinds |= {f"{name}.{field}": inner for field, inner in get_type_hints(kind).items()}
+        elif name not in ("spark", "data_dir", "output_dir", "return"):
+            kinds[name] = kind
+    return kinds
 
 
-def _parse(text: str, like: Any) -> Any:
-    if isinstance(like, date):
-        return like.fromisoformat(text)
-    if isinstance(like, tuple):
-        return tuple(_parse(item, like[0]) for item in text.split(",") if item)
-    return text if like is None else type(like)(text)
+def _parse(text: str, kind: Any) -> Any:
+    """Read a number, text or date, an optional one, or a comma-separated list of them."""
+    if isinstance(kind, UnionType):
+        return _parse(text, get_args(kind)[0])
+    if get_args(kind):
+        return tuple(_parse(item, get_args(kind)[0]) for item in text.split(",") if item)
+    return kind.fromisoformat(text) if issubclass(kind, date) else kind(text)
 
 
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:

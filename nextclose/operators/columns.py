@@ -47,9 +47,9 @@ def melt(
     return unfold(df, kept, cells)
 
 
-def select_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Keep the columns that are keys of ``mapping``, under the names that are its values."""
-    return project(df, **{new: quote(old) for old, new in mapping.items()})
+def select_rename(df: DataFrame, mapping: Mapping[str, str], kept: Sequence[str] = ()) -> DataFrame:
+    """Keep the columns in ``kept``, and the keys of ``mapping`` under the names it gives them."""
+    return project(df, *kept, **{new: quote(old) for old, new in mapping.items()})
 
 
 def matching_columns(

@@ -15,7 +15,13 @@ from pyspark.sql import DataFrame
 
 from nextclose.functions.scalars import any_null, array_of, change, direction, quote
 from nextclose.operators.bars import FIELDS, instrument_returns
-from nextclose.operators.columns import derive, direction_label, drop_incomplete, project
+from nextclose.operators.columns import (
+    derive,
+    direction_label,
+    drop_incomplete,
+    project,
+    select_rename,
+)
 from nextclose.operators.joins import widen
 from nextclose.operators.macro import GRID, join_macro, join_published, widen_macro
 from nextclose.operators.profile import GapMonitor
@@ -59,7 +65,7 @@ def price_panel(
 
 def index_target(levels: DataFrame) -> DataFrame:
     """Each session's ``index_close`` and its return to the index's next session, where known."""
-    closes = project(levels, *SESSION, index_close="close_price")
+    closes = select_rename(levels, {"close_price": "index_close"}, kept=SESSION)
     labelled = forward_return(closes, INDEX_SERIES, {"index_close": "target_return"})
     return drop_incomplete(labelled, ["target_return"])
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -22,11 +23,6 @@ def _nulls_per_column(columns: Sequence[str]) -> str:
     return array_of(f"count(1) - count({quote(name)})" for name in columns)
 
 
-def null_cells(df: DataFrame) -> str:
-    """The aggregate formula for the number of nulls in all columns of a table."""
-    return f"aggregate({_nulls_per_column(df.columns)}, 0L, (total, nulls) -> total + nulls)"
-
-
 def null_counts(df: DataFrame) -> DataFrame:
     """One row per column with its nulls and its NaN or infinite values.
 
@@ -57,21 +53,21 @@ def null_counts(df: DataFrame) -> DataFrame:
     return unfold(totals, [], columns)
 
 
-def null_total(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The number of ``null_cells`` in the table, or in each group."""
-    return summarize(df, by, null_cells=null_cells(df))
-
-
-def incomplete_row_count(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The number of ``incomplete_rows``: those with a null, NaN or infinity in any column."""
-    return summarize(df, by, incomplete_rows=_incomplete_rows(df))
-
+def table_profile(df: DataFrame, by: Sequence[str] = (), **extra: str) -> DataFrame:
+    """The shape and the gaps of a table, or of each group, beside any ``extra`` aggregates.
 
-def table_shape(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The ``row_count``, ``column_count`` and ``column_names`` of the table, or of each group."""
-    names = array_of(map(literal, df.columns))
+    ``null_cells`` counts nulls, and ``incomplete_rows`` the rows with a null, NaN or infinity.
+    """
+    nulls = _nulls_per_column(df.columns)
     return summarize(
-        df, by, row_count="count(1)", column_count=str(len(df.columns)), column_names=names
+        df,
+        by,
+        row_count="count(1)",
+        column_count=str(len(df.columns)),
+        column_names=array_of(map(literal, df.columns)),
+        null_cells=f"aggregate({nulls}, 0L, (total, nulls) -> total + nulls)",
+        incomplete_rows=_incomplete_rows(df),
+        **extra,
     )
 
 
@@ -99,7 +95,8 @@ class GapMonitor:
     """Counts missing values at chosen stages of a plan while it runs, without another pass.
 
     Call the monitor on a table and go on with what it returns. Once an action has run the whole
-    plan, :meth:`figures` has the counts.
+    plan, :meth:`figures` has the counts. Watch only tables after the plan's last shuffle: there
+    Spark counts each task once, even if it has to be run again.
     """
 
     def __init__(self) -> None:
@@ -126,8 +123,13 @@ class GapMonitor:
         """Per stage: its shape, its incomplete rows and the missing values of each column."""
         figures = {}
         for stage, (observation, names) in self._stages.items():
-            # Spark reports nothing for a stage that it found empty and pruned from the plan.
-            seen = observation.get or {"rows": 0, "incomplete": 0, "present": [0] * len(names)}
+            try:
+                seen = observation.get
+            except Py4JJavaError as error:
+                # This is how PySpark reports a stage that was found empty and pruned from the plan.
+                if error.java_exception.getClass().getSimpleName() != "AssertionError":
+                    raise
+                seen = {"rows": 0, "incomplete": 0, "present": [0] * len(names)}
             missing = (seen["rows"] - present for present in seen["present"])
             figures[stage] = {
                 "row_count": seen["rows"],

@@ -100,7 +100,7 @@ def rows_since(condition: str) -> Carried:
     """How many rows ago a condition last held: 0 where it holds, null before it first does."""
     offset = "coalesce(sum({summary}.size) {earlier}, 0)"
     return Carried(
-        condition,
+        f"({condition}) IS TRUE",
         prepared="struct({value} AS holds, count({value}) {so_far} AS place)",
         within="max(if({value}.holds, {value}.place, NULL)) {so_far}",
         summary="struct(count(1) AS size, max(if({value}.holds, {value}.place, NULL)) AS place)",

@@ -28,6 +28,14 @@ def _each(df: DataFrame, columns: Columns, suffix: str, formula: Callable[[str],
     return derive(df, **{output: formula(quote(name)) for name, output in outputs.items()})
 
 
+def sort_by_time(df: DataFrame, series: Series) -> DataFrame:
+    """Order each partition, and so each written file, by series and time.
+
+    This moves no rows, and costs nothing after a window over the same series.
+    """
+    return df.sortWithinPartitions(*map(quote, (*series.by, *series.order)))
+
+
 def lag_features(df: DataFrame, series: Series, columns: Columns, rows: int = 1) -> DataFrame:
     """Add each column's value ``rows`` rows earlier, as ``<column>_lag<rows>``."""
     return _each(df, columns, f"_lag{rows}", lambda value: series.lag(value, rows))

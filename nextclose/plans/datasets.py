@@ -11,12 +11,15 @@ from nextclose.jobs import Output, job
 from nextclose.operators import features
 from nextclose.operators.bars import FIELDS, constituent_bars
 from nextclose.operators.calendar import calendar_of
+from nextclose.operators.macro import GRID
 from nextclose.operators.profile import GapMonitor
+from nextclose.operators.windows import sort_by_time
 from nextclose.settings import Study
 from nextclose.sources.storage import materialize
 from nextclose.sources.tables import (
     INDEX_CATALOG,
     INDEX_LEVELS,
+    INDEX_SERIES,
     MACRO_OBSERVATIONS,
     scan_bars,
     scan_index,
@@ -52,9 +55,11 @@ class IndexData:
         listed = constituent_bars(self.bars(), self.catalog(), self.study.slots)
         return features.price_panel(listed, self.study, fields)
 
-    def index_target(self) -> DataFrame:
+    def index_target(self, monitor: GapMonitor | None = None) -> DataFrame:
         """Each index's closes and next returns."""
         levels = scan_index(self.spark, self.data_dir, start=self.study.start, end=self.study.end)
+        if monitor:
+            levels = monitor(levels.repartition("index_code"), "closes")
         return features.index_target(levels)
 
     def panel_with_target(self, fields: Sequence[str] = tuple(FIELDS)) -> DataFrame:
@@ -97,9 +102,10 @@ class IndexData:
 def export_dataset(
     output: Output, name: str, table: DataFrame, monitor: GapMonitor | None = None
 ) -> DataFrame:
-    """Publish a dataset as CSV with a report of its shape and gaps; return the written rows."""
+    """Publish a dataset as CSV in date order, report its shape and gaps, return what was written."""
     monitor = monitor or GapMonitor()
-    written = output.csv(name, monitor(table, "written"))
+    ordered = sort_by_time(table, INDEX_SERIES if "index_code" in table.columns else GRID)
+    written = output.csv(name, monitor(ordered, "written"))
     output.report(name, monitor.figures())
     return written
 
@@ -119,8 +125,7 @@ def index_target(
 ) -> DataFrame:
     """Export each index session's close with the return to the next session."""
     monitor = GapMonitor()
-    levels = monitor(scan_index(spark, data_dir, start=study.start, end=study.end), "closes")
-    target = features.index_target(levels)
+    target = IndexData(spark, data_dir, study).index_target(monitor)
     return export_dataset(Output(spark, output_dir), "index_target", target, monitor)
 
 

@@ -69,6 +69,15 @@ def confidence_by_outcome(
     return evaluation.confidence_by_outcome(direction_calls(spark, data_dir), RUN, slice_rows)
 
 
+@job
+def wrong_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every wrong direction call, with the confidence behind it and the move that it missed."""
+    wrong = evaluation.filter_by_outcome(direction_calls(spark, data_dir), correct=False)
+    confidence = "greatest(up_probability, 1 - up_probability)"
+    kept = (*FORECAST_LOG.key, "predicted_direction", "actual_return")
+    return project(wrong, *kept, confidence=confidence)
+
+
 @job
 def direction_sequence(
     spark: SparkSession, data_dir: str, slice_rows: int = SLICE_ROWS

@@ -12,8 +12,9 @@ from nextclose.functions.series import Series
 from nextclose.jobs import Output, job
 from nextclose.operators.bars import BAR_RULES, check_bars, constituent_bars, constituents
 from nextclose.operators.calendar import calendar_of, spread_over, with_neighbours
-from nextclose.operators.columns import derive, project, summarize
-from nextclose.operators.profile import null_counts, value_range
+from nextclose.operators.columns import derive, project, select_matching, summarize
+from nextclose.operators.features import SESSION
+from nextclose.operators.profile import null_counts, table_profile, value_range
 from nextclose.plans.datasets import IndexData
 from nextclose.session import side_by_side
 from nextclose.settings import Study
@@ -112,6 +113,17 @@ def panel_shape_and_gaps(spark: SparkSession, data_dir: str, study: Study = Stud
     )
 
 
+@job
+def close_gap_profile(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
+    """Per index, how many of the closes that its models see are missing before they are filled.
+
+    Empty slots count as missing, so this shows how much of the full-width input is real.
+    """
+    labelled = IndexData(spark, data_dir, study).panel_with_target(["close"])
+    closes = select_matching(labelled, suffixes=["_close"], kept=SESSION)
+    return table_profile(closes, ["index_code"]).drop("column_names")
+
+
 @job
 def constituent_coverage(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Per index and listed ticker: how many closes are real, how many get filled, or none at all."""

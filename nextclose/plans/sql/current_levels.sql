@@ -1,5 +1,3 @@
 -- The last delivery of each index close, with NaN and infinities as null.
-SELECT index_code, trade_date, if(isfinite(close_price), close_price, NULL) AS index_close
-FROM index_levels
-QUALIFY row_number() OVER (
-    PARTITION BY index_code, trade_date ORDER BY fetched_at DESC, level_id DESC) = 1
+-- uses: scan_index
+SELECT index_code, trade_date, close_price AS index_close FROM scan_index

@@ -1,4 +1,3 @@
 -- The last release of each macro figure, with NaN and infinities as null.
-SELECT series, obs_date, if(isfinite(obs_value), obs_value, NULL) AS obs_value
-FROM macro_observations
-QUALIFY row_number() OVER (PARTITION BY series, obs_date ORDER BY released_on DESC, obs_id DESC) = 1
+-- uses: scan_macro
+SELECT series, obs_date, obs_value FROM scan_macro
