@@ -55,9 +55,7 @@ def test_a_flat_session_is_not_a_rise(spark):
 def test_profiles_tell_nulls_from_non_finite_values(spark):
     df = frame(spark, "a STRING, b DOUBLE", [("", 0.0), (None, None), ("x", math.nan), ("y", -2.0)])
     assert tuples(profile.null_counts(df)) == [("a", 4, 1, 0, 2), ("b", 4, 1, 1, 2)]
-    assert tuples(profile.null_total(df)) == [(2,)]
-    assert tuples(profile.incomplete_row_count(df)) == [(2,)]
-    assert tuples(profile.table_shape(df)) == [(4, 2, ["a", "b"])]
+    assert tuples(profile.table_profile(df)) == [(4, 2, ["a", "b"], 2, 2)]
     clean = columns.null_non_finite(df)
     assert tuples(profile.value_range(clean, "b")) == [(2, -2.0, 0.0, 0, 1, 1)]
     assert columns.drop_incomplete(clean).count() == 2

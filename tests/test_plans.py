@@ -38,10 +38,11 @@ def test_features_read_only_closes_of_the_period_and_resolve_them_map_side(spark
 )
 def test_no_window_spans_all_ticks_of_a_ticker(spark, rough_dir, job):
     text = plan(job(spark, rough_dir, slice_rows=100))
-    windows = re.findall(r"Window \[.*tick_time#\d+ ASC.*", text)
-    unsliced = [window for window in windows if "_slice" not in window]
-    assert len(unsliced) < len(windows)
-    assert all("AS _number" in window for window in unsliced), "only landmarks are ranked whole"
+    unsliced = re.finditer(r"windowspecdefinition\(ticker#\d+, tick_time", text)
+    assert re.search(r"windowspecdefinition\(ticker#\d+, _slice", text)
+    for window in unsliced:
+        its_input = text[window.end() :].partition("FileScan")[0]
+        assert "Filter (pmod(xxhash64(" in its_input, "only the landmarks may be ranked whole"
 
 
 @pytest.mark.parametrize(
