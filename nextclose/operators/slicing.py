@@ -260,7 +260,8 @@ def slice_series(
         located = derive(located, _zone=f"_zone + if({passed}, {step}, 0)")
     first, last = "int(_zone div 3)", "int((_zone + 2) div 3)"
     slices = f"explode(sequence({first}, {last}))" if before or after else first
-    zoned = project(located, *df.columns, "_zone", _is_cut="_marks IS NOT NULL")
+    is_cut = "_marks IS NOT NULL" if series.by else "true"
+    zoned = project(located, *df.columns, "_zone", _is_cut=is_cut)
     return SlicedSeries(derive(zoned, _slice=slices), series, max_slices)
 
 
