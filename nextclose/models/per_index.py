@@ -52,7 +52,8 @@ def fit_per_index(
         return _fit_one_index(sessions.sort_by("trade_date"), names, kind, study, settings)
 
     ship_code_with_tasks()
-    return rows.repartition(tasks, "index_code").groupBy("index_code").applyInArrow(fit, _FIT_SCHEMA)
+    each_index = rows.repartition(tasks, "index_code").groupBy("index_code")
+    return each_index.applyInArrow(fit, _FIT_SCHEMA)
 
 
 def _fit_one_index(
@@ -134,7 +135,8 @@ def held_out(forecasts: DataFrame) -> DataFrame:
 
 def loss_curves(fits: DataFrame, *kept: str) -> DataFrame:
     """Each model's test ``loss`` after every ``round_no``: RMSE for returns, else log loss."""
-    return fits.selectExpr(*MODEL, "test_rows", *kept, "posexplode(test_losses) AS (round_no, loss)")
+    points = "posexplode(test_losses) AS (round_no, loss)"
+    return fits.selectExpr(*MODEL, "test_rows", *kept, points)
 
 
 def importances(fits: DataFrame) -> DataFrame:

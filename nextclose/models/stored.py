@@ -91,10 +91,12 @@ def _tree_yields(models: DataFrame, nodes: DataFrame, tables: Mapping[str, DataF
 
     key, tasks = ["model_id", "block"], task_count(models.sparkSession)
     trees = _trees(nodes, columns).repartition(tasks, *key).hint("shuffle_hash")
-    walk = derive(unseen.repartition(tasks, *key).join(trees, key, "left"), at="1L", node="tree[1L]")
+    walk = unseen.repartition(tasks, *key).join(trees, key, "left")
+    walk = derive(walk, node_no="1L", node="tree[1L]")
     for _ in range(_greatest_depth(nodes)):
-        side = "if(get(inputs, node.input) < node.threshold, 0, 1)"
-        walk = derive(derive(walk, at=f"if(node.input IS NULL, at, 2 * at + {side})"), node="tree[at]")
+        child = "2 * node_no + if(get(inputs, node.input) < node.threshold, 0, 1)"
+        walk = derive(walk, node_no=f"if(node.input IS NULL, node_no, {child})")
+        walk = derive(walk, node="tree[node_no]")
     return derive(walk, tree_yield="coalesce(node.leaf_value, 0D)")
 
 

@@ -30,7 +30,7 @@ def month_ends(df: DataFrame, column: str) -> DataFrame:
 def with_neighbours(calendar: DataFrame) -> DataFrame:
     """Add each date's ``position`` from 0, ``previous_date`` and ``next_date``."""
     return derive(
-        calendar.coalesce(1),
+        calendar,
         position=CALENDAR.position(),
         previous_date=CALENDAR.lag("calendar_date"),
         next_date=CALENDAR.lead("calendar_date"),

@@ -98,8 +98,8 @@ def null_non_finite(df: DataFrame) -> DataFrame:
 
 def drop_incomplete(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Drop the rows with a null in any of ``columns``, by default in any column."""
-    present = [f"{quote(name)} IS NOT NULL" for name in (df.columns if columns is None else columns)]
-    return df.where(" AND ".join(present) or "true")
+    names = df.columns if columns is None else columns
+    return df.where(" AND ".join(f"{quote(name)} IS NOT NULL" for name in names) or "true")
 
 
 def parse_dates(df: DataFrame, columns: Sequence[str]) -> DataFrame:

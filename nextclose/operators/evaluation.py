@@ -149,8 +149,8 @@ def confidence_histogram(calls: DataFrame, by: Sequence[str] = (), bins: int = 2
     """
     counts = _by_probability(calls, by, right="count_if(is_correct)", total="count(1)")
     padding = "if(min(up_probability) = max(up_probability), 0.5D, 0D)"
-    span = f"struct(min(up_probability) - {padding} AS low, max(up_probability) + {padding} AS high)"
-    spans = summarize(counts, by, span=span, weight="count(1)")
+    low, high = f"min(up_probability) - {padding}", f"max(up_probability) + {padding}"
+    spans = summarize(counts, by, span=f"struct({low} AS low, {high} AS high)", weight="count(1)")
     if by:
         spanned = join_back(counts, spans, by, "weight")
     else:

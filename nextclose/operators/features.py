@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from nextclose.functions.scalars import any_null, array_of, change, direction, quote
+from nextclose.functions.scalars import array_of, change, direction, quote
 from nextclose.operators.bars import FIELDS, instrument_returns
 from nextclose.operators.columns import (
     derive,

@@ -109,7 +109,7 @@ class GapMonitor:
         columns: Sequence[str] | None = None,
         is_incomplete: str | None = None,
     ) -> DataFrame:
-        """Watch ``columns``, by default all. ``is_incomplete`` defaults to a null in any of them."""
+        """Watch ``columns``, by default all. ``is_incomplete`` defaults to a null in any."""
         names, observation = list(columns or df.columns), Observation()
         self._stages[stage] = (observation, names)
         counts = {
@@ -117,7 +117,8 @@ class GapMonitor:
             "incomplete": f"count_if({is_incomplete or any_null(map(quote, names))})",
             "present": array_of(f"count({quote(name)})" for name in names),
         }
-        return df.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in counts.items()))
+        metrics = [F.expr(f"{sql} AS {name}") for name, sql in counts.items()]
+        return df.observe(observation, *metrics)
 
     def figures(self) -> dict[str, Any]:
         """Per stage: its shape, its incomplete rows and the missing values of each column."""

@@ -207,7 +207,10 @@ class SlicedSeries:
                 for name, statistic in statistics.items()
             }
 
-        values = {f"_value_{name}": f"if({seen}, {s.value}, NULL)" for name, s in statistics.items()}
+        values = {
+            f"_value_{name}": f"if({seen}, {statistic.value}, NULL)"
+            for name, statistic in statistics.items()
+        }
         rows = derive(derive(self.df, **values), **formulas("prepared", self.within, "_value_"))
         local = derive(rows, **formulas("within", self.within, "_within_"))
         across = formulas("across", slices, "_across_")
@@ -270,7 +273,10 @@ def _place(series: Series) -> str:
 
 
 def _landmarks(df: DataFrame, series: Series, spacing: int) -> DataFrame:
-    """The places of about one in ``spacing`` distinct rows, numbered from 0 within each series."""
+    """The places of about one in ``spacing`` distinct rows, numbered from 0 within each series.
+
+    They only decide where the cuts fall. Every row is kept, whether it is a landmark or not.
+    """
     is_landmark = f"pmod(xxhash64({quote_all([*series.by, *series.order])}), {spacing}) = 0"
     places = project(df.where(is_landmark), *series.by, *series.order).distinct()
     return project(places, *series.by, _place=_place(series), _number=series.position())

@@ -21,7 +21,7 @@ def split_each_series(df: DataFrame, series: Series, train_fraction: float = 0.8
 def _rows_per_date(df: DataFrame, date_column: str) -> DataFrame:
     if dict(df.dtypes)[date_column] != "date":
         raise TypeError(f"{date_column} must be a date: only the calendar bounds the result")
-    return summarize(df, [date_column], row_count="count(1)").coalesce(1)
+    return summarize(df, [date_column], row_count="count(1)")
 
 
 def date_periods(df: DataFrame, date_column: str, fractions: Sequence[float]) -> DataFrame:

@@ -1 +1 @@
-"""Batch jobs: each reads the tables of a data folder, composes operators and returns a DataFrame."""
+"""Batch jobs: each reads a data folder, composes operators and returns a DataFrame."""

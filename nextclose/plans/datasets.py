@@ -90,7 +90,10 @@ class IndexData:
         self, kind: str, point_in_time: bool = False, monitor: GapMonitor | None = None
     ) -> DataFrame:
         """The feature table of the 'return' or the 'direction' models."""
-        dataset = self.point_in_time_dataset() if point_in_time else self.modeling_dataset(["close"])
+        if point_in_time:
+            dataset = self.point_in_time_dataset()
+        else:
+            dataset = self.modeling_dataset(["close"])
         return RECIPES[kind](dataset, self.study, point_in_time, monitor)
 
     def both_feature_tables(self) -> dict[str, DataFrame]:
@@ -102,7 +105,7 @@ class IndexData:
 def export_dataset(
     output: Output, name: str, table: DataFrame, monitor: GapMonitor | None = None
 ) -> DataFrame:
-    """Publish a dataset as CSV in date order, report its shape and gaps, return what was written."""
+    """Publish a dataset as CSV in date order, report its shape and gaps, and read it back."""
     monitor = monitor or GapMonitor()
     ordered = sort_by_time(table, INDEX_SERIES if "index_code" in table.columns else GRID)
     written = output.csv(name, monitor(ordered, "written"))

@@ -42,7 +42,7 @@ def input_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def bar_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Sort every distinct delivered bar into a valid or a quarantine table; list the quarantined."""
+    """Sort every distinct delivered bar into a valid or a quarantine table; list the latter."""
     output = Output(spark, output_dir)
     checked = check_bars(STOCK_BARS.read(spark, data_dir))
     valid = checked.where("reason IS NULL").drop("reason").distinct()
@@ -68,7 +68,7 @@ def target_range(spark: SparkSession, data_dir: str, study: Study = Study()) ->
 
 @job
 def trading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run of market sessions between two closes of a ticker, which filling would paper over."""
+    """Each run of market sessions between two closes of a ticker, which filling would hide."""
     calendar = with_neighbours(calendar_of(STOCK_BARS.read(spark, data_dir), "trade_date"))
     closes = scan_bars(spark, data_dir).where("close_price IS NOT NULL")
     gaps = project(
@@ -126,7 +126,7 @@ def close_gap_profile(spark: SparkSession, data_dir: str, study: Study = Study()
 
 @job
 def constituent_coverage(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
-    """Per index and listed ticker: how many closes are real, how many get filled, or none at all."""
+    """Per index and listed ticker: how many closes are real and how many get filled."""
     data = IndexData(spark, data_dir, study)
     sessions = derive(data.panel_with_target(["close"]), place=INDEX_SERIES.position())
     closes = study.slot_columns("close")
@@ -154,7 +154,9 @@ def constituent_coverage(spark: SparkSession, data_dir: str, study: Study = Stud
 
 
 @job
-def lost_macro_observations(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
+def lost_macro_observations(
+    spark: SparkSession, data_dir: str, study: Study = Study()
+) -> DataFrame:
     """The macro dates that an index misses because it has no session on them.
 
     ``affected_sessions`` counts the sessions that go on using older figures as a result.

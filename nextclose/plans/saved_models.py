@@ -41,7 +41,7 @@ def score_returns(
 def score_directions(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, study: Study = Study()
 ) -> DataFrame:
-    """Forecast the next direction with each stored direction model, likewise."""
+    """Forecast the next direction and its probability with each stored direction model."""
     return project(
         _margins(IndexData(spark, data_dir, study), model_dir, "direction"),
         *_FORECAST,

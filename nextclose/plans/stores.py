@@ -93,7 +93,7 @@ def stock_returns_refresh(
     output_dir: str | None = None,
     cutoff: datetime = datetime(2024, 12, 1),
 ) -> DataFrame:
-    """Bring stored daily returns up to date with the bars fetched since ``cutoff``; list the changes.
+    """Update stored daily returns with the bars fetched since ``cutoff``, and list the changes.
 
     The first run stores the returns as they stood at ``cutoff``. A late or corrected bar also
     changes the next bar's return. Refreshing again finds nothing to change.

@@ -105,7 +105,9 @@ def tick_rolling_stats(
 
 
 @job
-def tick_change_flags(spark: SparkSession, data_dir: str, slice_rows: int = SLICE_ROWS) -> DataFrame:
+def tick_change_flags(
+    spark: SparkSession, data_dir: str, slice_rows: int = SLICE_ROWS
+) -> DataFrame:
     """Flag the ticks at which the price changes, and tell how long each price has stood."""
     sliced = _sliced_prices(spark, data_dir, slice_rows, before=1)
     carried = sliced.apply(windows.change_flag, {"price": "is_changed"}).carry(

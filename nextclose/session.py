@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import sys
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -20,24 +21,36 @@ _DEFAULTS = {
     # The price panel has 110 columns; by default Spark generates code for 100 at most.
     "spark.sql.codegen.maxFields": "256",
 }
+_LOCAL_DEFAULTS = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count() or 8),
+    # Every sort and aggregate of a task takes a page, by default up to 64 MB of fresh memory.
+    "spark.buffer.pageSize": "2m",
+    # Let files of a few megabytes be read by more than one core.
+    "spark.sql.files.openCostInBytes": "512k",
+}
 _MAX_CONCURRENT_ACTIONS = 8
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session tuned for the jobs. They give the same results on any other session.
+    """A session tuned for the jobs, none of which depends on this tuning.
 
     Args:
-        master: Leave it out under ``spark-submit``, which supplies it.
+        master: Leave it out under ``spark-submit``, which supplies it. A local master also gets
+            settings that suit one machine.
         settings: Spark settings that add to or override the defaults.
     """
-    builder = SparkSession.builder.appName("nextclose").config(map=_DEFAULTS | dict(settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("nextclose").config(map=_DEFAULTS)
+    if master:
+        builder = builder.master(master)
+        if master.startswith("local"):
+            builder = builder.config(map=_LOCAL_DEFAULTS)
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 def task_count(spark: SparkSession, per_core: int = 1) -> int:
-    """Partitions for work that costs time rather than bytes, which adaptive execution would merge."""
+    """Partitions for work that costs time, not bytes, and that adaptive execution would merge."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(configured, per_core * spark.sparkContext.defaultParallelism)
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from nextclose.operators.columns import parse_dates
+from nextclose.sources.storage import save_mode
 
 # RFC 4180 quoting and untrimmed fields; Spark's defaults use backslashes and trim on writing.
 _DIALECT = {
@@ -30,8 +31,9 @@ def write_csv(df: DataFrame, path: str) -> DataFrame:
 
     Each file has a header. Dates are ``yyyy-MM-dd`` and nulls are empty fields.
     """
-    df.write.options(**_DIALECT, **_TIMESTAMP_FORMATS).csv(path, mode="overwrite")
-    return read_csv(df.sparkSession, path, df.schema)
+    spark = df.sparkSession
+    df.write.options(**_DIALECT, **_TIMESTAMP_FORMATS).csv(path, mode=save_mode(spark, path))
+    return read_csv(spark, path, df.schema)
 
 
 def read_csv(

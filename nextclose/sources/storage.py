@@ -15,6 +15,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Matches names that start with none of "_", "." and "part-".
+_NOT_SPARK_OUTPUT = "{[^_.p]*,p,p[^a]*,pa,pa[^r]*,par,par[^t]*,part,part[^-]*}"
 
 
 def child(folder: str, *names: str) -> str:
@@ -45,9 +47,23 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return child(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
 
 
+def save_mode(spark: SparkSession, path: str) -> str:
+    """Spark's save mode for publishing a table at ``path``, in place of an earlier version.
+
+    Overwriting empties the target first. So that a wrong path cannot cost anyone their files, it
+    is refused unless the target is a folder with nothing but Spark's part files and markers.
+    """
+    files, location = _locate(spark, path)
+    if not files.exists(location):
+        return "errorifexists"
+    if files.isFile(location) or glob(spark, child(path, _NOT_SPARK_OUTPUT)):
+        raise FileExistsError(f"{path} is not an earlier output, so it will not be replaced")
+    return "overwrite"
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of its earlier version, and return the written rows."""
-    df.write.parquet(path, mode="overwrite")
+    df.write.parquet(path, mode=save_mode(df.sparkSession, path))
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -85,7 +85,9 @@ class Ledger:
         size, oldest = matching.selectExpr("count(1)", f"string(min({time}))").first()
         if oldest is not None:
             rows = rows.where(f"{time} >= {literal(oldest)}")
-        keys = F.broadcast(matching.distinct()) if size <= MAX_BROADCAST_ROWS else matching.distinct()
+        keys = matching.distinct()
+        if size <= MAX_BROADCAST_ROWS:
+            keys = F.broadcast(keys)
         return project(rows.join(keys, matching.columns, "left_semi"), *rows.columns)
 
     def _commit(self, rows: DataFrame, kind: str) -> None:

@@ -58,7 +58,7 @@ def _distinct(deliveries: DataFrame) -> DataFrame:
 def stream_bar_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep each ticker's current daily close, and flag closes that differ from the first one sent."""
+    """Keep each ticker's current daily close, and flag the closes that were restated."""
 
     def closes(bars: DataFrame) -> DataFrame:
         kept = (*STOCK_BARS.key, *STOCK_BARS.arrival, "close_price", "volume")
@@ -119,7 +119,7 @@ def stream_intraday_bars(
 def stream_ticker_state(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep each ticker's latest price, returns and rolling statistics, from its last three ticks."""
+    """Keep each ticker's latest price, returns and rolling statistics. Three ticks are stored."""
 
     def state(ticks: DataFrame) -> DataFrame:
         along = project(
@@ -138,8 +138,13 @@ def stream_ticker_state(
     def prices(ticks: DataFrame) -> DataFrame:
         return project(traded_ticks(ticks), *_TICK)
 
-    key = TICK_SERIES.by
-    view = View(lambda ticks: last_rows(ticks, TICK_SERIES, 3), state, group=key, key=key, grows_only=True)
+    view = View(
+        lambda ticks: last_rows(ticks, TICK_SERIES, 3),
+        state,
+        group=TICK_SERIES.by,
+        key=TICK_SERIES.by,
+        grows_only=True,
+    )
     return _follow(spark, PRICE_TICKS, data_dir, output_dir, "ticker_state", view, prices)
 
 
@@ -210,5 +215,12 @@ def stream_forecast_monitor(
             accuracy=aggregates.accuracy("direction", "predicted_direction"),
         )
 
-    view = View(FORECAST_LOG.current, monthly_scores, group=key, key=key, time="month_start", grows_only=True)
+    view = View(
+        FORECAST_LOG.current,
+        monthly_scores,
+        group=key,
+        key=key,
+        time="month_start",
+        grows_only=True,
+    )
     return _follow(spark, FORECAST_LOG, data_dir, output_dir, "forecast_monitor", view, with_month)

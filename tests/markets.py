@@ -153,7 +153,8 @@ def _panel_files():
         "\ufeffError 429, try later\r\nDate,A_Close",
         "Date\n2024-01-02\n2024-01-03,\n",
         "Date,A_Close" + long_file,
-        "\ufeffDATE,A_B_Close,A_B_Adj Close,A_B_Volume,_Open,A_B_Close,Ü_Low,x_close,,Z_Open_High\r\n"
+        "\ufeffDATE,A_B_Close,A_B_Adj Close,A_B_Volume,"
+        "_Open,A_B_Close,Ü_Low,x_close,,Z_Open_High\r\n"
         "2024-01-02,1.5,1.4,1200.0,7,9,-3,1,,2\r\n"
         "2024-01-03 00:00:00,NaN,,12,7,9,.5,1,,2\r\n"
         "\r\n"
@@ -169,13 +170,15 @@ def _panel_files():
         "2024-01-09,1,2\n"
         "2024-01-10,1,,1,1,1,1,1,,1\r",
     ]
-    return [(n, "drop.csv", text, datetime(2024, 2, 1)) for n, text in enumerate(texts + texts[-1:])]
+    texts.append(texts[-1])
+    return [(n, "drop.csv", text, datetime(2024, 2, 1)) for n, text in enumerate(texts)]
 
 
 def _forecasts(rng):
     odd = [0.0, 0.5, 1.0, -0.1, 1.5, *UNUSABLE]
+    most = ["^MAIN", "^main", "^UNLISTED", "^NOWHERE"]
     runs = [
-        (["^MAIN", "^main", "^UNLISTED", "^NOWHERE"], lambda: rng.choice([rng.random()] * 40 + odd)),
+        (most, lambda: rng.choice([rng.random()] * 40 + odd)),
         (["^MAIN", "^main"], lambda: rng.randrange(21) / 20),
         (["^MAIN"], lambda: 0.7),
         (["^MAIN"], lambda: None),
@@ -214,8 +217,8 @@ def _ensembles(rng):
         for kind in ("return", "direction", "Return"):
             for trees in (range(0), range(3), range(-2, 300, 17)):
                 model_id, base_score = next(ids), _spoiled(rng, rng.gauss(0, 0.1), 0.3)
-                trained_through = rng.choice([date(2024, 11, 1)] * 5 + [date(2030, 1, 1)])
-                models.append((model_id, code, kind, trained_through, base_score, rng.choice(lists)))
+                last_day = rng.choice([date(2024, 11, 1)] * 5 + [date(2030, 1, 1)])
+                models.append((model_id, code, kind, last_day, base_score, rng.choice(lists)))
                 for tree_no in trees:
                     grow(model_id, tree_no, 1)
     grow(next(ids), 0, 1)

@@ -26,7 +26,7 @@ def report(folder, name):
     return json.loads((folder / "reports" / f"{name}.json").read_text())
 
 
-def test_a_restarted_build_keeps_finished_datasets_and_replaces_the_rest(spark, rough_dir, tmp_path):
+def test_a_restarted_build_keeps_only_finished_datasets(spark, rough_dir, tmp_path):
     output = Output(spark, str(tmp_path))
     stopped = build.DatasetBuild(IndexData(spark, rough_dir), output)
     stopped.run(["price_panel", "index_target"])
@@ -36,7 +36,8 @@ def test_a_restarted_build_keeps_finished_datasets_and_replaces_the_rest(spark,
 
     listed = build.dataset_build(spark, rough_dir, str(tmp_path))
     assert_same_rows(listed.toArrow(), expected(rough_dir, "dataset_build"))
-    assert [name for name in before if part_files(tmp_path / name) == before[name]] == ["price_panel"]
+    untouched = [name for name in before if part_files(tmp_path / name) == before[name]]
+    assert untouched == ["price_panel"]
     other_study = build.DatasetBuild(IndexData(spark, rough_dir, Study(slots=2)), output)
     assert other_study.completed("price_panel") is None
 
@@ -91,7 +92,8 @@ def test_a_stream_takes_in_files_that_arrive_between_runs(spark, tmp_path):
 
 
 def test_the_bar_store_does_not_depend_on_batch_order(spark, rough_dir, tmp_path):
-    store, bars = KeyedTable(spark, str(tmp_path), STOCK_BARS.key), STOCK_BARS.read(spark, rough_dir)
+    store = KeyedTable(spark, str(tmp_path), STOCK_BARS.key)
+    bars = STOCK_BARS.read(spark, rough_dir)
     for batch in ("fetched_at >= '2024-09-01'", "fetched_at < '2024-10-01'"):
         stores.merge_bars(store, bars.where(batch))
     assert_same_rows(store.read().toArrow(), expected(rough_dir, "bar_store_upsert"))

@@ -32,7 +32,8 @@ def test_price_scans_exclude_the_end_date_and_macro_scans_include_it(spark, tmp_
 
 def test_csv_returns_every_value_as_written_and_keeps_one_copy(spark, tmp_path):
     # Made-up names that are hard on a CSV writer.
-    texts = ["", None, " a ", 'q"t', '"', "a,b", "a\\", "#a", "null", "a\nb", "a\r\nb", "\r", "Ø€"]
+    texts = ["", None, " a ", 'q"t', '"', "a,b", "a\\", "#a", "null", "Ø€"]
+    texts += ["a\nb", "a\r\nb", "\r"]
     numbers = [0.1 + 0.2, 5e-324, 1.7976931348623157e308, None]
     moment = datetime(2024, 5, 1, 9, 30, 0, 123456)
     rows = [(n, text, numbers[n % 4], 2**62, FIRST, moment) for n, text in enumerate(texts)]
@@ -44,6 +45,16 @@ def test_csv_returns_every_value_as_written_and_keeps_one_copy(spark, tmp_path):
     assert "\n1,,4.9E-324,4611686018427387904,2024-05-01," in file.read_text(encoding="utf-8")
 
 
+@pytest.mark.parametrize("name", ["notes.txt", "prices.csv", "partners"])
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path, name):
+    (tmp_path / name).write_text("kept")
+    for write in (write_csv, storage.write_table):
+        for target in (tmp_path, tmp_path / name):
+            with pytest.raises(FileExistsError):
+                write(spark.range(1), str(target))
+    assert (tmp_path / name).read_text() == "kept"
+
+
 def test_csv_types_can_be_inferred(spark, tmp_path):
     (tmp_path / "in.csv").write_text("Date,n,x\n2024-05-01 00:00:00,1,\n2024-05-02 00:00:00,,2.5\n")
     df = read_csv(spark, str(tmp_path / "in.csv"), date_columns=["Date"], multi_line=False)
