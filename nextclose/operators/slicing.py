@@ -261,8 +261,9 @@ def slice_series(
         step = 1 << bit
         passed = f"get(_marks, _zone + {step - 1}) <= _place"
         located = derive(located, _zone=f"_zone + if({passed}, {step}, 0)")
-    first, last = "int(_zone div 3)", "int((_zone + 2) div 3)"
-    slices = f"explode(sequence({first}, {last}))" if before or after else first
+    # Exploded even if nothing is borrowed: Catalyst pushes a filter on a plain column down through
+    # the search, and doubles its size at every step.
+    slices = "explode(sequence(int(_zone div 3), int((_zone + 2) div 3)))"
     is_cut = "_marks IS NOT NULL" if series.by else "true"
     zoned = project(located, *df.columns, "_zone", _is_cut=is_cut)
     return SlicedSeries(derive(zoned, _slice=slices), series, max_slices)

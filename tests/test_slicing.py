@@ -78,3 +78,15 @@ def test_the_number_of_cuts_is_bounded_whatever_the_size(spark, monkeypatch):
     monkeypatch.setattr(slicing, "MAX_LANDMARKS", 640)
     long = spark.range(100_000).selectExpr("'hot' AS name", "id AS step")
     assert slice_series(long, SERIES, slice_rows=64).df.select("_slice").distinct().count() <= 12
+
+
+@pytest.mark.parametrize("by", [("name",), ()])
+@pytest.mark.parametrize("before", [0, 2])
+def test_the_plan_grows_only_with_the_logarithm_of_the_cuts(spark, by, before):
+    def search_steps(rows):
+        df = spark.range(rows).selectExpr("id % 2 AS name", "id AS step")
+        sliced = slice_series(df, Series(by, ("step",)), before, slice_rows=64)
+        result = sliced.carry(seen=slicing.running_sum("1")).rows()
+        return result._jdf.queryExecution().optimizedPlan().toString().count("<= ")
+
+    assert 0 < search_steps(2**16) < 4 * search_steps(2**8)
