@@ -13,8 +13,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from nextclose.functions.scalars import array_of, change, direction, quote
-from nextclose.operators.bars import FIELDS, instrument_returns
+from nextclose.functions.scalars import array_of, change, direction, literal, quote
+from nextclose.operators.bars import FIELDS, constituents, instrument_returns
 from nextclose.operators.columns import (
     derive,
     direction_label,
@@ -51,6 +51,15 @@ def assemble_features(table: DataFrame, output: str = "features") -> DataFrame:
     return derive(table, **{output: f"array_compact({values})"})
 
 
+def with_slot_tickers(features: DataFrame, catalog: DataFrame, study: Study) -> DataFrame:
+    """Add the ``ticker`` behind each index's ``feature``; null unless it is a slot's return."""
+    names = array_of(map(literal, study.slot_columns("return_lag1")))
+    listed = constituents(catalog, study.slots)
+    slots = project(listed, "index_code", "ticker", feature=f"get({names}, slot - 1)")
+    joined = features.join(slots, ["index_code", "feature"], "left")
+    return project(joined, *features.columns, "ticker")
+
+
 def price_panel(
     listed_bars: DataFrame, study: Study, fields: Sequence[str] = tuple(FIELDS)
 ) -> DataFrame:

@@ -33,7 +33,7 @@ def read_feed_stream(
     """
     path, table = feed.path(data_dir), feed.read(spark, data_dir)
     files = len(table.inputFiles())
-    if files < batches:
+    if files == 1 or files < batches:
         files = batches * max(1, table.rdd.getNumPartitions())
         version = storage.child(inbox, storage.fingerprint(spark, path))
         if not storage.exists(spark, storage.child(version, "_SUCCESS")):

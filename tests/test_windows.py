@@ -4,6 +4,8 @@ import math
 import statistics
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from nextclose import Series
 from nextclose.operators import windows
@@ -11,6 +13,7 @@ from nextclose.operators.splits import split_each_series
 from tests.support import close, frame
 
 SERIES = Series(("name",), ("step",))
+GAPPED = st.lists(st.none() | st.integers(-3, 3), max_size=8)
 _ = None
 
 
@@ -55,6 +58,16 @@ def test_rolling_statistics_of_other_sizes(spark, size):
         assert close(along(spark, operator, values, size), wanted)
 
 
+@settings(max_examples=10, deadline=None, database=None, derandomize=True)
+@given(st.lists(GAPPED, max_size=3), st.integers(1, 5))
+def test_filling_is_idempotent_and_ignores_partitioning(spark, series, partitions):
+    df = table(spark, *series)
+    once = windows.fill_gaps(df.repartition(partitions), SERIES, ["a.b"])
+    chained = windows.backward_fill(windows.forward_fill(df, SERIES, ["a.b"]), SERIES, ["a.b"])
+    twice = windows.fill_gaps(once, SERIES, ["a.b"])
+    assert sorted(once.collect()) == sorted(chained.collect()) == sorted(twice.collect())
+
+
 def test_equal_values_give_exact_zeros(spark):
     assert along(spark, windows.zscore, [0.1] * 7) == [0] * 7
     assert along(spark, windows.rolling_std, [0.1] * 4) == [_, _, 0, 0]
