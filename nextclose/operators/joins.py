@@ -14,6 +14,8 @@ from nextclose.sources.storage import materialize
 
 MAX_BROADCAST_ROWS = 1_000_000
 _SALTS = 64
+# Each one is evaluated for every row. A wider pivot is faster gathering a group's rows in a map.
+_MAX_CONDITIONAL_AGGREGATES = 48
 
 
 def salted_join(facts: DataFrame, subscribers: DataFrame, key: str, spread_by: str) -> DataFrame:
@@ -99,16 +101,22 @@ def widen(
     """Pivot a long table: the full outer join of all its labels in one aggregation.
 
     Args:
-        df: At most one row per ``by`` and ``label``.
+        df: At most one row per ``by`` and ``label``, and only of the labels in ``cells``.
         by: The key of the result.
         label: The column whose values spread into columns.
         cells: For each result column, the label it is taken from and the source column.
     """
-    return summarize(
-        df,
-        by,
-        **{
-            name: f"max({quote(source)}) FILTER (WHERE {quote(label)} = {literal(value)})"
+    if len(cells) <= _MAX_CONDITIONAL_AGGREGATES:
+        picks = {
+            name: f"max(if({quote(label)} = {literal(value)}, {quote(source)}, NULL))"
             for name, (value, source) in cells.items()
-        },
-    )
+        }
+        return summarize(df, by, **picks)
+
+    sources = quote_all(dict.fromkeys(source for _, source in cells.values()))
+    entries = f"collect_list(struct({quote(label)}, struct({sources})))"
+    lookups = {
+        name: f"_by_label[{literal(value)}].{quote(source)}"
+        for name, (value, source) in cells.items()
+    }
+    return project(summarize(df, by, _by_label=f"map_from_entries({entries})"), *by, **lookups)
