@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 
 from nextclose.functions import aggregates
 from nextclose.functions.aggregates import f1_from_counts, ratio
-from nextclose.functions.scalars import predicted_class
+from nextclose.functions.scalars import direction, predicted_class
 from nextclose.functions.series import Series
-from nextclose.operators.columns import derive, direction_label, project, summarize, unfold
+from nextclose.operators.columns import derive, project, summarize, unfold
 from nextclose.operators.joins import join_back
 from nextclose.operators.slicing import SLICE_ROWS, running_sum, series_sum, slice_series
 from nextclose.sources.storage import materialize
@@ -46,10 +46,10 @@ def actual_vs_predicted(forecasts: DataFrame, target: DataFrame) -> DataFrame:
         "trade_date",
         actual_return="target_return",
         predicted_return="predicted_return",
-        direction="NULL",
+        direction=direction("target_return"),
         up_probability="if(up_probability BETWEEN 0 AND 1, up_probability, NULL)",
     )
-    return correctness_flag(direction_label(scored, "actual_return"))
+    return correctness_flag(scored)
 
 
 def regression_scores(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:

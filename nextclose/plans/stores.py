@@ -102,7 +102,7 @@ def stock_returns_refresh(
     returns = StoredView(spark, output.path("stock_returns"), STOCK_RETURNS)
     bars = STOCK_BARS.read(spark, data_dir)
     deliveries = project(bars, *STOCK_BARS.key, *STOCK_BARS.arrival, "close_price")
-    if not (returns.facts.commits() and returns.result.exists()):
+    if not returns.exists():
         returns.absorb(deliveries.where(f"fetched_at < {literal(cutoff)}"))
 
     recent = deliveries.where(f"fetched_at >= {literal(cutoff)}")

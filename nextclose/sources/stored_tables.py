@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -170,6 +171,10 @@ class StoredView:
         self.facts = Ledger(spark, storage.child(path, "facts"), view.resolve, view.time)
         self.result = KeyedTable(spark, storage.child(path, "result"), view.key, view.time)
 
+    def exists(self) -> bool:
+        """Whether a first batch has been absorbed completely."""
+        return bool(self.facts.commits()) and self.result.exists()
+
     def read(self) -> DataFrame:
         """The stored result."""
         return self.result.read()
@@ -181,13 +186,14 @@ class StoredView:
 
     def absorb(self, batch: DataFrame, changes: DataFrame | None = None) -> None:
         """Take in a batch of deliveries. Pass its :meth:`changes` if they are already at hand."""
-        if changes is None and (self.view.grows_only or not self.result.exists()):
-            update, rows = self.result.upsert, self._recomputed(batch)
+        if changes is not None:
+            update = partial(self.result.apply, changes)
+        elif self.view.grows_only or not self.result.exists():
+            update = partial(self.result.upsert, self._recomputed(batch))
         else:
-            update, rows = self.result.apply, self.changes(batch) if changes is None else changes
-        side_by_side(
-            self.spark, lambda: update(rows), lambda: self.facts.append(self.view.resolve(batch))
-        )
+            update = partial(self.result.apply, self.changes(batch))
+        # The update was planned on the facts committed so far, so the two writes are independent.
+        side_by_side(self.spark, update, partial(self.facts.append, self.view.resolve(batch)))
 
     def _groups(self, batch: DataFrame) -> DataFrame:
         return project(batch, *self.view.group)

@@ -58,6 +58,6 @@ def catch_up(deliveries: DataFrame, view: StoredView, checkpoint: str) -> DataFr
     """Absorb all that has arrived since the last run, stop, and return the stored result."""
     writer = write_view_stream(deliveries, view, checkpoint)
     writer.trigger(availableNow=True).start().awaitTermination()
-    if not view.result.exists():
+    if not view.exists():
         view.absorb(deliveries.sparkSession.createDataFrame([], deliveries.schema))
     return view.read()
