@@ -73,6 +73,7 @@ class Boosting:
         feature_fraction: Share of the features offered to each tree.
         l1: L1 penalty on leaf values. Pooled models have no leaf penalties.
         l2: L2 penalty on leaf values.
+        min_leaf_size: Fewest rows in a leaf. Per-index direction models weigh a row by p(1 - p).
         max_bins: A feature is split only at the edges of this many quantile bins.
         seed: Seed of the row and feature draws.
     """
@@ -84,12 +85,13 @@ class Boosting:
     feature_fraction: float = 0.8
     l1: float = 0.1
     l2: float = 1.0
+    min_leaf_size: int = 1
     max_bins: int = 32
     seed: int = 42
 
     def __post_init__(self) -> None:
-        if self.rounds < 1 or self.max_depth < 1 or self.max_bins < 2:
-            raise ValueError("boosting needs one tree, one level and two bins at least")
+        if min(self.rounds, self.max_depth, self.min_leaf_size) < 1 or self.max_bins < 2:
+            raise ValueError("boosting needs a tree, a level, a row per leaf and two bins at least")
         fractions = (self.learning_rate, self.row_fraction, self.feature_fraction)
         if not all(0 < fraction <= 1 for fraction in fractions):
             raise ValueError("learning_rate, row_fraction and feature_fraction must be in (0, 1]")
