@@ -16,7 +16,7 @@ from nextclose.operators.columns import project
 from nextclose.operators.evaluation import correctness_flag
 from nextclose.operators.features import SESSION, feature_columns
 from nextclose.operators.importance import gain_shares
-from nextclose.session import ship_code_with_tasks, task_count
+from nextclose.session import ship_package, task_count
 from nextclose.settings import Boosting, Study
 
 LABELS = {"return": "target_return", "direction": "direction"}
@@ -51,7 +51,7 @@ def fit_per_index(
     def fit(sessions: pa.Table) -> pa.Table:
         return _fit_one_index(sessions.sort_by("trade_date"), names, kind, study, settings)
 
-    ship_code_with_tasks()
+    ship_package(table.sparkSession)
     each_index = rows.repartition(tasks, "index_code").groupBy("index_code")
     return each_index.applyInArrow(fit, _FIT_SCHEMA)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from nextclose.functions.scalars import literal, quote, quote_all
 from nextclose.functions.series import Series
 from nextclose.operators.columns import derive, project, summarize
+from nextclose.session import task_count
 from nextclose.sources.storage import materialize
 
 MAX_BROADCAST_ROWS = 1_000_000
@@ -18,6 +19,39 @@ _SALTS = 64
 _MAX_CONDITIONAL_AGGREGATES = 48
 
 
+def broadcast_if_small(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Count a stored table of narrow rows, and mark it for broadcast if they are few."""
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join a table of any size onto rows that may pile up on one key.
+
+    The rows of a key are dealt to all tasks by ``spread_by``. A row of ``table`` is copied only to
+    the tasks that ask for it, so a rare key costs no more than in a plain join.
+    """
+    salts = task_count(rows.sparkSession)
+    dealt = derive(rows, _salt=f"pmod(xxhash64({quote(spread_by)}), {salts})")
+    asked = dealt.select(key, "_salt").distinct().join(table, key)
+    return dealt.join(asked, [key, "_salt"], how).drop("_salt")
+
+
+def lookup(
+    rows: DataFrame,
+    stored: DataFrame,
+    key: str,
+    spread_by: str,
+    how: str = "inner",
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """A :func:`salted_lookup` that counts a stored, narrow table and broadcasts it if small."""
+    if stored.count() <= max_broadcast_rows:
+        return rows.join(F.broadcast(stored), key, how)
+    return salted_lookup(rows, stored, key, spread_by, how)
+
+
 def salted_join(facts: DataFrame, subscribers: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Inner-join facts to a narrow table that may list one key very many times.
 

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import io
 import os
-import sys
-from collections.abc import Callable, Mapping
+import zipfile
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from importlib.resources import files
+from importlib.resources.abc import Traversable
 from typing import TypeVar
+from weakref import WeakSet
 
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from nextclose.sources import storage
+
 Result = TypeVar("Result")
 
 _DEFAULTS = {
@@ -30,6 +36,8 @@ _LOCAL_DEFAULTS = {
 }
 _MAX_CONCURRENT_ACTIONS = 8
 
+_has_package: WeakSet[SparkContext] = WeakSet()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -55,9 +63,26 @@ def task_count(spark: SparkSession, per_core: int = 1) -> int:
     return max(configured, per_core * spark.sparkContext.defaultParallelism)
 
 
-def ship_code_with_tasks() -> None:
-    """Send this package's functions along with Python tasks, so executors need not install it."""
-    cloudpickle.register_pickle_by_value(sys.modules[__package__])
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once, so that they need not have it installed."""
+    if spark.sparkContext in _has_package:
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for name, source in _sources(files(__package__), __package__):
+            archive.writestr(name, source)
+    path = storage.new_folder(spark, __package__) + ".zip"
+    storage.write_bytes(spark, path, content.getvalue())
+    spark.sparkContext.addPyFile(storage.full_uri(spark, path))
+    _has_package.add(spark.sparkContext)
+
+
+def _sources(folder: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
+    for entry in folder.iterdir():
+        if entry.is_dir():
+            yield from _sources(entry, f"{path}/{entry.name}")
+        elif entry.name.endswith(".py"):
+            yield f"{path}/{entry.name}", entry.read_bytes()
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

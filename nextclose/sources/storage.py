@@ -89,40 +89,62 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in files.globStatus(location) or ())
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, not a folder."""
+    files, location = _locate(spark, path)
+    return files.getFileStatus(location).isFile()
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with its file system spelled out, so that it means the same on every machine."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def fingerprint(spark: SparkSession, *paths: str) -> str:
-    """A short text that changes when files are added to, taken from or rewritten at the paths."""
-    facts = []
-    for path in paths:
-        files, location = _locate(spark, path)
-        content = files.getContentSummary(location)
-        changed_at = files.getFileStatus(location).getModificationTime()
-        facts.append((path, content.getFileCount(), content.getLength(), changed_at))
-    return hashlib.sha256(repr(facts).encode()).hexdigest()[:16]
+    """A short text that changes when files are added to, taken from or rewritten at the paths.
 
+    It covers the path, length and time of every data file. Spark lists them; none is opened.
+    """
+    listing = spark.read.load(list(paths), format="binaryFile", recursiveFileLookup=True)
+    facts = listing.selectExpr("count(1)", "bit_xor(xxhash64(path, length, modificationTime))")
+    return hashlib.sha256(repr((paths, *facts.first())).encode()).hexdigest()[:16]
 
-def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Write a small JSON file."""
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     files, location = _locate(spark, path)
     stream = files.create(location, True)
     try:
-        stream.write(json.dumps(content, indent=2, default=str).encode())
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read a small file."""
+    files, location = _locate(spark, path)
+    stream = files.open(location)
+    try:
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Write a small JSON file."""
+    write_bytes(spark, path, json.dumps(content, indent=2, default=str).encode())
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a small JSON file; None if it is absent or its writer stopped partway."""
-    files, location = _locate(spark, path)
-    if not files.exists(location):
+    if not exists(spark, path):
         return None
-    stream = files.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return json.loads(read_bytes(spark, path))
     except ValueError:
         return None
     except Py4JJavaError as error:
         if error.java_exception.getClass().getSimpleName() != "ChecksumException":
             raise
         return None
-    finally:
-        stream.close()
