@@ -22,8 +22,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nextclose.functions.scalars import literal
 from nextclose.llm import batches
 from nextclose.llm.corpus import column, text_of, with_fields
+from nextclose.operators.columns import project, summarize
 from nextclose.session import ship_package
 from nextclose.sources import storage
 
@@ -32,6 +34,8 @@ _SENTENCE_ENDS = batches.byte_set(b".!?")
 _SEPARATORS = batches.WHITE_SPACE | batches.byte_set(string.punctuation.encode())
 _OTHER_PUNCTUATION = "¡¿«»‘’‚“”„…–—"
 _COUNTING_BYTES = 4 << 20
+# No cue is expected to weigh more than this, which by itself makes a sentence toxic.
+_DECISIVE = 16
 _BAG = "struct<sentences: long, cues: array<array<int>>>"
 _VERDICT = "struct<score: double, offending: array<struct<start: long, end: long, score: double>>>"
 
@@ -42,16 +46,24 @@ class Training:
 
     Attributes:
         max_cues: The most features that the model may weigh.
-        min_evidence: The G statistic by which a cue must lean toward toxic documents.
+        min_odds_ratio: By what factor a cue must raise the odds that a document is toxic.
+        min_evidence: The G statistic with which it must do so.
         max_occurrences: The bound on the sample that the weights are fitted to, counting one per
             document and one per cue occurrence in it. Beyond it, whole documents are drawn.
-        sparsity: The cost of one unit of weight, in units of one document's log loss.
+        weight_per_evidence: A cue's weight starts at this multiple of its G statistic.
+        pull: How firmly it is held there, against one document's log loss. Without this prior
+            the fit would drop a true cue whenever other cues explain all its documents.
+        clean_sentences: So many sentences without cues are added as known to be clean, which
+            keeps sheer length from making a text toxic.
     """
 
     max_cues: int = 20_000
+    min_odds_ratio: float = 3
     min_evidence: float = 6.63
     max_occurrences: int = 2_000_000
-    sparsity: float = 0.15
+    weight_per_evidence: float = 0.3
+    pull: float = 0.02
+    clean_sentences: int = 1_000_000
     steps: int = 300
     learning_rate: float = 0.3
 
@@ -90,13 +102,13 @@ def fit_toxicity(
     is_toxic = (column(label).cast("int") != 0).alias("toxic")
     rows = labelled.select(text_of(text).alias("text"), is_toxic)
     rows = rows.where("toxic IS NOT NULL AND text != ''")
-    cues = _pick_cues(rows, training)
+    cues, evidence = _pick_cues(rows, training)
     bag = batches.in_batches(partial(_bag_batch, cues=cues), F.col("text"), _BAG)
     bags = with_fields(rows, bag).select(
         F.xxhash64("text").alias("lot"), "toxic", "sentences", "cues"
     )
     sample = _bounded_sample(storage.materialize(bags.distinct(), "bags"), training.max_occurrences)
-    weights, bias = _fit_noisy_or(sample, len(cues), training)
+    weights, bias = _fit_noisy_or(sample, evidence, training)
     return ToxicityModel(cues[weights > 0], weights[weights > 0], bias)
 
 
@@ -157,39 +169,62 @@ def _find_cues(reading: _Reading, cues: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _count_features(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each feature of a batch, in how many documents it occurs, and in how many toxic ones."""
     for batch in rows:
         for part in batches.even_slices(batch["text"], _COUNTING_BYTES):
-            reading = _read(batch["text"][part])
-            features, codes = np.unique(reading.features.ravel(), return_inverse=True)
-            owner = batches.owners(batches.offsets_of(reading.sentences))[reading.word_sentences]
-            pairs = np.sort(owner[:, None] << 32 | codes.reshape(-1, 2)[reading.word_codes], None)
-            pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-            in_toxic = batch["toxic"][part].to_numpy(zero_copy_only=False)[pairs >> 32]
-            count = partial(np.bincount, minlength=len(features))
-            found = pairs.astype(np.int32)
-            yield pa.record_batch(
-                {"feature": features, "documents": count(found), "toxic": count(found[in_toxic])}
-            )
-
-
-def _pick_cues(rows: DataFrame, training: Training) -> np.ndarray:
-    """The features whose documents are toxic most significantly more often than all documents."""
+            yield _feature_counts(batch["text"][part], np.asarray(batch["toxic"][part]))
+
+
+def _feature_counts(texts: pa.Array, is_toxic: np.ndarray) -> pa.RecordBatch:
+    """In how many documents each feature occurs, in how many toxic ones, and in which contexts.
+
+    A context is the pair of words around it in a toxic document, hashed to one of 64 bits.
+    """
+    reading = _read(texts)
+    features, codes = np.unique(reading.features.ravel(), return_inverse=True)
+    per_word = codes.reshape(-1, 2)[reading.word_codes]
+    owner = batches.owners(batches.offsets_of(reading.sentences))[reading.word_sentences]
+    pairs = np.sort(owner[:, None] << 32 | per_word, axis=None)
+    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+    found, count = pairs.astype(np.int32), partial(np.bincount, minlength=len(features))
+
+    words, same_text = reading.features[reading.word_codes, 0], np.diff(owner) == 0
+    around = np.zeros(len(words), np.int64)
+    around[1:] += words[:-1] * same_text
+    around[:-1] -= words[1:] * same_text
+    contexts, in_toxic = np.zeros(len(features), np.int64), is_toxic[owner]
+    np.bitwise_or.at(contexts, per_word[in_toxic], 1 << (around[in_toxic, None] & 63))
+    counts = {"documents": count(found), "toxic": count(found[is_toxic[pairs >> 32]])}
+    return pa.record_batch({"feature": features, **counts, "contexts": contexts})
+
+
+def _pick_cues(rows: DataFrame, training: Training) -> tuple[np.ndarray, np.ndarray]:
+    """The features that lean most significantly toward toxic documents, and their evidence.
+
+    Evidence is the G statistic, scaled down if a feature has fewer contexts than toxic documents.
+    Otherwise every rare word of a much-copied toxic text would pass for a cue.
+    """
     (base,) = rows.select(F.avg(F.col("toxic").cast("int"))).first()
     if not base or base == 1:
-        return np.empty(0, np.int64)
-    counts = (
-        rows.mapInArrow(_count_features, "feature long, documents long, toxic long")
-        .groupBy("feature")
-        .agg(F.sum("documents").alias("documents"), F.sum("toxic").alias("toxic"))
-        .withColumn("rate", F.col("toxic") / F.col("documents"))
+        return np.empty(0, np.int64), np.empty(0)
+    counts = summarize(
+        rows.mapInArrow(_count_features, "feature long, documents long, toxic long, contexts long"),
+        ["feature"],
+        documents="sum(documents)",
+        rate="sum(toxic) / sum(documents)",
+        # Linear counting; null once all bits are set.
+        contexts="-64 * ln(1 - bit_count(bit_or(contexts)) / 64)",
     )
-    rate = F.col("rate")
-    clean_part = F.coalesce((1 - rate) * F.log((1 - rate) / (1 - base)), F.lit(0.0))
-    evidence = 2 * F.col("documents") * (rate * F.log(rate / base) + clean_part)
-    leaning = counts.where((rate > base) & (evidence >= training.min_evidence))
-    best = leaning.orderBy(evidence.desc(), "feature").limit(training.max_cues)
-    return np.sort(np.array([row.feature for row in best.select("feature").collect()], np.int64))
+    divergence = f"""rate * ln(rate / {literal(base)})
+                     + coalesce((1 - rate) * ln((1 - rate) / {literal(1 - base)}), 0)"""
+    least_odds = training.min_odds_ratio * base / (1 - base)
+    weighed = project(
+        counts.where(F.col("rate") >= least_odds / (1 + least_odds)),
+        "feature",
+        evidence=f"2 * least(documents, try_divide(contexts, rate)) * ({divergence})",
+    ).where(F.col("evidence") >= training.min_evidence)
+    best = weighed.orderBy(F.desc("evidence"), "feature").limit(training.max_cues)
+    picked = best.toArrow().sort_by("feature")
+    return picked["feature"].to_numpy(), picked["evidence"].to_numpy()
 
 
 def _bag_batch(texts: pa.Array, cues: np.ndarray) -> pa.StructArray:
@@ -214,8 +249,10 @@ def _bounded_sample(bags: DataFrame, max_occurrences: int) -> pa.Table:
         spacing *= -(-occurrences // max_occurrences)
 
 
-def _fit_noisy_or(bags: pa.Table, cues: int, training: Training) -> tuple[np.ndarray, float]:
-    """Minimise the documents' log loss plus the weights' sum, by projected Adam steps.
+def _fit_noisy_or(
+    bags: pa.Table, evidence: np.ndarray, training: Training
+) -> tuple[np.ndarray, float]:
+    """Minimise the documents' log loss plus the priors' penalties, by projected Adam steps.
 
     With ``hazard`` the sum of ``softplus(log odds)`` over a document's sentences, the noisy-or is
     ``1 - exp(-hazard)``. Sentences without cues all have the bias as log odds and are only counted.
@@ -227,9 +264,10 @@ def _fit_noisy_or(bags: pa.Table, cues: int, training: Training) -> tuple[np.nda
     toxic = bags["toxic"].to_numpy()
     bare = bags["sentences"].to_numpy() - np.diff(batches.offsets_of(sentences))
 
-    # The bias comes last. Its bounds keep a text of a million bare sentences well below 0.5.
+    cues, expected = len(evidence), np.minimum(training.weight_per_evidence * evidence, _DECISIVE)
+    # The bias comes after the weights.
     lowest, highest = np.append(np.zeros(cues), -20), np.append(np.full(cues, np.inf), -3)
-    values = np.append(np.zeros(cues), -5 if toxic.any() else lowest[-1])
+    values = np.append(expected, -10.0)
     mean, square = np.zeros(cues + 1), np.zeros(cues + 1)
     for step in range(1, training.steps + 1):
         odds = values[-1] + np.bincount(sentence, values[cue], len(document))
@@ -237,8 +275,8 @@ def _fit_noisy_or(bags: pa.Table, cues: int, training: Training) -> tuple[np.nda
         by_hazard = np.where(toxic, -1 / np.expm1(np.minimum(hazard, 50)), 1)
         by_odds = by_hazard[document] * _sigmoid(odds)
         gradient = np.append(
-            np.bincount(cue, by_odds[sentence], cues) + training.sparsity,
-            by_odds.sum() + by_hazard @ bare * _sigmoid(values[-1]),
+            np.bincount(cue, by_odds[sentence], cues) + training.pull * (values[:-1] - expected),
+            by_odds.sum() + (by_hazard @ bare + training.clean_sentences) * _sigmoid(values[-1]),
         )
         mean, square = 0.9 * mean + 0.1 * gradient, 0.95 * square + 0.05 * gradient**2
         pace = training.learning_rate * min(1, 2 * (1 - step / training.steps))
