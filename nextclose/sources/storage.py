@@ -47,16 +47,21 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return child(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
 
 
-def save_mode(spark: SparkSession, path: str) -> str:
+def save_mode(spark: SparkSession, path: str, partitioned_by: str | None = None) -> str:
     """Spark's save mode for publishing a table at ``path``, in place of an earlier version.
 
     Overwriting empties the target first. So that a wrong path cannot cost anyone their files, it
-    is refused unless the target is a folder with nothing but Spark's part files and markers.
+    is refused unless the target is a folder with nothing but Spark's part files and markers, there
+    or in the subfolders of the partition column.
     """
     files, location = _locate(spark, path)
     if not files.exists(location):
         return "errorifexists"
-    if files.isFile(location) or glob(spark, child(path, _NOT_SPARK_OUTPUT)):
+    foreign = set(glob(spark, child(path, _NOT_SPARK_OUTPUT)))
+    if partitioned_by:
+        foreign -= set(glob(spark, child(path, f"{partitioned_by}=*")))
+        foreign |= set(glob(spark, child(path, f"{partitioned_by}=*", _NOT_SPARK_OUTPUT)))
+    if files.isFile(location) or foreign:
         raise FileExistsError(f"{path} is not an earlier output, so it will not be replaced")
     return "overwrite"
 
@@ -95,10 +100,16 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.getFileStatus(location).isFile()
 
 
+def file_count(spark: SparkSession, path: str) -> int:
+    """How many files lie in or below a folder."""
+    files, location = _locate(spark, path)
+    return files.getContentSummary(location).getFileCount()
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """The path with its file system spelled out, so that it means the same on every machine."""
     files, location = _locate(spark, path)
-    return files.makeQualified(location).toString()
+    return files.makeQualified(location).toUri().toASCIIString()
 
 
 def fingerprint(spark: SparkSession, *paths: str) -> str:
