@@ -133,12 +133,16 @@ def python_strings(texts: pa.Array) -> list[str]:
     return texts.to_numpy(zero_copy_only=False).tolist()
 
 
+def hash_each(texts: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each text that is the same in every process."""
+    contents = texts.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64, len(contents))
+
+
 def hash_strings(texts: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each text that is the same in every process. Repeats are hashed once."""
+    """:func:`hash_each` for texts that repeat a lot, such as words; repeats are hashed once."""
     coded = texts.dictionary_encode()
-    distinct = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    return hashes[coded.indices.to_numpy()]
+    return hash_each(coded.dictionary)[coded.indices.to_numpy()]
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

@@ -8,15 +8,16 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from nextclose.llm import batches
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-# Large batches repeat more of their words, and pay less often for looking through the memory.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 2 << 20
 REMEMBERED_CHUNKS = 1_000_000
-_REMEMBERED_BYTES = 32 << 20
+_REMEMBERED_BYTES = 16 << 20
+_SLOTS_PER_CHUNK = 4
 # ASCII white space and separators, and the first bytes of all other white space in UTF-8.
 _MAY_START_SPACE = batches.byte_set(b" \t\n\v\f\r\x1c\x1d\x1e\x1f\xc2\xe1\xe2\xe3")
 _PROBE = "Of the day's 12 345 bars,  two rose.\nAnd then:\n\n\t(more) é ́  x \r\n y "
@@ -63,30 +64,48 @@ def encodes_by_chunk(tokenizer: Tokenizer) -> bool:
 
 
 class ChunkMemory:
-    """Encodes texts through an encoder of chunks, which sees only chunks not met recently."""
+    """Encodes texts through an encoder of chunks, which sees only chunks that are not remembered.
+
+    A chunk's hash points to the place of the last chunk stored under it, and comparing the two
+    decides. A full memory keeps only chunks that were asked for again since it was last full.
+    """
 
     def __init__(self, encode: Encoder, capacity: int = REMEMBERED_CHUNKS) -> None:
         self._encode = encode
         self._capacity = capacity
-        self._chunks = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        # Unused slots point to the empty chunk, which equals no other.
+        self._places = np.zeros(_SLOTS_PER_CHUNK * capacity, np.int32)
+        self._chunks = pa.array([""])
+        self._ids = pa.array([[]], pa.list_(pa.int32()))
+        self._was_useful = np.ones(1, bool)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
+        if len(self._chunks) > self._capacity or self._chunks.nbytes > _REMEMBERED_BYTES:
+            self._make_room()
         cut = cut_into_chunks(texts)
-        asked = len(cut.values)
-        # The batch comes first, so the distinct chunks are ordered from most to least recent.
-        coded = pa.concat_arrays([cut.values, self._chunks]).dictionary_encode()
-        distinct, codes = coded.dictionary, coded.indices.to_numpy()
-
-        places = np.full(len(distinct), -1, np.int32)
-        places[codes[asked:]] = np.arange(len(self._chunks))
-        unknown = np.flatnonzero(places < 0)
-        places[unknown] = len(self._chunks) + np.arange(len(unknown))
-        new = distinct.take(unknown)
-        encoded = (self._encode(new[rows]) for rows in batches.even_slices(new, 4 << 20))
-        ids = pa.concat_arrays([self._ids, *encoded]).take(places)
-
-        kept = min(self._capacity, np.searchsorted(batches.offsets_of(distinct), _REMEMBERED_BYTES))
-        self._chunks, self._ids = distinct[:kept], ids[:kept]
-        return batches.concatenate_runs(batches.offsets_of(cut), ids.take(codes[:asked]))
+        coded = cut.values.dictionary_encode()
+        slots = batches.hash_each(coded.dictionary) % np.uint64(len(self._places))
+        places = self._places[slots]
+
+        is_new = np.asarray(pc.not_equal(self._chunks.take(places), coded.dictionary))
+        self._was_useful[places[~is_new]] = True
+        self._places[slots[is_new]] = places[is_new] = self._learn(coded.dictionary.filter(is_new))
+        ids = self._ids.take(places[coded.indices.to_numpy()])
+        return batches.concatenate_runs(batches.offsets_of(cut), ids)
+
+    def _learn(self, new: pa.Array) -> np.ndarray:
+        """Encode and store chunks, and give their places."""
+        self._ids = pa.concat_arrays([self._ids, self._encode(new)])
+        self._chunks = pa.concat_arrays([self._chunks, new])
+        self._was_useful = np.append(self._was_useful, np.zeros(len(new), bool))
+        return np.arange(len(self._chunks) - len(new), len(self._chunks))
+
+    def _make_room(self) -> None:
+        kept = np.flatnonzero(self._was_useful)[: self._capacity // 2 + 1]
+        sizes = np.diff(batches.offsets_of(self._chunks))[kept]
+        kept = kept[np.cumsum(sizes) <= _REMEMBERED_BYTES // 2]
+        moved_to = np.zeros(len(self._chunks), np.int32)
+        moved_to[kept] = np.arange(len(kept))
+        self._places, self._was_useful = moved_to[self._places], kept == 0
+        self._chunks, self._ids = self._chunks.take(kept), self._ids.take(kept)
