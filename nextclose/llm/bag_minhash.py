@@ -13,6 +13,7 @@ processes past the stop limit are dropped, so an element costs the logarithm of
 
 from __future__ import annotations
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +24,8 @@ from nextclose.llm import batches
 # A bag's first stop limit leaves some component without a point once in e**_SLACK times.
 _SLACK = 3
 _POINTS_PER_STEP = 20_000
+_FEW_HOLDERS = 32
+_COLUMNS_PER_PRODUCT = 1024
 _SIDE, _LOWER, _UPPER = (np.uint64(salt << 56) for salt in (1, 2, 3))
 
 
@@ -58,7 +61,7 @@ def shingle_bags(texts: pa.Array, words: int) -> pa.ListArray:
         hashes *= batches.ROLL
         hashes += padded[step : step + windows]
     signed = hashes.view(np.int64)
-    bags = [np.sort(signed[start : end - words + 1]) for start, end in zip(bounds, bounds[1:])]
+    bags = [np.sort(signed[start : end - words + 1]) for start, end in pairwise(bounds)]
     return batches.lists(batches.offsets_from(np.diff(bounds) - words + 1), np.concatenate(bags))
 
 
@@ -71,11 +74,34 @@ def count_repeats(bags: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return values[firsts[:-1]], np.diff(firsts), np.searchsorted(firsts, offsets)
 
 
-def overlap(first: np.ndarray, second: np.ndarray) -> int:
-    """The size of the intersection of two sorted bags: the sum of the smaller counts."""
-    earlier_equals = np.arange(len(first)) - np.searchsorted(first, first)
-    places = np.searchsorted(second, first) + earlier_equals
-    return np.count_nonzero((places < len(second)) & (second.take(places, mode="clip") == first))
+def overlaps(bags: pa.ListArray) -> np.ndarray:
+    """The exact sizes of the bags' multiset intersections, above the diagonal of a matrix.
+
+    Repeats must be adjacent in a bag. The nth repeat of an element counts as a token of its own,
+    which turns bags into sets. Rare tokens are counted one by one, the rest by a matrix product.
+    """
+    elements, weights, _ = count_repeats(bags)
+    firsts = np.repeat(batches.offsets_from(weights)[:-1], weights)
+    tokens = np.repeat(elements, weights) + np.arange(len(firsts)) - firsts
+    codes = pa.array(tokens).dictionary_encode().indices.to_numpy()
+    holders = np.bincount(codes)[codes]
+    bag, common = batches.owners(batches.offsets_of(bags)), np.zeros((len(bags),) * 2, np.int64)
+
+    def by_token(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return np.divmod(np.sort(codes[wanted] * np.int64(len(bags)) + bag[wanted]), len(bags))
+
+    token, holder = by_token((holders > 1) & (holders <= _FEW_HOLDERS))
+    for gap in range(1, min(_FEW_HOLDERS, len(bags))):
+        same = np.flatnonzero(token[gap:] == token[:-gap])
+        np.add.at(common, (holder[same], holder[same + gap]), 1)
+
+    token, holder = by_token(holders > _FEW_HOLDERS)
+    part, column = np.divmod(np.unique(token, return_inverse=True)[1], _COLUMNS_PER_PRODUCT)
+    for start, end in pairwise(batches.offsets_from(np.bincount(part))):
+        held = np.zeros((len(bags), column[end - 1] + 1), np.float32)
+        held[holder[start:end], column[start:end]] = 1
+        common += (held @ held.T).astype(np.int32)
+    return np.triu(common, 1)
 
 
 def signatures(

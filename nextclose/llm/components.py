@@ -30,13 +30,16 @@ def connected_components(
     """
 
     def contract(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_stars, _portions(rows, links_per_portion))
+        return map(contract_to_stars, _portions(rows, links_per_portion))
 
     def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
         return lookup(rows, table, key, spread_by, "left", max_broadcast_rows)
 
     ship_package(links.sparkSession)
-    stars = materialize(links.mapInArrow(contract, "node long, centre long, rank long"), "stars")
+    stored = materialize(links, "links")
+    # The fuller the portions, the more of the graph they contract.
+    packed = stored.coalesce(1 + stored.count() // links_per_portion)
+    stars = materialize(packed.mapInArrow(contract, "node long, centre long, rank long"), "stars")
     firsts = stars.groupBy("node").agg(
         F.min_by("centre", "rank").alias("first"), (F.min("rank") < F.max("rank")).alias("is_link")
     )
@@ -63,11 +66,13 @@ def _portions(rows: Iterator[pa.RecordBatch], size: int) -> Iterator[np.ndarray]
         yield held
 
 
-def _stars(links: np.ndarray) -> pa.RecordBatch:
+def contract_to_stars(links: np.ndarray) -> pa.RecordBatch:
     """Each node with the first node that these links connect it to, by hooking and jumping."""
-    ends = links.ravel()
-    ranks, places, codes = np.unique(scramble(ends).view(np.int64), True, True)
-    nodes, pairs, parent = ends[places], codes.reshape(-1, 2), np.arange(len(ranks))
+    coded = pa.array(links.ravel()).dictionary_encode()
+    distinct = coded.dictionary.to_numpy()
+    ranks, places, codes = np.unique(scramble(distinct).view(np.int64), True, True)
+    pairs = codes.astype(np.int32)[coded.indices.to_numpy()].reshape(-1, 2)
+    nodes, parent = distinct[places], np.arange(len(ranks), dtype=np.int32)
     while len(pairs := pairs[pairs[:, 0] != pairs[:, 1]]):
         np.minimum.at(parent, pairs.max(axis=1), pairs.min(axis=1))
         while (parent[parent] != parent).any():

@@ -4,37 +4,42 @@ Two documents are linked if the weighted Jaccard similarity of their bags of wor
 the threshold, and a class is a connected component of the links. Equal bags are one node, so
 copies cost nothing. Nodes that agree in a band of their signatures share a bucket.
 
-No bucket is capped, gathered in one task or expanded into all pairs. Each pass compares a bucket's
-members with a few pivots, merges the classes found linked and retires the pivots. Members that
-share too few shingles with other classes to reach the threshold leave as well, which empties the
-buckets that a common passage makes. A bucket is settled when only one class remains in it. So
-every linked pair that shares a bucket ends up in one class.
+Buckets that hold much the same nodes are given one home, so that a text travels about once. A task
+verifies a bounded tile of a home and emits only a spanning forest of the links. No bucket is capped
+and no pair of a bucket is missed:
+
+1. Most homes are one tile. A larger one is cut into blocks, and its most central member joins
+   every block. That unites a group of copies of any size with linear work.
+2. In such a home, members leave that share too few shingles with other classes to reach the
+   threshold. That empties the homes which a common passage makes.
+3. What remains is verified block against block, except within the largest class.
 """
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
-from itertools import chain, pairwise, repeat
+from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextclose.llm import bag_minhash, batches
-from nextclose.llm.components import connected_components
+from nextclose.llm.components import connected_components, contract_to_stars
 from nextclose.llm.corpus import free_name, row_hash, row_key, text_of, with_fields
 from nextclose.operators import joins
+from nextclose.operators.columns import summarize
 from nextclose.sources.storage import materialize
 
-# Pivots drawn per bucket in each pass, besides its most promising member. The last number repeats.
-_DRAWN_PIVOTS = (0, 16, 256, 4096)
+Numbers = TypeVar("Numbers", Column, np.ndarray)
 
-_log = logging.getLogger("nextclose")
+# How much of a block a node fills: a long text counts as several documents.
+_LOAD = "greatest(size / 1024, 1)"
 
 
 @dataclass(frozen=True)
@@ -45,6 +50,7 @@ class Similarity:
     the defaults that is 3 in a million at the threshold and 7 in a billion at 0.85.
 
     Attributes:
+        block_documents: About how many documents make a block. A tile is one block or two.
         max_broadcast_rows: A counted table of up to so many narrow rows is broadcast; a larger one
             is joined by a salted shuffle. The result is the same.
     """
@@ -53,9 +59,10 @@ class Similarity:
     shingle_words: int = 5
     bands: int = 32
     band_size: int = 5
+    block_documents: int = 1024
     max_broadcast_rows: int = joins.MAX_BROADCAST_ROWS
 
-    def is_reached(self, overlap: Column, both_sizes: Column) -> Column:
+    def is_reached(self, overlap: Numbers, both_sizes: Numbers) -> Numbers:
         """Whether two bags with this overlap are similar enough, in exact arithmetic."""
         above, below = Fraction(self.threshold).limit_denominator(10_000).as_integer_ratio()
         return overlap * (above + below) >= both_sizes * above
@@ -141,10 +148,10 @@ def _classify(
 
 
 class _Search:
-    """The passes over the buckets.
+    """The search for links.
 
-    A member is a ``node`` in a ``bucket``, with its ``class``, the ``size`` of its bag, and its
-    ``reach``: an upper bound on its overlap with any member of another class.
+    A resident is a ``node`` in a ``home``, with its ``class``, the ``size`` of its bag, and those
+    of its ``buckets`` that have this home.
     """
 
     def __init__(self, similarity: Similarity) -> None:
@@ -162,101 +169,110 @@ class _Search:
         return rows
 
     def settle(self, nodes: DataFrame, texts: DataFrame) -> list[DataFrame]:
-        """For each pass, the table that tells which ``class`` was ``merged`` into which."""
-        banded = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
-        shared = banded.groupBy("bucket").count().where("count > 1").select("bucket")
-        members = materialize(self.look_up(banded, materialize(shared, "shared"), "bucket"), "members")
-        members = members.withColumns({"class": F.col("node"), "reach": F.col("size")})
-        bags = self._bags(texts, self._only(nodes.select("row", "node"), members))
-
-        renames = []
-        for draws in chain(_DRAWN_PIVOTS, repeat(_DRAWN_PIVOTS[-1])):
-            members = self._contested(self._within_reach(members, bags) if draws else members, draws)
-            if members.isEmpty():
-                break
-            components = connected_components(
-                self._links(members, bags), max_broadcast_rows=self._similarity.max_broadcast_rows
-            )
-            renames.append(components.toDF("class", "merged"))
-            members = self._contested(self.rename(members.where("NOT is_pivot"), renames[-1:]), 0)
-            _log.info("pass %d leaves %d members unsettled", len(renames), left := members.count())
-            if not left:
-                break
-        return renames
+        """For each round of tiles, the table that tells which ``class`` was ``merged`` into which."""
+        residents = self._residents(nodes)
+        wanted = self._hinted(materialize(residents.select("row", "node").distinct(), "wanted"))
+        found = texts.join(wanted, "row").select("node", "text").distinct()
+        candidates = materialize(found, "candidates")
 
-    def _only(self, nodes: DataFrame, members: DataFrame) -> DataFrame:
-        """The rows of those nodes that are members of some bucket."""
-        wanted = materialize(members.select("node").distinct(), "nodes")
-        return nodes.join(self._hinted(wanted), "node", "left_semi")
+        homes = summarize(
+            residents, ["home"], blocks=self._blocks(f"sum({_LOAD})"), hub="max_by(node, mates)"
+        )
+        cut = materialize(homes.where("blocks > 1"), "cut_homes")
+        every, own = "sequence(0, blocks - 1)", "array(coalesce(pmod(xxhash64(node), blocks), 0))"
+        tiled = self.look_up(residents, cut, "home", "left").selectExpr(
+            "*", f"explode(if(node = hub, {every}, {own})) AS tile"
+        )
+        renames = [self._merge_linked(tiled, candidates)]
+        if not cut.isEmpty():
+            unsettled = self.rename(self.look_up(residents, cut.select("home"), "home"), renames)
+            tiled = self._across_blocks(self._within_reach(unsettled, candidates))
+            renames.append(self._merge_linked(tiled, candidates))
+        return renames
 
     def _hinted(self, stored: DataFrame) -> DataFrame:
         return joins.broadcast_if_small(stored, self._similarity.max_broadcast_rows)
 
-    def _bags(self, texts: DataFrame, nodes: DataFrame) -> DataFrame:
-        """The shingles of the candidates, from a second reading of their texts."""
-        wanted = self._hinted(materialize(nodes, "candidates"))
-        found = texts.join(wanted, "row").select("node", "text").distinct()
-        pack = partial(_pack_batch, self._similarity.shingle_words)
-        bag = batches.in_batches(pack, F.col("text"), "binary")
-        return materialize(found.select("node", bag.alias("bag")), "bags")
+    def _blocks(self, load: str) -> str:
+        return f"ceil(({load}) / {self._similarity.block_documents})"
 
-    def _contested(self, members: DataFrame, draws: int) -> DataFrame:
-        """The members of buckets that hold several classes, each marked whether it ``is_pivot``.
+    def _residents(self, nodes: DataFrame) -> DataFrame:
+        """Give each shared bucket a home: the largest bucket that any of its members is in.
 
-        One pivot is the member with the least text of its own, around which copies lie. The others
-        are drawn outside the largest class, whose members need no comparing with each other.
+        Buckets of more than a block keep to themselves. A few copies of a text are thus not
+        scattered over the blocks of a huge home just because the text has a common passage.
         """
-        promise = F.struct((F.col("size") - F.col("reach")).alias("own"), "size", "node")
-        classes = members.groupBy("bucket", "class").agg(
-            F.count("*").alias("n"), F.min(promise).alias("best"), F.min("size").alias("least")
-        )
-        buckets = classes.groupBy("bucket").agg(
-            F.max_by("class", "n").alias("largest"),
-            (F.sum("n") - F.max("n")).alias("others"),
-            F.min("best")["node"].alias("best"),
-            F.min("least").alias("least"),
-        )
-        known = self.look_up(members, materialize(buckets.where("others > 0"), "buckets"), "bucket")
-        is_drawn = f"class != largest AND pmod(xxhash64(node, others), others) < {draws}"
-        hopeful = known.where(self._similarity.is_reached(F.col("reach"), F.expr("size + least")))
-        marked = hopeful.selectExpr(
-            "bucket", "node", "class", "size", "reach", f"node = best OR {is_drawn} AS is_pivot"
+        banded = nodes.select("row", "node", "size", F.explode("buckets").alias("bucket"))
+        shared = summarize(banded, ["bucket"], members="count(1)").where("members > 1")
+        is_large = F.col("members") > self._similarity.block_documents
+        own_buckets = Window.partitionBy("node", is_large)
+        members = self.look_up(banded, materialize(shared, "buckets"), "bucket").withColumns(
+            {
+                "largest": F.max(F.struct("members", "bucket")).over(own_buckets),
+                "mates": F.sum("members").over(own_buckets),
+            }
         )
-        return materialize(marked, "members")
-
-    def _within_reach(self, members: DataFrame, bags: DataFrame) -> DataFrame:
-        """Tighten each member's reach to its number of shingles that another class has too."""
-        nodes = materialize(members.select("node", "class").distinct(), "nodes")
-        unpacked = batches.in_batches(_unpack_batch, F.col("bag"), "array<long>")
-        shingles = bags.join(self._hinted(nodes), "node").select(
-            "node", "class", F.explode(unpacked).alias("shingle")
+        members = materialize(members, "members")
+        homes = materialize(summarize(members, ["bucket"], home="max(largest).bucket"), "homes")
+        residents = summarize(
+            self.look_up(members, homes, "bucket"),
+            ["home", "node", "row", "size", "mates"],
+            buckets="collect_list(bucket)",
         )
-        is_shared = (F.min("class") < F.max("class")).alias("is_shared")
-        shared = shingles.groupBy("shingle").agg(is_shared).where("is_shared").select("shingle")
-        found = self.look_up(shingles, materialize(shared, "shingles"), "shingle")
-        reach = materialize(found.groupBy("node").agg(F.count("*").alias("reach")), "reach")
-        bounded = members.drop("reach").join(self._hinted(reach), "node")
-        # The best partner conceivable has these shingles and no others.
-        return bounded.where(self._similarity.is_reached(F.col("reach"), F.expr("size + reach")))
-
-    def _links(self, members: DataFrame, bags: DataFrame) -> DataFrame:
-        """The pairs of classes in which a pivot and a member of its bucket are similar enough."""
-        pivots = members.where("is_pivot").selectExpr(
-            "bucket", *(f"{name} AS pivot_{name}" for name in ("node", "class", "size", "reach"))
-        )
-        both_sizes = F.col("size") + F.col("pivot_size")
-        pairs = (
-            self.look_up(members, pivots, "bucket")
-            .where("class != pivot_class AND (NOT is_pivot OR node < pivot_node)")
-            .where(self._similarity.is_reached(F.least("reach", "pivot_reach"), both_sizes))
-            .select("node", "class", "pivot_node", "pivot_class", both_sizes.alias("both_sizes"))
+        return materialize(residents, "residents").withColumn("class", F.col("node"))
+
+    def _within_reach(self, residents: DataFrame, candidates: DataFrame) -> DataFrame:
+        """Keep the residents that may still have a link to another class of their home.
+
+        A node's reach, its number of shingles that another class has too, bounds that overlap. At
+        best its partner has no other shingles, or is as small as the smallest of the home.
+        """
+        nodes = materialize(residents.select("node", "class").distinct(), "nodes")
+        bag_of = partial(bag_minhash.shingle_bags, words=self._similarity.shingle_words)
+        shingle = F.explode(batches.in_batches(bag_of, F.col("text"), "array<long>"))
+        shingles = candidates.join(self._hinted(nodes), "node").withColumn("shingle", shingle)
+        spread = summarize(shingles, ["shingle"], is_shared="min(class) < max(class)")
+        shared = materialize(spread.where("is_shared").select("shingle"), "shingles")
+        reach = summarize(self.look_up(shingles, shared, "shingle"), ["node"], reach="count(1)")
+
+        def could_reach(partner_size: str) -> Column:
+            return self._similarity.is_reached(F.col("reach"), F.col("size") + F.col(partner_size))
+
+        bounded = residents.join(self._hinted(materialize(reach, "reach")), "node")
+        hopeful = materialize(bounded.where(could_reach("reach")), "residents")
+        smallest = materialize(summarize(hopeful, ["home"], least="min(size)"), "homes")
+        return self.look_up(hopeful, smallest, "home").where(could_reach("least"))
+
+    def _across_blocks(self, residents: DataFrame) -> DataFrame:
+        """Tiles in which every resident outside its home's largest class meets all others."""
+        classes = summarize(residents, ["home", "class"], load=f"sum({_LOAD})")
+        homes = summarize(
+            classes,
+            ["home"],
+            classes="count(1)",
+            largest="max_by(class, load)",
+            inner_blocks=self._blocks("max(load)"),
+            outer_blocks=self._blocks("sum(load) - max(load)"),
         )
-        pairs = materialize(pairs.distinct(), "pairs")
-        pivot_bags = bags.toDF("pivot_node", "pivot_bag")
-        with_pivots = joins.salted_lookup(pairs, pivot_bags, "pivot_node", spread_by="node")
-        overlap = F.arrow_udf(_overlap_batch, "long")("bag", "pivot_bag")
-        is_link = self._similarity.is_reached(overlap, F.col("both_sizes"))
-        return with_pivots.join(bags, "node").where(is_link).select("class", "pivot_class")
+        contested = self.look_up(residents, materialize(homes.where("classes > 1"), "homes"), "home")
+        block = """if(class = largest, outer_blocks + pmod(xxhash64(node), inner_blocks),
+                      pmod(xxhash64(node), outer_blocks))"""
+        met = "sequence(0, outer_blocks + if(class = largest, 0, inner_blocks) - 1)"
+        tiles = f"transform({met}, other -> sort_array(array({block}, other)))"
+        return contested.selectExpr("*", f"explode({tiles}) AS tile")
+
+    def _merge_linked(self, tiled: DataFrame, candidates: DataFrame) -> DataFrame:
+        """Verify the tiles, and tell which ``class`` is ``merged`` into which."""
+        similarity = self._similarity
+
+        def verify(tile: pa.Table) -> pa.Table:
+            return _verify_tile(similarity, tile)
+
+        places = tiled.select("home", "tile", "node", "class", "buckets")
+        tiles = joins.salted_lookup(places, candidates, "node", "tile").groupBy("home", "tile")
+        links = tiles.applyInArrow(verify, "node long, centre long")
+        components = connected_components(links, max_broadcast_rows=similarity.max_broadcast_rows)
+        return components.toDF("class", "merged")
 
 
 def _sketch_batch(similarity: Similarity, texts: pa.Array) -> pa.StructArray:
@@ -277,16 +293,12 @@ def _each_bag(bags: pa.ListArray) -> list[np.ndarray]:
     return [shingles[start:end] for start, end in pairwise(batches.offsets_of(bags).tolist())]
 
 
-def _pack_batch(words: int, texts: pa.Array) -> pa.Array:
-    """Bags as plain bytes, which Spark moves much faster than arrays."""
-    bags = _each_bag(bag_minhash.shingle_bags(texts, words))
-    return pa.array([bag.tobytes() for bag in bags], pa.binary())
-
-
-def _unpack_batch(packed: pa.Array) -> pa.ListArray:
-    return batches.lists(batches.offsets_of(packed) // 8, batches.bytes_of(packed).view(np.int64))
-
-
-def _overlap_batch(first: pa.Array, second: pa.Array) -> pa.Array:
-    sides = (_each_bag(_unpack_batch(side)) for side in (first, second))
-    return pa.array(map(bag_minhash.overlap, *sides), pa.int64())
+def _verify_tile(similarity: Similarity, tile: pa.Table) -> pa.Table:
+    """Links that span the classes of all nodes which share a bucket and are similar enough."""
+    bags = bag_minhash.shingle_bags(tile["text"].combine_chunks(), similarity.shingle_words)
+    sizes = np.diff(batches.offsets_of(bags))
+    first, second = np.nonzero(bag_minhash.overlaps(tile["buckets"].combine_chunks()))
+    overlap = bag_minhash.overlaps(bags)[first, second]
+    is_link = similarity.is_reached(overlap, sizes[first] + sizes[second])
+    stars = contract_to_stars(np.column_stack([first[is_link], second[is_link]]))
+    return pa.table({end: tile["class"].take(stars[end]) for end in ("node", "centre")})
