@@ -42,6 +42,8 @@ def in_batches(
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from (function(batch[rows]) for rows in even_slices(batch, batch_bytes))
+        # The worker lives on after the task, and Arrow would keep what it has freed.
+        pa.default_memory_pool().release_unused()
 
     ship_package(SparkSession.active())
     return F.arrow_udf(apply, result_type)(values)

@@ -22,8 +22,8 @@ FOLDS = 5
 END_ID = 1
 
 
-def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir).select("doc_id", "text"))
+def _texts(spark: SparkSession, data_dir: str, *others: str) -> DataFrame:
+    return spread(read_table(spark, data_dir).select("doc_id", "text", *others))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,16 +56,12 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words a mix of the sources by weights 1, 2, 3 takes."""
-    sizes = _with_source(spark, data_dir).select("doc_id", "source", word_count().alias("size"))
+    sizes = _texts(spark, data_dir, "source").withColumn("size", word_count()).drop("text")
     return plan_mix(materialize(sizes, "sizes"), size="size").selectExpr(
         "doc_id", "size", "source_size", "target", "copies * size AS taken", "copies", "source"
     )
 
 
-def _with_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir).select("doc_id", "text", "source"))
-
-
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of exact and near copies."""
     return duplicate_classes(_texts(spark, data_dir))
@@ -82,7 +78,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         written = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(written, ",")
 
-    return pii.find_personal_data(_texts(spark, data_dir)).select(
+    return pii.find_personal_data(read_table(spark, data_dir)).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in pii.PATTERNS),
         F.sha2(listed(*pii.PATTERNS), 256).alias("base_sha256"),
