@@ -10,13 +10,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from nextclose.functions import aggregates
 from nextclose.functions.aggregates import f1_from_counts, ratio
 from nextclose.functions.scalars import direction, predicted_class
 from nextclose.functions.series import Series
 from nextclose.operators.columns import derive, project, summarize, unfold
-from nextclose.operators.joins import join_back
+from nextclose.operators.joins import MAX_BROADCAST_ROWS, join_back, salted_lookup
 from nextclose.operators.slicing import SLICE_ROWS, running_sum, series_sum, slice_series
 from nextclose.sources.storage import materialize
 
@@ -34,13 +35,24 @@ def filter_by_outcome(calls: DataFrame, correct: bool) -> DataFrame:
     return calls.where("is_correct" if correct else "NOT is_correct")
 
 
-def actual_vs_predicted(forecasts: DataFrame, target: DataFrame) -> DataFrame:
+def actual_vs_predicted(
+    forecasts: DataFrame, target: DataFrame, max_sessions: int | None = None
+) -> DataFrame:
     """Set current logged forecasts beside the index's next return; drop those without one.
 
-    A probability outside 0 to 1 counts as no direction forecast.
+    A probability outside 0 to 1 counts as no direction forecast. ``target`` is broadcast if
+    ``max_sessions``, a counted bound on its rows, is small. Otherwise the join is salted, because
+    any number of runs may forecast the same session.
     """
+    session = "struct(index_code, trade_date)"
+    asked = derive(forecasts, _session=session)
+    outcomes = project(target, "target_return", _session=session)
+    if max_sessions is not None and max_sessions <= MAX_BROADCAST_ROWS:
+        joined = asked.join(F.broadcast(outcomes), "_session")
+    else:
+        joined = salted_lookup(asked, outcomes, "_session", spread_by="run_id")
     scored = project(
-        forecasts.join(target, ["index_code", "trade_date"]),
+        joined,
         "run_id",
         "index_code",
         "trade_date",

@@ -11,20 +11,23 @@ from nextclose.jobs import Output, job
 from nextclose.operators.bars import instrument_returns
 from nextclose.operators.columns import derive, null_non_finite, project, summarize
 from nextclose.operators.macro import daily_releases, vintages
-from nextclose.sources.stored_tables import KeyedTable, StoredView, View
+from nextclose.sources.stored_tables import KeyedTable, Partitioning, StoredView, View
 from nextclose.sources.tables import BAR_VALUES, MACRO_OBSERVATIONS, STOCK_BARS
 
+BAR_PARTITIONS = Partitioning(("ticker",), "trade_date")
 MACRO_HISTORY = View(
     resolve=daily_releases,
     compute=vintages,
     group=MACRO_OBSERVATIONS.key,
     key=(*MACRO_OBSERVATIONS.key, "version_no"),
+    partitioning=Partitioning(("series",), "obs_date", period="yyyy"),
 )
 STOCK_RETURNS = View(
     resolve=STOCK_BARS.current,
     compute=instrument_returns,
     group=("ticker",),
     key=STOCK_BARS.key,
+    partitioning=Partitioning(("ticker",)),
     differs="abs(new.stock_return - old.stock_return) > 1e-12D",
 )
 
@@ -58,7 +61,7 @@ def bar_store_upsert(
     deliveries, all later ones, and that month's once more as a replay.
     """
     path = Output(spark, output_dir).path("bar_store")
-    store = KeyedTable(spark, path, STOCK_BARS.key, time="trade_date")
+    store = KeyedTable(spark, path, STOCK_BARS.key, BAR_PARTITIONS)
     deliveries = STOCK_BARS.read(spark, data_dir)
     start, end = literal(cutoff), f"{literal(cutoff)} + INTERVAL 1 MONTH"
     next_month = f"fetched_at >= {start} AND fetched_at < {end}"

@@ -33,6 +33,8 @@ _LOCAL_DEFAULTS = {
     "spark.buffer.pageSize": "2m",
     # Let files of a few megabytes be read by more than one core.
     "spark.sql.files.openCostInBytes": "512k",
+    # A local disk lists a few thousand folders faster than Spark starts a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
 _MAX_CONCURRENT_ACTIONS = 8
 

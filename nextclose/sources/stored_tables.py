@@ -1,115 +1,172 @@
-"""Parquet tables that are kept up to date batch by batch.
+"""Partitioned Parquet tables that are kept up to date batch by batch.
 
-A table is a folder of numbered commits. A commit holds only its batch's rows and counts once Spark
-has marked it with ``_SUCCESS``. Nothing is rewritten in place, so a writer that stops at any point
-leaves the last complete table readable. Each table has one writer at a time.
+A table is a folder of numbered commits, each a partitioned Parquet table of one batch's rows. A
+commit counts once its record is written, which names the commits that hold each partition. A batch
+reads and writes only the partitions it touches. Nothing is rewritten in place, so a writer that
+stops at any point leaves the last complete table readable. Each table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nextclose.functions.scalars import literal, quote
-from nextclose.operators.columns import derive, project
+from nextclose.functions.scalars import literal, quote, quote_all
+from nextclose.operators.columns import derive, project, summarize
 from nextclose.operators.deliveries import compare_versions, latest
-from nextclose.operators.joins import MAX_BROADCAST_ROWS
-from nextclose.session import side_by_side
+from nextclose.operators.joins import MAX_BROADCAST_ROWS, salted_lookup
+from nextclose.session import side_by_side, task_count
 from nextclose.sources import storage
 
 Transform = Callable[[DataFrame], DataFrame]
 
-# After this many commits a snapshot takes their place, which keeps reading cheap.
-COMMITS_PER_SNAPSHOT = 32
+# A partition that lies in more commits than this is compacted into one.
+COMMITS_PER_PARTITION = 16
+# About so many periods are expected; they share the session's tasks when buckets are chosen.
+_PERIODS = 128
+_RECORD = "_COMMIT.json"
+
+
+@dataclass(frozen=True)
+class Partitioning:
+    """How a stored table is cut: into periods of time, and each into buckets of keys.
+
+    Attributes:
+        bucket_by: The columns whose hash gives the bucket.
+        time: The column along which deliveries advance, if there is one.
+        period: The date pattern that names a period of ``time``.
+        buckets: By default enough to give each task of the creating session a partition. The
+            number is recorded, and then holds for the life of the table.
+    """
+
+    bucket_by: tuple[str, ...]
+    time: str | None = None
+    period: str = "yyyy-MM"
+    buckets: int | None = None
+
+    def first_buckets(self, spark: SparkSession) -> int:
+        """The number of buckets of a new table."""
+        return self.buckets or max(1, task_count(spark) // (_PERIODS if self.time else 1))
+
+    def name(self, buckets: int) -> str:
+        """The name of a row's partition, as SQL."""
+        period = f"date_format({quote(self.time)}, {literal(self.period)})" if self.time else "NULL"
+        return f"concat_ws('.', {period}, pmod(xxhash64({quote_all(self.bucket_by)}), {buckets}))"
+
+
+@dataclass(frozen=True)
+class _Record:
+    """A table as of one commit, with the commits that hold each of its ``partitions``."""
+
+    buckets: int
+    number: int = -1
+    schema: dict | None = None
+    partitions: dict[str, list[str]] = field(default_factory=dict)
 
 
 class Ledger:
     """An append-only table that is read through ``resolve``, such as "latest delivery per key".
 
-    ``resolve`` must give the same rows when input rows repeat or some were resolved before.
-    Appending a batch twice is then harmless.
-
-    ``time`` optionally names a column along which batches advance. Lookups use it to skip the
-    files that hold only older rows.
+    ``resolve`` must give the same rows when input rows repeat or some were resolved before, and
+    must not look across partitions. Appending a batch twice is then harmless.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, resolve: Transform, time: str | None = None
+        self, spark: SparkSession, path: str, resolve: Transform, partitioning: Partitioning
     ) -> None:
-        self.spark, self.path, self.resolve, self.time = spark, path, resolve, time
-        self._schema: StructType | None = None
+        self.spark, self.path, self.resolve, self.partitioning = spark, path, resolve, partitioning
 
-    def commits(self) -> list[str]:
-        """The names of the complete commits from the last snapshot on, oldest first."""
-        markers = storage.glob(self.spark, storage.child(self.path, "*", "_SUCCESS"))
-        names = [marker.split("/")[-2] for marker in markers]
-        snapshots = [place for place, name in enumerate(names) if "-snapshot-" in name]
-        return names[max(snapshots, default=0) :]
+    def exists(self) -> bool:
+        """Whether anything has been committed."""
+        return self.next_number() > 0
 
     def next_number(self) -> int:
         """The number that the next commit will get."""
-        return max((int(name.split("-")[0]) + 1 for name in self.commits()), default=0)
+        return self._last_record().number + 1
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The resolved rows; with ``matching``, only those equal to one of its rows."""
-        return self.resolve(self.unresolved(matching))
-
-    def unresolved(self, matching: DataFrame | None = None) -> DataFrame:
-        """The rows as they were appended. Later commits don't change the returned DataFrame."""
-        folders = [storage.child(self.path, name) for name in self.commits()]
-        if not folders:
-            raise FileNotFoundError(f"nothing has been committed to {self.path}")
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        rows = reader.parquet(*folders)
-        return rows if matching is None else self._narrowed(rows, matching)
+        if matching is not None:
+            return self.resolve(self.unresolved(matching))
+        record = self._last_record()
+        layered = {name for name, commits in record.partitions.items() if len(commits) > 1}
+        settled = self._scan(record, record.partitions.keys() - layered)
+        return settled.unionByName(self.resolve(self._scan(record, layered)))
+
+    def unresolved(self, matching: DataFrame) -> DataFrame:
+        """The rows, as they were appended, that are equal to a row of ``matching``.
+
+        ``matching`` must have the partitioning's columns; no other partition than its rows' is
+        opened. Later commits don't change the returned DataFrame.
+        """
+        record, key = self._last_record(), f"struct({quote_all(matching.columns)})"
+        places = project(matching, part=self.partitioning.name(record.buckets))
+        touched = dict(summarize(places, ["part"], rows="count(1)").collect())
+        rows = self._scan(record, touched)
+        keyed = derive(rows, _key=key, _lot=f"hash({quote_all(rows.columns)})")
+        keys = project(matching.distinct(), _key=key)
+        if sum(touched.values()) <= MAX_BROADCAST_ROWS:
+            return project(keyed.join(F.broadcast(keys), "_key", "left_semi"), *rows.columns)
+        return project(salted_lookup(keyed, keys, "_key", "_lot", "left_semi"), *rows.columns)
 
     def append(self, rows: DataFrame) -> None:
-        """Commit a batch."""
-        self._commit(rows, "batch")
-        if len(self.commits()) > COMMITS_PER_SNAPSHOT:
-            self.compact()
-
-    def compact(self) -> None:
-        """Commit the resolved rows as a snapshot. Earlier commits are no longer read."""
-        rows = self.read()
-        self._commit(rows.sortWithinPartitions(self.time) if self.time else rows, "snapshot")
-
-    def _narrowed(self, rows: DataFrame, matching: DataFrame) -> DataFrame:
-        """Look up a batch's keys: without reading older files and, if it is small, in place."""
-        time = quote(self.time) if self.time in matching.columns else "NULL"
-        size, oldest = matching.selectExpr("count(1)", f"string(min({time}))").first()
-        if oldest is not None:
-            rows = rows.where(f"{time} >= {literal(oldest)}")
-        keys = matching.distinct()
-        if size <= MAX_BROADCAST_ROWS:
-            keys = F.broadcast(keys)
-        return project(rows.join(keys, matching.columns, "left_semi"), *rows.columns)
-
-    def _commit(self, rows: DataFrame, kind: str) -> None:
-        name = f"{self.next_number():08d}-{kind}-{uuid.uuid4().hex[:8]}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(storage.child(self.path, name))
-        self._schema = rows.schema
+        """Commit a resolved batch, and compact the partitions that it leaves in too many commits."""
+        record = self._commit(self._last_record(), rows)
+        parts = record.partitions
+        if crowded := {name for name in parts if len(parts[name]) > COMMITS_PER_PARTITION}:
+            self._commit(record, self.resolve(self._scan(record, crowded)), replacing=crowded)
+
+    def _last_record(self) -> _Record:
+        for commit in reversed(storage.glob(self.spark, storage.child(self.path, "[0-9]*"))):
+            if content := storage.read_json(self.spark, storage.child(commit, _RECORD)):
+                return _Record(**content)
+        return _Record(self.partitioning.first_buckets(self.spark))
+
+    def _scan(self, record: _Record, partitions: Collection[str]) -> DataFrame:
+        if record.schema is None:
+            raise FileNotFoundError(f"nothing has been committed to {self.path}")
+        folders = [
+            storage.child(self.path, commit, f"_part={name}")
+            for name in sorted(partitions)
+            for commit in record.partitions.get(name, ())
+        ]
+        reader = self.spark.read.schema(StructType.fromJson(record.schema))
+        return reader.option("recursiveFileLookup", True).parquet(*folders)
+
+    def _commit(self, last: _Record, rows: DataFrame, replacing: Collection[str] = ()) -> _Record:
+        commit = f"{last.number + 1:08d}-{uuid.uuid4().hex[:8]}"
+        folder = storage.child(self.path, commit)
+        placed = derive(rows, _part=self.partitioning.name(last.buckets))
+        # Rebalancing gives a small partition one file, and lets many tasks share a large one.
+        placed.hint("rebalance", "_part").write.partitionBy("_part").parquet(folder)
+
+        partitions = {name: held for name, held in last.partitions.items() if name not in replacing}
+        for written in storage.glob(self.spark, storage.child(folder, "_part=*")):
+            name = written.rpartition("=")[2]
+            partitions[name] = [*partitions.get(name, ()), commit]
+        record = _Record(last.buckets, last.number + 1, rows.schema.jsonValue(), partitions)
+        storage.write_json(self.spark, storage.child(folder, _RECORD), asdict(record))
+        return record
 
 
 class KeyedTable:
     """A table with one row per non-null key, changed by atomic upserts and deletes."""
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], time: str | None = None
+        self, spark: SparkSession, path: str, key: Sequence[str], partitioning: Partitioning
     ) -> None:
         self.key = tuple(key)
-        self._log = Ledger(spark, path, lambda rows: latest(rows, key, ["_commit"]), time)
+        self._log = Ledger(spark, path, lambda rows: latest(rows, key, ["_commit"]), partitioning)
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return bool(self._log.commits())
+        return self._log.exists()
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The rows; with ``matching``, which has some key columns, only those it lists."""
@@ -143,7 +200,7 @@ class View:
         compute: Turns all facts of some groups into all result rows of those groups.
         group: Columns of both the facts and ``key``. No fact affects another group's rows.
         key: The key of the result.
-        time: The column of ``group`` along which deliveries advance, if there is one.
+        partitioning: Of facts and result alike, by columns of ``group``.
         grows_only: Whether each group is one row that never goes away. Such rows are upserted
             without first being compared with the stored ones.
         differs: When a stored row needs updating, as a condition on the structs ``old``, ``new``.
@@ -153,7 +210,7 @@ class View:
     compute: Transform
     group: tuple[str, ...]
     key: tuple[str, ...]
-    time: str | None = None
+    partitioning: Partitioning
     grows_only: bool = False
     differs: str = "NOT (old <=> new)"
 
@@ -168,12 +225,12 @@ class StoredView:
 
     def __init__(self, spark: SparkSession, path: str, view: View) -> None:
         self.spark, self.view = spark, view
-        self.facts = Ledger(spark, storage.child(path, "facts"), view.resolve, view.time)
-        self.result = KeyedTable(spark, storage.child(path, "result"), view.key, view.time)
+        self.facts = Ledger(spark, storage.child(path, "facts"), view.resolve, view.partitioning)
+        self.result = KeyedTable(spark, storage.child(path, "result"), view.key, view.partitioning)
 
     def exists(self) -> bool:
         """Whether a first batch has been absorbed completely."""
-        return bool(self.facts.commits()) and self.result.exists()
+        return self.facts.exists() and self.result.exists()
 
     def read(self) -> DataFrame:
         """The stored result."""
@@ -186,19 +243,23 @@ class StoredView:
 
     def absorb(self, batch: DataFrame, changes: DataFrame | None = None) -> None:
         """Take in a batch of deliveries. Pass its :meth:`changes` if they are already at hand."""
-        if changes is not None:
-            update = partial(self.result.apply, changes)
-        elif self.view.grows_only or not self.result.exists():
-            update = partial(self.result.upsert, self._recomputed(batch))
-        else:
-            update = partial(self.result.apply, self.changes(batch))
-        # The update was planned on the facts committed so far, so the two writes are independent.
-        side_by_side(self.spark, update, partial(self.facts.append, self.view.resolve(batch)))
+        facts = self.view.resolve(batch).persist()
+        try:
+            if changes is not None:
+                update = partial(self.result.apply, changes)
+            elif self.view.grows_only or not self.result.exists():
+                update = partial(self.result.upsert, self._recomputed(facts))
+            else:
+                update = partial(self.result.apply, self.changes(facts))
+            # The update was planned on the facts committed so far, so the writes are independent.
+            side_by_side(self.spark, update, partial(self.facts.append, facts))
+        finally:
+            facts.unpersist()
 
     def _groups(self, batch: DataFrame) -> DataFrame:
         return project(batch, *self.view.group)
 
     def _recomputed(self, batch: DataFrame) -> DataFrame:
-        if self.facts.commits():
+        if self.facts.exists():
             batch = batch.unionByName(self.facts.unresolved(self._groups(batch)))
         return self.view.compute(self.view.resolve(batch))

@@ -17,7 +17,7 @@ from nextclose.operators.deliveries import last_rows
 from nextclose.operators.evaluation import actual_vs_predicted
 from nextclose.operators.features import index_target
 from nextclose.sources.storage import materialize
-from nextclose.sources.stored_tables import StoredView, Transform, View
+from nextclose.sources.stored_tables import Partitioning, StoredView, Transform, View
 from nextclose.sources.tables import (
     FORECAST_LOG,
     INDEX_LEVELS,
@@ -45,7 +45,7 @@ def _follow(
     prepare: Transform = lambda deliveries: deliveries,
 ) -> DataFrame:
     output = Output(spark, output_dir)
-    deliveries = read_feed_stream(spark, feed, data_dir, output.path(name, "inbox"))
+    deliveries = read_feed_stream(spark, feed, data_dir, output.path(name))
     stored = StoredView(spark, output.path(name), view)
     return catch_up(prepare(deliveries), stored, output.path(name, "checkpoint"))
 
@@ -83,8 +83,8 @@ def stream_bar_upsert(
             is_restated="NOT (newest.close_price <=> oldest.close_price)",
         )
 
-    key = STOCK_BARS.key
-    view = View(_distinct, restatements, group=key, key=key, time="trade_date", grows_only=True)
+    key, partitioning = STOCK_BARS.key, Partitioning(("ticker",), "trade_date")
+    view = View(_distinct, restatements, key, key, partitioning, grows_only=True)
     return _follow(spark, STOCK_BARS, data_dir, output_dir, "current_closes", view, closes)
 
 
@@ -108,7 +108,7 @@ def stream_intraday_bars(
         lambda ticks: roll_up_ticks(ticks, key),
         group=key,
         key=key,
-        time="bar_start",
+        partitioning=Partitioning(("ticker",), "bar_start", period="yyyy-MM-dd"),
         grows_only=True,
     )
     name = f"intraday_bars_{minutes}min"
@@ -143,6 +143,7 @@ def stream_ticker_state(
         state,
         group=TICK_SERIES.by,
         key=TICK_SERIES.by,
+        partitioning=Partitioning(TICK_SERIES.by),
         grows_only=True,
     )
     return _follow(spark, PRICE_TICKS, data_dir, output_dir, "ticker_state", view, prices)
@@ -164,7 +165,8 @@ def stream_index_labels(
         )
         return direction_label(labelled)
 
-    view = View(INDEX_LEVELS.current, labels, group=INDEX_SERIES.by, key=INDEX_LEVELS.key)
+    index = INDEX_SERIES.by
+    view = View(INDEX_LEVELS.current, labels, index, INDEX_LEVELS.key, Partitioning(index))
     return _follow(spark, INDEX_LEVELS, data_dir, output_dir, "index_labels", view)
 
 
@@ -187,7 +189,8 @@ def stream_macro_latest(
         )
         return along.where("next_date IS NULL").drop("next_date")
 
-    view = View(MACRO_OBSERVATIONS.current, newest, group=MACRO_SERIES.by, key=MACRO_SERIES.by)
+    series = MACRO_SERIES.by
+    view = View(MACRO_OBSERVATIONS.current, newest, series, series, Partitioning(series))
     return _follow(spark, MACRO_OBSERVATIONS, data_dir, output_dir, "macro_latest", view)
 
 
@@ -200,14 +203,14 @@ def stream_forecast_monitor(
     Outcomes come from the index closes as they stand when the job starts.
     """
     outcomes = materialize(index_target(scan_index(spark, data_dir)), "outcomes")
-    key = ("run_id", "month_start")
+    key, sessions = ("run_id", "month_start"), outcomes.count()
 
     def with_month(forecasts: DataFrame) -> DataFrame:
         return derive(forecasts, month_start=month_start("trade_date"))
 
     def monthly_scores(forecasts: DataFrame) -> DataFrame:
         return summarize(
-            with_month(actual_vs_predicted(forecasts, outcomes)),
+            with_month(actual_vs_predicted(forecasts, outcomes, sessions)),
             key,
             return_count="count(predicted_return)",
             rmse=aggregates.rmse("actual_return", "predicted_return"),
@@ -220,7 +223,7 @@ def stream_forecast_monitor(
         monthly_scores,
         group=key,
         key=key,
-        time="month_start",
+        partitioning=Partitioning(("run_id",), "month_start"),
         grows_only=True,
     )
     return _follow(spark, FORECAST_LOG, data_dir, output_dir, "forecast_monitor", view, with_month)

@@ -23,31 +23,57 @@ _MAX_FILES_PER_BATCH = 8192
 
 
 def read_feed_stream(
-    spark: SparkSession, feed: Feed, data_dir: str, inbox: str, batches: int = BACKLOG_BATCHES
+    spark: SparkSession, feed: Feed, data_dir: str, state_dir: str, batches: int = BACKLOG_BATCHES
 ) -> DataFrame:
     """A feed's table as a file stream that works off its present rows in about ``batches`` batches.
 
-    A folder with enough files is streamed where it lies. Spark cannot divide a file between
-    batches, so a table of fewer files is first cut into ``inbox`` by time of arrival, once for
-    each version of the table.
+    A folder is streamed where it lies, however many files it has. Spark cannot stream a path that
+    is itself a file, so such a table is cut into ``state_dir`` by time of arrival, once for each
+    version of the file.
+
+    A checkpoint holds for one source only. The source is therefore recorded in ``state_dir``, and
+    a later call for another path, or for a file that has become a folder, is refused.
     """
-    path, table = feed.path(data_dir), feed.read(spark, data_dir)
-    files = len(table.inputFiles())
-    if files == 1 or files < batches:
-        files = batches * max(1, table.rdd.getNumPartitions())
-        version = storage.child(inbox, storage.fingerprint(spark, path))
-        if not storage.exists(spark, storage.child(version, "_SUCCESS")):
-            # The row id lets a flood of copies of one delivery spread over several files.
-            numbered = table.selectExpr("*", "monotonically_increasing_id() AS _row")
-            in_order = numbered.repartitionByRange(files, feed.arrival[0], "_row").drop("_row")
-            storage.write_table(in_order, version)
+    path = feed.path(data_dir)
+    source = {"path": storage.full_uri(spark, path), "is_file": storage.is_file(spark, path)}
+    _claim_source(spark, state_dir, source)
+    if source["is_file"]:
+        inbox = storage.child(state_dir, "inbox")
+        files = _stage(spark, feed, data_dir, inbox, batches)
         path = storage.child(inbox, "*")
-    files_per_batch = min(math.ceil(files / batches), _MAX_FILES_PER_BATCH)
+    else:
+        files = storage.file_count(spark, path)
+    files_per_batch = min(max(math.ceil(files / batches), 1), _MAX_FILES_PER_BATCH)
     reader = spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", files_per_batch)
     # By default Spark ignores a new file that is dated a week before the newest one it has seen.
     return reader.option("maxFileAge", "36500d").parquet(path)
 
 
+def _claim_source(spark: SparkSession, state_dir: str, source: dict[str, object]) -> None:
+    record = storage.child(state_dir, "source.json")
+    recorded = storage.read_json(spark, record)
+    if recorded is None:
+        storage.write_json(spark, record, source)
+    elif recorded != source:
+        raise ValueError(
+            f"{state_dir} follows the source {recorded} and cannot go on with {source}; "
+            "restore that source or start in a new output folder"
+        )
+
+
+def _stage(spark: SparkSession, feed: Feed, data_dir: str, inbox: str, batches: int) -> int:
+    """Cut a one-file table into the inbox unless this version is there; tell into how many files."""
+    table = feed.read(spark, data_dir)
+    files = batches * max(1, table.rdd.getNumPartitions())
+    version = storage.child(inbox, storage.fingerprint(spark, feed.path(data_dir)))
+    if not storage.exists(spark, storage.child(version, "_SUCCESS")):
+        # The row id lets a flood of copies of one delivery spread over several files.
+        numbered = table.selectExpr("*", "monotonically_increasing_id() AS _row")
+        in_order = numbered.repartitionByRange(files, feed.arrival[0], "_row").drop("_row")
+        storage.write_table(in_order, version)
+    return files
+
+
 def write_view_stream(deliveries: DataFrame, view: StoredView, checkpoint: str) -> DataStreamWriter:
     """A writer that absorbs a stream from any source into a view. Set its trigger and start it."""
     writer = deliveries.writeStream.option("checkpointLocation", checkpoint)

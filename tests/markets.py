@@ -1,4 +1,4 @@
-"""A small market with every kind of dirt. All names, prices and files are made up for the tests."""
+"""Small markets, plain or with every kind of dirt. Everything in them is made up for the tests."""
 
 import math
 import random
@@ -6,6 +6,7 @@ from datetime import date, datetime, time, timedelta
 from itertools import count
 
 from nextclose.settings import Study
+from tests.support import write_tables
 
 TICKERS = ["HOT", "hot", " HOT", "A_B.C", 'Q"T,1', "ØRE-Ü", "", "two\r\nlines", "FLAT", "VOID"]
 UNUSABLE = [None, math.nan, math.inf, -math.inf]
@@ -23,6 +24,33 @@ SESSIONS = [
 ]
 
 
+# Consecutive days from 1 May 2024 on, and the mark for a day without a delivery.
+DAYS = [date(2024, 5, 1) + timedelta(days=offset) for offset in range(400)]
+ABSENT = object()
+EVENING = datetime(2025, 7, 1, 18)
+
+
+def market(folder, closes=None, levels=None, figures=None, **tables):
+    """A data folder from each ticker's closes and each index's levels on ``DAYS``.
+
+    Every index lists all tickers, and every headline series is 1 from 1 May on, unless ``figures``
+    (series, period, value) or whole ``tables`` say otherwise.
+    """
+
+    def deliveries(series):
+        dated = ((name, *pair) for name in series or {} for pair in zip(DAYS, series[name]))
+        return [(number, *row) for number, row in enumerate(dated) if row[2] is not ABSENT]
+
+    figures = figures or [(name, DAYS[0], 1.0) for name in Study().macro_series]
+    plain = {
+        "stock_bars": [(*row[:3], 1, 1, 1, row[3], 1, EVENING) for row in deliveries(closes)],
+        "index_levels": [(*row, EVENING) for row in deliveries(levels)],
+        "index_catalog": [(code, None, list(closes or {})) for code in levels or {}],
+        "macro_observations": [(n, *row, date(2024, 1, 1)) for n, row in enumerate(figures)],
+    }
+    return write_tables(folder, **plain | tables)
+
+
 def rough_market(seed=7):
     """The rows of all nine tables."""
     rng = random.Random(seed)

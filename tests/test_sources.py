@@ -1,18 +1,22 @@
 """Scans, CSV files, the shared folder and stored tables."""
 
 import math
+import os
+from collections import Counter
 from datetime import date, datetime
 from types import SimpleNamespace
 
 import pytest
 
+from nextclose.operators.columns import summarize
 from nextclose.sources import storage, stored_tables
 from nextclose.sources.csv_files import read_csv, write_csv
-from nextclose.sources.stored_tables import KeyedTable
+from nextclose.sources.stored_tables import KeyedTable, Partitioning
 from nextclose.sources.tables import scan_bars, scan_macro
 from tests.support import frame, tuples, write_tables
 
 FIRST, LAST = date(2024, 5, 1), date(2024, 5, 2)
+BY_ID = Partitioning(("id",), buckets=2)
 
 
 def test_price_scans_exclude_the_end_date_and_macro_scans_include_it(spark, tmp_path):
@@ -74,21 +78,61 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 
 def test_a_failed_upsert_leaves_the_last_complete_table(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table = KeyedTable(spark, str(tmp_path), ["id"], BY_ID)
     table.upsert(spark.range(2).selectExpr("id", "'old' AS v"))
     with pytest.raises(Exception, match="stopped"):
         table.upsert(spark.range(8).selectExpr("id", "if(id = 7, raise_error('stopped'), '') AS v"))
-    reopened = KeyedTable(spark, str(tmp_path), ["id"])
+    reopened = KeyedTable(spark, str(tmp_path), ["id"], BY_ID)
     assert tuples(reopened.read(), "id") == [(0, "old"), (1, "old")]
     reopened.upsert(spark.range(1, 3).selectExpr("id", "'new' AS v"))
     assert tuples(reopened.read(), "id") == [(0, "old"), (1, "new"), (2, "new")]
 
 
-def test_snapshots_bound_the_commits_that_a_read_opens(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored_tables, "COMMITS_PER_SNAPSHOT", 2)
-    table = KeyedTable(spark, str(tmp_path), ["id"], time="id")
+def test_compaction_bounds_the_commits_that_a_read_opens(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_tables, "COMMITS_PER_PARTITION", 2)
+    table = KeyedTable(spark, str(tmp_path), ["id"], BY_ID)
     for version in range(5):
         table.upsert(spark.range(version, version + 2).selectExpr("id", f"{version} AS v"))
     assert [v for _, v in tuples(table.read(), "id")] == [0, 1, 2, 3, 4, 4]
     assert tuples(table.read(spark.range(3, 5)), "id") == [(3, 3), (4, 4)]
-    assert len({file.rsplit("/", 1)[0] for file in table.read().inputFiles()}) <= 2
+    opened = {tuple(file.split("/")[-3:-1]) for file in table.read().inputFiles()}
+    assert max(Counter(partition for _, partition in opened).values()) <= 2
+
+
+def test_a_late_correction_neither_reads_nor_rewrites_other_months(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_tables, "COMMITS_PER_PARTITION", 1)
+    table = KeyedTable(spark, str(tmp_path), ["id", "day"], Partitioning(("id",), "day"))
+    long_ago, between = date(2016, 3, 1), date(2020, 7, 1)
+
+    def add(*rows):
+        batch = frame(spark, "id INT, day DATE, v BIGINT", rows)
+        table.merge(batch, lambda both: summarize(both, ["id", "day"], v="sum(v)"))
+
+    add((1, long_ago, 1), (1, between, 2), (1, FIRST, 3))
+    (untouched,) = tmp_path.glob("*/_part=2020-07.0/*.parquet")
+    content = untouched.read_bytes()
+    # Corrupted on purpose: any read of this month would now fail.
+    untouched.write_bytes(b"x" * len(content))
+    add((1, long_ago, 10), (1, FIRST, 30), (1, LAST, 4))
+    assert list(tmp_path.glob("*/_part=2020-07.0/*.parquet")) == [untouched]
+    untouched.write_bytes(content)
+    assert [row[2] for row in tuples(table.read(), "day")] == [11, 2, 33, 4]
+    assert len(table.read().inputFiles()) == 3
+
+
+def test_a_table_keeps_its_first_buckets_and_finds_large_batches(spark, tmp_path, monkeypatch):
+    KeyedTable(spark, str(tmp_path), ["id"], BY_ID).upsert(spark.range(50))
+    monkeypatch.setattr(stored_tables, "MAX_BROADCAST_ROWS", 0)
+    reopened = KeyedTable(spark, str(tmp_path), ["id"], Partitioning(("id",), buckets=7))
+    assert tuples(reopened.read(spark.range(30, 70)), "id") == tuples(spark.range(30, 50))
+
+
+def test_a_file_rewritten_at_equal_size_changes_the_fingerprint(spark, tmp_path):
+    file, folder = tmp_path / "year=2024" / "part-0.parquet", str(tmp_path)
+    file.parent.mkdir()
+    file.write_text("1")
+    before, written_at = storage.fingerprint(spark, folder), file.stat().st_mtime
+    assert storage.fingerprint(spark, folder) == before
+    file.write_text("2")
+    os.utime(file, (written_at + 1, written_at + 1))
+    assert storage.fingerprint(spark, folder) != before
