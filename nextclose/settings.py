@@ -66,7 +66,7 @@ class Boosting:
     """Settings of a gradient-boosted tree ensemble.
 
     Attributes:
-        rounds: Number of trees.
+        rounds: Number of trees. Pooled models stop earlier once their held-out loss stalls.
         learning_rate: Shrinkage applied to each tree.
         max_depth: Splits between a tree's root and its deepest leaf.
         row_fraction: Share of the training rows drawn for each tree.
@@ -86,7 +86,7 @@ class Boosting:
     l1: float = 0.1
     l2: float = 1.0
     min_leaf_size: int = 1
-    max_bins: int = 32
+    max_bins: int = 256
     seed: int = 42
 
     def __post_init__(self) -> None:
