@@ -80,19 +80,16 @@ def constituents(catalog: DataFrame, slots: int) -> DataFrame:
 
 
 def constituent_bars(
-    bars: DataFrame, catalog: DataFrame, slots: int, sessions: DataFrame | None = None
+    bars: DataFrame, listings: DataFrame, sessions: DataFrame | None = None
 ) -> DataFrame:
-    """Each current bar once per index and slot that lists its ticker, partitioned by index.
+    """Each current bar once per index and slot of the :func:`constituents` that lists its ticker.
 
-    An index has at most ``slots`` rows per date, so this one shuffle has no hot key, and the pivot
-    that follows reuses it. Given ``sessions``, a table of indexes and dates, bars from before an
-    index's first or after its last session are left out before they are shuffled.
+    An index has at most one row per slot and date, so a shuffle by index has no hot key. Given
+    ``sessions``, a table of indexes and dates, bars from before an index's first or after its last
+    session are left out.
     """
-    listings = constituents(catalog, slots)
-    if sessions is not None:
-        lives = summarize(sessions, ["index_code"], born="min(trade_date)", ended="max(trade_date)")
-        listings = listings.join(lives, "index_code", "left")
-    listed = fan_out(bars, listings, "ticker", spread_by="trade_date")
-    if sessions is not None:
-        listed = listed.where("trade_date BETWEEN born AND ended").drop("born", "ended")
-    return listed.drop("ticker").repartition("index_code")
+    if sessions is None:
+        return fan_out(bars, listings, "ticker", spread_by="trade_date")
+    lives = summarize(sessions, ["index_code"], born="min(trade_date)", ended="max(trade_date)")
+    listed = constituent_bars(bars, listings.join(lives, "index_code", "left"))
+    return listed.where("trade_date BETWEEN born AND ended").drop("born", "ended")

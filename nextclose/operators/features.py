@@ -60,30 +60,57 @@ def with_slot_tickers(features: DataFrame, catalog: DataFrame, study: Study) ->
     return project(joined, *features.columns, "ticker")
 
 
-def price_panel(
-    listed_bars: DataFrame, study: Study, fields: Sequence[str] = tuple(FIELDS)
-) -> DataFrame:
-    """Pivot ``constituent_bars`` to one row per index and date, with ``sNN_<field>`` columns."""
-    cells = {
+def _slot_cells(study: Study, fields: Sequence[str]) -> dict[str, tuple[int, str]]:
+    return {
         study.slot_columns(field)[slot]: (slot + 1, FIELDS[field])
         for slot in range(study.slots)
         for field in fields
     }
-    return widen(listed_bars, SESSION, "slot", cells)
 
 
-def index_target(levels: DataFrame) -> DataFrame:
-    """Each session's ``index_close`` and its return to the index's next session, where known."""
+def price_panel(
+    listed_bars: DataFrame, study: Study, fields: Sequence[str] = tuple(FIELDS)
+) -> DataFrame:
+    """Pivot ``constituent_bars`` to one row per index and date, with ``sNN_<field>`` columns."""
+    return widen(listed_bars.repartition("index_code"), SESSION, "slot", _slot_cells(study, fields))
+
+
+def index_target(levels: DataFrame, with_newest: bool = False) -> DataFrame:
+    """Each session's ``index_close`` and its return to the index's next session, where known.
+
+    ``with_newest`` also keeps each index's last session with a close, whose return is still open.
+    """
     closes = select_rename(levels, {"close_price": "index_close"}, kept=SESSION)
     labelled = forward_return(closes, INDEX_SERIES, {"index_close": "target_return"})
-    return drop_incomplete(labelled, ["target_return"])
+    if not with_newest:
+        return drop_incomplete(labelled, ["target_return"])
+    newest = INDEX_SERIES.whole("max(if(index_close IS NULL, NULL, trade_date))")
+    marked = derive(labelled, is_newest=f"trade_date = {newest}")
+    return marked.where("target_return IS NOT NULL OR is_newest").drop("is_newest")
 
 
 def attach_target(panel: DataFrame, target: DataFrame) -> DataFrame:
-    """The sessions that have both prices and a label."""
+    """The sessions of a finished panel that have both prices and a label."""
     return panel.join(target, list(SESSION))
 
 
+def labelled_panel(
+    listed_bars: DataFrame, target: DataFrame, study: Study, fields: Sequence[str] = tuple(FIELDS)
+) -> DataFrame:
+    """:func:`price_panel` and :func:`attach_target` without a join: the label is pivoted as slot 0.
+
+    The result stays partitioned by index, so the wide rows are never shuffled. A session whose
+    return is still open is kept even if it has no bar.
+    """
+    labels = {name: (0, name) for name in ("index_close", "target_return")}
+    bars = project(listed_bars, *SESSION, "slot", *(FIELDS[field] for field in fields))
+    rows = bars.unionByName(derive(target, slot="0"), allowMissingColumns=True)
+    cells = _slot_cells(study, fields) | labels
+    wide = widen(rows.repartition("index_code"), SESSION, "slot", cells, has_bar="max(slot) > 0")
+    is_kept = "index_close IS NOT NULL AND (has_bar OR target_return IS NULL)"
+    return wide.where(is_kept).drop("has_bar")
+
+
 def macro_grid(figures: DataFrame, study: Study, monitor: GapMonitor | None = None) -> DataFrame:
     """The headline series side by side on their joint dates, filled forward and then backward."""
     grid = widen_macro(figures, study.macro_series)
@@ -112,12 +139,17 @@ def point_in_time_dataset(
 
 
 def regression_features(
-    dataset: DataFrame, study: Study, point_in_time: bool = False, monitor: GapMonitor | None = None
+    dataset: DataFrame,
+    study: Study,
+    point_in_time: bool = False,
+    monitor: GapMonitor | None = None,
+    is_train: str | None = None,
 ) -> DataFrame:
     """The features for forecasting an index's next return, with the macro ones standardized.
 
     With ``point_in_time``, pass a :func:`point_in_time_dataset`. The result then has ``is_train``,
-    is scaled on training rows only, and leaves out indexes that have none.
+    is scaled on training rows only, and leaves out indexes that have none. Training rows are the
+    study's share of each index, unless ``is_train`` gives a condition of its own.
     """
     size = study.window
     macro = _macro_lags(study)
@@ -129,7 +161,10 @@ def regression_features(
     table = _complete_rows(dataset, formulas, study, point_in_time, monitor)
     if not point_in_time:
         return zscore(table, INDEX_SERIES, list(macro))
-    table = split_each_series(table, INDEX_SERIES, study.train_fraction)
+    if is_train:
+        table = derive(table, is_train=is_train)
+    else:
+        table = split_each_series(table, INDEX_SERIES, study.train_fraction)
     scaled = zscore(table, INDEX_SERIES, list(macro), fit_on="is_train")
     return drop_incomplete(scaled, list(macro))
 
@@ -192,7 +227,7 @@ def _complete_rows(
 
     # The test names the divisors, not the returns: Catalyst restates a filter once for every
     # subset of the derived columns in it, which for twenty slots takes minutes.
-    needs = [f"{quote(name)} IS NOT NULL" for name in formulas]
+    needs = [f"{quote(name)} IS NOT NULL" for name in formulas if name not in _NOT_FEATURES]
     if not point_in_time:
         needs += [f"({name} IS NULL OR {name}_lag1 != 0 AND {name}_lag2 != 0)" for name in closes]
     kept = [*SESSION, "target_return", *formulas]

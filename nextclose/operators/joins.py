@@ -130,7 +130,11 @@ def asof_lookup(days: DataFrame, quotes: DataFrame, series: Series, on: str) ->
 
 
 def widen(
-    df: DataFrame, by: Sequence[str], label: str, cells: Mapping[str, tuple[str | int, str]]
+    df: DataFrame,
+    by: Sequence[str],
+    label: str,
+    cells: Mapping[str, tuple[str | int, str]],
+    **extra: str,
 ) -> DataFrame:
     """Pivot a long table: the full outer join of all its labels in one aggregation.
 
@@ -139,13 +143,14 @@ def widen(
         by: The key of the result.
         label: The column whose values spread into columns.
         cells: For each result column, the label it is taken from and the source column.
+        extra: Further aggregates over each result row's input rows.
     """
     if len(cells) <= _MAX_CONDITIONAL_AGGREGATES:
         picks = {
             name: f"max(if({quote(label)} = {literal(value)}, {quote(source)}, NULL))"
             for name, (value, source) in cells.items()
         }
-        return summarize(df, by, **picks)
+        return summarize(df, by, **extra, **picks)
 
     sources = quote_all(dict.fromkeys(source for _, source in cells.values()))
     entries = f"collect_list(struct({quote(label)}, struct({sources})))"
@@ -153,4 +158,5 @@ def widen(
         name: f"_by_label[{literal(value)}].{quote(source)}"
         for name, (value, source) in cells.items()
     }
-    return project(summarize(df, by, _by_label=f"map_from_entries({entries})"), *by, **lookups)
+    gathered = summarize(df, by, _by_label=f"map_from_entries({entries})", **extra)
+    return project(gathered, *by, *extra, **lookups)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nextclose.jobs import Output, job
 from nextclose.operators import features
-from nextclose.operators.bars import FIELDS, constituent_bars
+from nextclose.operators.bars import FIELDS, constituent_bars, constituents
 from nextclose.operators.calendar import calendar_of
 from nextclose.operators.macro import GRID
 from nextclose.operators.profile import GapMonitor
@@ -45,6 +45,10 @@ class IndexData:
         """The indexes and their constituents."""
         return INDEX_CATALOG.read(self.spark, self.data_dir)
 
+    def listings(self) -> DataFrame:
+        """The ticker in each of the study's slots of each index."""
+        return constituents(self.catalog(), self.study.slots)
+
     def macro_figures(self) -> DataFrame:
         """The final figures of the headline series in the study's period."""
         study = self.study
@@ -52,22 +56,26 @@ class IndexData:
 
     def price_panel(self, fields: Sequence[str] = tuple(FIELDS)) -> DataFrame:
         """Each index's constituents side by side."""
-        listed = constituent_bars(self.bars(), self.catalog(), self.study.slots)
+        listed = constituent_bars(self.bars(), self.listings())
         return features.price_panel(listed, self.study, fields)
 
-    def index_target(self, monitor: GapMonitor | None = None) -> DataFrame:
-        """Each index's closes and next returns."""
+    def index_target(
+        self, monitor: GapMonitor | None = None, with_newest: bool = False
+    ) -> DataFrame:
+        """Each index's closes and next returns; ``with_newest``, also its unlabelled last close."""
         levels = scan_index(self.spark, self.data_dir, start=self.study.start, end=self.study.end)
         if monitor:
             levels = monitor(levels.repartition("index_code"), "closes")
-        return features.index_target(levels)
+        return features.index_target(levels, with_newest)
 
-    def panel_with_target(self, fields: Sequence[str] = tuple(FIELDS)) -> DataFrame:
+    def panel_with_target(
+        self, fields: Sequence[str] = tuple(FIELDS), with_newest: bool = False
+    ) -> DataFrame:
         """The sessions that have both prices and a label."""
         sessions = INDEX_LEVELS.read(self.spark, self.data_dir)
-        listed = constituent_bars(self.bars(), self.catalog(), self.study.slots, sessions)
-        panel = features.price_panel(listed, self.study, fields)
-        return features.attach_target(panel, self.index_target())
+        listed = constituent_bars(self.bars(), self.listings(), sessions)
+        target = self.index_target(with_newest=with_newest)
+        return features.labelled_panel(listed, target, self.study, fields)
 
     def macro_grid(self, monitor: GapMonitor | None = None) -> DataFrame:
         """The headline series side by side, without gaps."""
@@ -77,10 +85,10 @@ class IndexData:
         """Prices, label and macro figures per session, without gaps."""
         return features.modeling_dataset(self.panel_with_target(fields), self.macro_grid())
 
-    def point_in_time_dataset(self) -> DataFrame:
+    def point_in_time_dataset(self, with_newest: bool = False) -> DataFrame:
         """Closes, label and macro figures per session, as they were known at its close."""
         return features.point_in_time_dataset(
-            self.panel_with_target(["close"]),
+            self.panel_with_target(["close"], with_newest),
             MACRO_OBSERVATIONS.read(self.spark, self.data_dir),
             calendar_of(INDEX_LEVELS.read(self.spark, self.data_dir), "trade_date"),
             self.study,

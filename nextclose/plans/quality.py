@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from nextclose.functions.scalars import array_of, literal
 from nextclose.functions.series import Series
 from nextclose.jobs import Output, job
-from nextclose.operators.bars import BAR_RULES, check_bars, constituent_bars, constituents
+from nextclose.operators.bars import BAR_RULES, check_bars, constituent_bars
 from nextclose.operators.calendar import calendar_of, spread_over, with_neighbours
 from nextclose.operators.columns import derive, project, select_matching, summarize
 from nextclose.operators.features import SESSION
-from nextclose.operators.profile import null_counts, table_profile, value_range
+from nextclose.operators.profile import null_counts, value_range
 from nextclose.plans.datasets import IndexData
 from nextclose.session import side_by_side
 from nextclose.settings import Study
@@ -93,7 +93,7 @@ def panel_shape_and_gaps(spark: SparkSession, data_dir: str, study: Study = Stud
     present = " + ".join(f"int({name} IS NOT NULL)" for name in BAR_VALUES)
     bars = project(data.bars(), "ticker", "trade_date", present=present)
     per_date = summarize(
-        constituent_bars(bars, data.catalog(), study.slots),
+        constituent_bars(bars, data.listings()).repartition("index_code"),
         ["index_code", "trade_date"],
         present="sum(present)",
         slot_bits="bit_or(shiftleft(1L, slot - 1))",
@@ -117,11 +117,26 @@ def panel_shape_and_gaps(spark: SparkSession, data_dir: str, study: Study = Stud
 def close_gap_profile(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Per index, how many of the closes that its models see are missing before they are filled.
 
-    Empty slots count as missing, so this shows how much of the full-width input is real.
+    Only slots with a close on some labelled session count, since no model is offered the others.
+    ``column_count`` is their number.
     """
     labelled = IndexData(spark, data_dir, study).panel_with_target(["close"])
-    closes = select_matching(labelled, suffixes=["_close"], kept=SESSION)
-    return table_profile(closes, ["index_code"]).drop("column_names")
+    closes = select_matching(labelled, suffixes=["_close"], exclude=["index_close"], kept=SESSION)
+    slots = closes.columns[len(SESSION) :]
+    counted = project(
+        closes,
+        "index_code",
+        present=" + ".join(f"int({name} IS NOT NULL)" for name in slots),
+        used=" + ".join(f"int({INDEX_SERIES.whole(f'count({name})')} > 0)" for name in slots),
+    )
+    return summarize(
+        counted,
+        ["index_code"],
+        row_count="count(1)",
+        column_count="max(used)",
+        null_cells="sum(used - present)",
+        incomplete_rows="count_if(present < used)",
+    )
 
 
 @job
@@ -138,7 +153,7 @@ def constituent_coverage(spark: SparkSession, data_dir: str, study: Study = Stud
         leading=array_of(f"min(place) FILTER (WHERE {close} IS NOT NULL)" for close in closes),
     )
     per_slot = project(
-        constituents(data.catalog(), study.slots).join(per_index, "index_code", "left"),
+        data.listings().join(per_index, "index_code", "left"),
         "index_code",
         "slot",
         "ticker",

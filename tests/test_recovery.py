@@ -15,6 +15,7 @@ from nextclose.plans.datasets import IndexData
 from nextclose.sources.stored_tables import KeyedTable, Ledger, StoredView
 from nextclose.sources.tables import MACRO_OBSERVATIONS, STOCK_BARS
 from nextclose.streaming import feeds
+from tests.markets import market
 from tests.support import arrow_table, assert_same_rows, expected, frame, tuples
 
 
@@ -48,6 +49,24 @@ def test_a_restarted_build_keeps_only_finished_datasets(spark, rough_dir, tmp_pa
     assert seen["row_count"] - seen["incomplete_rows"] == written["row_count"]
 
 
+def test_a_build_reads_no_csv_and_a_rewritten_input_outdates_it(spark, tmp_path):
+    data_dir = market(tmp_path / "in", closes={"A": [1, 2, 3]}, levels={"X": [1, 2, 3]})
+    bars = Path(STOCK_BARS.path(data_dir))
+    file = bars.rename(tmp_path / "part-0.parquet")
+    bars.mkdir()
+    file = file.rename(bars / file.name)
+
+    def new_build():
+        return build.DatasetBuild(IndexData(spark, data_dir), Output(spark, str(tmp_path / "out")))
+
+    tables = new_build().run()
+    assert all(name.endswith(".parquet") for table in tables.values() for name in table.inputFiles())
+    assert all(part_files(tmp_path / "out" / name)[0].endswith(".csv") for name in build.DATASETS)
+    assert new_build().completed("price_panel") is not None
+    file.write_bytes(file.read_bytes())
+    assert new_build().completed("price_panel") is None
+
+
 @pytest.mark.parametrize(("owner", "method"), [(KeyedTable, "upsert"), (Ledger, "append")])
 def test_a_stream_resumes_after_failing_inside_a_batch(
     spark, rough_dir, tmp_path, monkeypatch, owner, method
@@ -92,7 +111,7 @@ def test_a_stream_takes_in_files_that_arrive_between_runs(spark, tmp_path):
 
 
 def test_the_bar_store_does_not_depend_on_batch_order(spark, rough_dir, tmp_path):
-    store = KeyedTable(spark, str(tmp_path), STOCK_BARS.key)
+    store = KeyedTable(spark, str(tmp_path), STOCK_BARS.key, stores.BAR_PARTITIONS)
     bars = STOCK_BARS.read(spark, rough_dir)
     for batch in ("fetched_at >= '2024-09-01'", "fetched_at < '2024-10-01'"):
         stores.merge_bars(store, bars.where(batch))
