@@ -2,6 +2,9 @@
 
 ``models`` has the columns of the ``saved_models`` table and ``nodes`` those of ``tree_nodes``.
 ``tables`` maps a model kind, 'return' or 'direction', to the feature table its models read.
+
+Sessions meet a model's trees in blocks, so that a very large model spreads over many tasks. The
+row per session and tree exists only inside such a task; it is never shuffled.
 """
 
 from __future__ import annotations
@@ -13,16 +16,19 @@ from pyspark.sql import DataFrame
 
 from nextclose.functions import aggregates
 from nextclose.functions.scalars import array_of, finite, is_finite, literal, logistic, quote
-from nextclose.functions.series import SO_FAR, Series
+from nextclose.functions.series import EARLIER, SO_FAR, Series
 from nextclose.models.per_index import LABELS
 from nextclose.operators.columns import derive, project, summarize
 from nextclose.operators.features import SESSION
 from nextclose.operators.importance import gain_shares
-from nextclose.operators.joins import salted_join
+from nextclose.operators.joins import lookup, salted_join
 from nextclose.session import task_count
+from nextclose.sources.storage import materialize
 
-# Sessions meet a model's trees in blocks, so that a very large model spreads over many tasks.
-_BLOCK = "tree_no div 128"
+TREES_PER_BLOCK = 128
+_BLOCK = ["model_id", "block"]
+_TREE = [*_BLOCK, "tree_no"]
+_UNSEEN = "trade_date > trained_through"
 
 
 def gain_importances(models: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -43,8 +49,9 @@ def margins(models: DataFrame, nodes: DataFrame, tables: Mapping[str, DataFrame]
 
     The margin is the base score plus all trees' yields: a return, or the log-odds of a rise.
     """
+    ensembles = _Ensembles(models, nodes, tables)
     return summarize(
-        _tree_yields(models, nodes, tables),
+        ensembles.walk(ensembles.visits().where(_UNSEEN)),
         ["model_id", "trade_date", "index_code"],
         actual="first(actual)",
         margin="first(base_score) + sum(tree_yield)",
@@ -52,76 +59,133 @@ def margins(models: DataFrame, nodes: DataFrame, tables: Mapping[str, DataFrame]
 
 
 def loss_curves(models: DataFrame, nodes: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Each model's loss on the sessions after its training, using the trees up to ``tree_no``."""
-    boosting = Series(("model_id", "trade_date"), ("tree_no",))
+    """Each model's loss on the sessions after its training, using the trees up to ``tree_no``.
+
+    A first walk sums each block, which gives the margin at which a session enters the next. The
+    second goes on from there tree by tree.
+    """
+    ensembles, visit = _Ensembles(models, nodes, tables), [*_BLOCK, "trade_date"]
+    unseen = materialize(ensembles.visits().where(f"{_UNSEEN} AND block IS NOT NULL"), "visits")
+    totals = summarize(ensembles.walk(unseen), visit, total="sum(tree_yield)")
+    blocks = Series(("model_id", "trade_date"), ("block",))
+    entries = project(totals, *visit, earlier=f"sum(total) {blocks.over(EARLIER)}")
+
+    trees = Series(tuple(visit), ("tree_no",))
     partial = derive(
-        _tree_yields(models, nodes, tables).where("tree_no IS NOT NULL"),
-        margin=f"base_score + sum(tree_yield) {boosting.over(SO_FAR)}",
+        ensembles.walk(unseen.join(entries, visit)),
+        margin=f"base_score + coalesce(earlier, 0D) + sum(tree_yield) {trees.over(SO_FAR)}",
     )
     rmse = aggregates.rmse("actual", "margin")
     log_loss = aggregates.log_loss("actual", logistic("margin"))
-    return summarize(
+    curves = summarize(
         partial,
-        ["model_id", "tree_no", "model_kind"],
+        [*_TREE, "model_kind"],
         row_count="count(1)",
         loss=f"if(model_kind = 'return', {rmse}, {log_loss})",
     )
+    return curves.drop("block")
 
 
-def _tree_yields(models: DataFrame, nodes: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per model, unseen session and tree; a model without trees has a null ``tree_no``.
+def contributions(
+    models: DataFrame, nodes: DataFrame, tables: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Split each of the :func:`margins` into a ``baseline`` and a ``contribution`` per feature.
 
-    A value that is unknown or not below the threshold goes right. A missing node yields 0.
+    A node's mean is its tree's mean yield over all sessions of the index that reach it. Each step
+    of a session's path credits the change of that mean to the feature that decided the step. The
+    baseline is the base score plus the means of all roots.
     """
-    columns = sorted({name for table in tables.values() for name in table.columns} - set(SESSION))
-    sessions = reduce(DataFrame.union, (_inputs(tables[kind], kind, columns) for kind in tables))
-    blocks = project(nodes, "model_id", block=_BLOCK).distinct()
-    readers = project(
-        models.join(blocks, "model_id", "left"),
-        "model_id",
-        "index_code",
-        "block",
-        "trained_through",
-        reads="model_kind",
-        base_score=f"coalesce({finite('base_score')}, 0D)",
+    ensembles = _Ensembles(models, nodes, tables)
+    visits = materialize(ensembles.visits().where("block IS NOT NULL"), "visits")
+    ends = summarize(
+        ensembles.walk(visits), [*_TREE, "node_no"], reached="count(1)", total="sum(tree_yield)"
     )
-    unseen = salted_join(sessions, readers, "index_code", spread_by="trade_date").where(
-        "reads = model_kind AND trade_date > trained_through"
+    # The path to node n is n halved again and again, so it need not be recorded on the way.
+    upward = f"transform(sequence(0, {ensembles.depth}), up -> shiftright(node_no, up))"
+    paths = ends.selectExpr("*", f"explode({upward}) AS passed").where("passed > 0")
+    through = Series((*_TREE, "passed"), ("node_no",))
+    paths = derive(paths, mean=f"{through.whole('sum(total)')} / {through.whole('sum(reached)')}")
+    downward = Series((*_TREE, "node_no"), ("passed",))
+    steps = materialize(derive(paths, credit=f"{downward.lead('mean')} - mean"), "steps")
+
+    splits = project(nodes, "model_id", "tree_no", "feature", passed="bigint(node_no)")
+    named = steps.where("credit IS NOT NULL").join(splits, ["model_id", "tree_no", "passed"])
+    per_end = summarize(named, [*_TREE, "node_no"], path="collect_list(struct(feature, credit))")
+    credits = summarize(
+        per_end, _TREE, credits="map_from_entries(collect_list(struct(node_no, path)))"
     )
-
-    key, tasks = ["model_id", "block"], task_count(models.sparkSession)
-    trees = _trees(nodes, columns).repartition(tasks, *key).hint("shuffle_hash")
-    walk = unseen.repartition(tasks, *key).join(trees, key, "left")
-    walk = derive(walk, node_no="1L", node="tree[1L]")
-    for _ in range(_greatest_depth(nodes)):
-        child = "2 * node_no + if(get(inputs, node.input) < node.threshold, 0, 1)"
-        walk = derive(walk, node_no=f"if(node.input IS NULL, node_no, {child})")
-        walk = derive(walk, node="tree[node_no]")
-    return derive(walk, tree_yield="coalesce(node.leaf_value, 0D)")
-
-
-def _inputs(table: DataFrame, kind: str, columns: list[str]) -> DataFrame:
-    present = set(table.columns)
-    values = (f"double({quote(name) if name in present else 'NULL'})" for name in columns)
-    return project(
-        table,
-        *SESSION,
-        model_kind=literal(kind),
-        actual=f"double({LABELS[kind]})",
-        inputs=array_of(values),
+    walked = ensembles.walk(visits.where(_UNSEEN), ensembles.trees().join(credits, _TREE))
+    forecast = ["model_id", "trade_date", "feature", "index_code", "model_kind"]
+    summed = summarize(
+        walked.selectExpr("*", "inline(credits[node_no])"),
+        forecast,
+        base_score="first(base_score)",
+        contribution="sum(credit)",
     )
-
-
-def _trees(nodes: DataFrame, columns: list[str]) -> DataFrame:
-    """Each tree as a map of its nodes. ``input`` is -1 for an unknown feature, null on a leaf."""
-    node = f"""struct(int(array_position({array_of(map(literal, columns))}, feature)) - 1 AS input,
-                      {finite("threshold")} AS threshold, {finite("leaf_value")} AS leaf_value)"""
-    entries = project(nodes, "model_id", "tree_no", entry=f"struct(bigint(node_no), {node})")
-    trees = summarize(entries, ["model_id", "tree_no"], tree="map_from_entries(collect_set(entry))")
-    return derive(trees, block=_BLOCK)
-
-
-def _greatest_depth(nodes: DataFrame) -> int:
-    """The most splits any walk can pass, so that it can be unrolled into generated code."""
-    (deepest,) = nodes.where("feature IS NOT NULL").selectExpr("greatest(max(node_no), 0)").first()
-    return deepest.bit_length()
+    roots = summarize(steps.where("passed = 1"), _TREE, mean="first(mean)")
+    per_model = materialize(summarize(roots, ["model_id"], roots="sum(mean)"), "roots")
+    explained = lookup(summed, per_model, "model_id", spread_by="trade_date")
+    return project(explained, *forecast, baseline="base_score + roots", contribution="contribution")
+
+
+class _Ensembles:
+    """The stored models of the kinds in ``tables``, ready to be walked by those tables' rows."""
+
+    def __init__(self, models: DataFrame, nodes: DataFrame, tables: Mapping[str, DataFrame]) -> None:
+        self._tables = tables
+        self._columns = sorted({n for table in tables.values() for n in table.columns} - {*SESSION})
+        self._models = models.where(f"model_kind IN ({', '.join(map(literal, tables))})")
+        own = nodes.join(self._models, "model_id", "left_semi")
+        self._nodes = derive(own, block=f"tree_no div {TREES_PER_BLOCK}")
+        (last_split,) = own.where("feature IS NOT NULL").selectExpr("max(node_no)").first()
+        # The most splits that any walk can pass, so that it can be unrolled into generated code.
+        self.depth = max(last_split or 0, 0).bit_length()
+
+    def visits(self) -> DataFrame:
+        """One row per model, block and session; a model without trees has one null ``block``."""
+        sessions = reduce(DataFrame.union, map(self._inputs, self._tables))
+        readers = project(
+            self._models.join(project(self._nodes, *_BLOCK).distinct(), "model_id", "left"),
+            *_BLOCK,
+            "index_code",
+            "trained_through",
+            reads="model_kind",
+            base_score=f"coalesce({finite('base_score')}, 0D)",
+        )
+        paired = salted_join(sessions, readers, "index_code", spread_by="trade_date")
+        return paired.where("reads = model_kind").drop("reads")
+
+    def trees(self) -> DataFrame:
+        """Each tree as a map of its nodes. ``input`` is -1 if unknown, and null on a leaf."""
+        place = f"int(array_position({array_of(map(literal, self._columns))}, feature)) - 1"
+        node = f"""struct({place} AS input, {finite("threshold")} AS threshold,
+                          {finite("leaf_value")} AS leaf_value)"""
+        entries = project(self._nodes, *_TREE, entry=f"struct(bigint(node_no), {node})")
+        return summarize(entries, _TREE, tree="map_from_entries(collect_set(entry))")
+
+    def walk(self, visits: DataFrame, trees: DataFrame | None = None) -> DataFrame:
+        """One row per visit and tree, with the ``node_no`` it ends at and its ``tree_yield``.
+
+        A value that is unknown or not below the threshold goes right. A missing node yields 0.
+        """
+        tasks = task_count(visits.sparkSession)
+        blocks = (trees or self.trees()).repartition(tasks, *_BLOCK).hint("shuffle_hash")
+        walk = visits.repartition(tasks, *_BLOCK).join(blocks, _BLOCK, "left")
+        walk = derive(walk, node_no="1L", node="tree[1L]")
+        for _ in range(self.depth):
+            child = "2 * node_no + if(get(inputs, node.input) < node.threshold, 0, 1)"
+            walk = derive(walk, node_no=f"if(node.input IS NULL, node_no, {child})")
+            walk = derive(walk, node="tree[node_no]")
+        return derive(walk, tree_yield="coalesce(node.leaf_value, 0D)")
+
+    def _inputs(self, kind: str) -> DataFrame:
+        table = self._tables[kind]
+        present = set(table.columns)
+        values = (f"double({quote(name) if name in present else 'NULL'})" for name in self._columns)
+        return project(
+            table,
+            *SESSION,
+            model_kind=literal(kind),
+            actual=f"double({LABELS[kind]})",
+            inputs=array_of(values),
+        )

@@ -60,6 +60,15 @@ def saved_model_loss_curves(
     return stored.loss_curves(*_ensembles(spark, model_dir or data_dir), tables)
 
 
+@job
+def forecast_contributions(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, study: Study = Study()
+) -> DataFrame:
+    """Explain every forecast of the stored models as a baseline plus a contribution per feature."""
+    tables = IndexData(spark, data_dir, study).both_feature_tables()
+    return stored.contributions(*_ensembles(spark, model_dir or data_dir), tables)
+
+
 @job
 def gain_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The importance of each stored model's features, by their mean gain per split."""
