@@ -11,8 +11,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from nextclose.functions import aggregates
 from nextclose.models.boosting import Ensemble, boost
-from nextclose.operators.columns import project
+from nextclose.operators.columns import project, summarize
 from nextclose.operators.evaluation import correctness_flag
 from nextclose.operators.features import SESSION, feature_columns
 from nextclose.operators.importance import gain_shares
@@ -40,12 +41,14 @@ def fit_per_index(
     """Fit a 'return' or 'direction' model to the earlier sessions of each index of a feature table.
 
     A feature without any value in training, such as an empty slot, is not offered to the model;
-    other nulls count as 0. Indexes too short to have a training row are left out.
+    other nulls count as 0. Training rows are the study's share of each index, or the leading rows
+    that a column ``is_train`` marks. Indexes without training or without later rows are left out.
 
     Returns one row per model, which the other functions of this module unpack.
     """
     names = feature_columns(table)
-    rows = project(table, *SESSION, *names, label=f"double({LABELS[kind]})")
+    split = {"is_train"}.intersection(table.columns)
+    rows = project(table, *SESSION, *names, *split, label=f"double({LABELS[kind]})")
     tasks = task_count(table.sparkSession, _TASKS_PER_CORE)
 
     def fit(sessions: pa.Table) -> pa.Table:
@@ -60,7 +63,9 @@ def _fit_one_index(
     sessions: pa.Table, names: list[str], kind: str, study: Study, settings: Boosting
 ) -> pa.Table:
     train_rows = study.train_rows(len(sessions))
-    if train_rows == 0:
+    if "is_train" in sessions.column_names:
+        train_rows = int(sessions["is_train"].to_numpy().sum())
+    if not 0 < train_rows < len(sessions):
         return pa.table({})
     offered = [name for name in names if sessions[name][:train_rows].null_count < train_rows]
     x = np.column_stack([sessions[name].fill_null(0).to_numpy() for name in offered]).astype(float)
@@ -128,6 +133,19 @@ def direction_forecasts(fits: DataFrame) -> DataFrame:
     )
 
 
+def last_forecasts(fits: DataFrame) -> DataFrame:
+    """Each model's ``forecast`` for its last session, and its RMSE or log loss in training."""
+    sessions = fits.selectExpr(*MODEL, "train_rows", "posexplode(sessions) AS (place, session)")
+    known = "if(place < train_rows, session.actual, NULL)"
+    losses = (loss(known, "session.forecast") for loss in (aggregates.rmse, aggregates.log_loss))
+    return summarize(
+        sessions,
+        [*MODEL, "train_rows"],
+        forecast="max_by(session.forecast, place)",
+        train_loss=f"if(model_kind = 'return', {', '.join(losses)})",
+    )
+
+
 def held_out(forecasts: DataFrame) -> DataFrame:
     """The forecasts for sessions that the model never saw."""
     return forecasts.where("NOT is_train").drop("is_train")

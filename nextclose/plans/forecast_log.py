@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from nextclose.functions.series import Series
 from nextclose.jobs import Output, job
 from nextclose.operators import evaluation
+from nextclose.operators.backtest import follow_calls
 from nextclose.operators.columns import project, summarize
 from nextclose.operators.features import index_target
 from nextclose.operators.slicing import SLICE_ROWS
-from nextclose.sources.tables import FORECAST_LOG, scan_index
+from nextclose.sources.tables import FORECAST_LOG, INDEX_LEVELS, scan_index
 
 RUN = ("run_id",)
 
@@ -24,7 +25,9 @@ def direction_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's last forecast per session beside the index's next return, right calls marked."""
     forecasts = FORECAST_LOG.current(FORECAST_LOG.read(spark, data_dir))
-    return evaluation.actual_vs_predicted(forecasts, index_target(scan_index(spark, data_dir)))
+    target = index_target(scan_index(spark, data_dir))
+    deliveries = INDEX_LEVELS.read(spark, data_dir).count()
+    return evaluation.actual_vs_predicted(forecasts, target, max_sessions=deliveries)
 
 
 @job
@@ -116,3 +119,10 @@ def best_run_by_f1(spark: SparkSession, data_dir: str) -> DataFrame:
         run_count="count(1)",
     )
     return winners.selectExpr("index_code", "winner.*", "run_count")
+
+
+@job
+def direction_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What following each run's calls on each index would have earned, beside always holding it."""
+    each_account = Series((*RUN, "index_code"), ("trade_date",))
+    return follow_calls(direction_calls(spark, data_dir), each_account)
