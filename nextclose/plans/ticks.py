@@ -8,14 +8,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nextclose.functions.scalars import any_null, change, direction, share_of
+from nextclose.functions.scalars import change, direction, share_of
 from nextclose.functions.series import Series
 from nextclose.jobs import Output, job
 from nextclose.operators import slicing, windows
 from nextclose.operators.bars import roll_up_ticks, traded_ticks
-from nextclose.operators.columns import derive, project
+from nextclose.operators.columns import derive, drop_incomplete, project, summarize
 from nextclose.operators.joins import asof_lookup, join_back
 from nextclose.operators.slicing import SLICE_ROWS, SlicedSeries, slice_series
+from nextclose.sources.storage import materialize
 from nextclose.sources.tables import STOCK_SERIES, TICK_SERIES, scan_bars, scan_ticks
 
 TICK = ("tick_id", "ticker", "tick_time")
@@ -142,7 +143,6 @@ def tick_feature_table(
 ) -> DataFrame:
     """The whole feature recipe on ticks: fill, lag, roll, label, drop incomplete rows, scale."""
     mean, std = f"return_mean{size}", f"return_std{size}"
-    is_incomplete = any_null([mean, "target_return"])
     table = (
         _sliced_prices(spark, data_dir, slice_rows, before=size, after=1)
         .carry_first(earlier=slicing.last_known("price"), opening=slicing.first_known("price"))
@@ -152,16 +152,22 @@ def tick_feature_table(
         .apply(windows.lag_features, {"tick_return": "return_lag1"})
         .apply(windows.rolling_mean, {"tick_return": mean}, size)
         .apply(windows.rolling_std, {"tick_return": std}, size)
-        .carry(price_zscore=slicing.standardized(f"if({is_incomplete}, NULL, price)"))
+    )
+    kept = project(table.rows(), *TICK, "price", "return_lag1", mean, std, "target_return")
+    # Stored, so that the windows run once although the rows are first summed and then scaled.
+    rows = materialize(drop_incomplete(kept, [mean, "target_return"]), "tick_features")
+    scales = summarize(
+        rows,
+        ["ticker"],
+        ticks="count(1)",
+        level="avg(price)",
+        spread="if(min(price) = max(price), NULL, stddev_pop(price))",
     )
     return project(
-        table.rows().where(f"NOT {is_incomplete}"),
+        join_back(rows, scales, ["ticker"], weight="ticks"),
         *TICK,
-        "price_zscore",
-        "return_lag1",
-        mean,
-        std,
-        "target_return",
+        price_zscore="coalesce(try_divide(price - level, spread), 0D)",
+        **{name: name for name in ("return_lag1", mean, std, "target_return")},
         direction=direction("target_return"),
     )
 

@@ -25,6 +25,32 @@ def test_features_read_only_closes_of_the_period_and_resolve_them_map_side(spark
     assert re.search(r"WindowGroupLimit \[ticker#\d+, trade_date#\d+\].*Partial", text)
 
 
+@pytest.fixture
+def no_auto_broadcast(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("kind", ["return", "direction"])
+def test_the_wide_panel_is_never_shuffled(spark, sample_dir, no_auto_broadcast, kind):
+    above_pivot, pivot, _ = plan(IndexData(spark, sample_dir).features(kind)).partition("partial_max")
+    assert pivot and "Exchange" not in above_pivot
+
+
+def test_loss_curves_shuffle_no_row_per_session_and_tree(spark, rough_dir, no_auto_broadcast):
+    *above_walks, _ = plan(all_jobs()["saved_model_loss_curves"](spark, rough_dir)).split(
+        "ShuffledHashJoin"
+    )
+    assert len(above_walks) == 2
+    assert not any("Exchange" in text.rpartition("partial_")[2] for text in above_walks)
+
+
+def test_tick_features_are_scaled_without_running_their_windows_again(spark, rough_dir):
+    text = plan(ticks.tick_feature_table(spark, rough_dir, slice_rows=100))
+    assert "Window" not in text and "hashpartitioning" not in text
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -36,7 +62,8 @@ def test_features_read_only_closes_of_the_period_and_resolve_them_map_side(spark
         ticks.tick_feature_table,
     ],
 )
-def test_no_window_spans_all_ticks_of_a_ticker(spark, rough_dir, job):
+def test_no_window_spans_all_ticks_of_a_ticker(spark, rough_dir, job, monkeypatch):
+    monkeypatch.setattr(ticks, "materialize", lambda table, label: table)
     text = plan(job(spark, rough_dir, slice_rows=100))
     unsliced = re.finditer(r"windowspecdefinition\(ticker#\d+, tick_time", text)
     assert re.search(r"windowspecdefinition\(ticker#\d+, _slice", text)
@@ -50,7 +77,9 @@ def test_no_window_spans_all_ticks_of_a_ticker(spark, rough_dir, job):
     [
         "all_macro_filled",
         "chronological_split",
+        "direction_backtest",
         "filled_stock_returns",
+        "forecast_contributions",
         "lost_macro_observations",
         "macro_as_published",
         "macro_asof_align",
