@@ -1,4 +1,4 @@
-"""Tokenizing by the word: cut texts where a tokenizer would, and encode each distinct chunk once."""
+"""Tokenizing by the word: cut texts where a tokenizer would, and encode each chunk once."""
 
 from __future__ import annotations
 

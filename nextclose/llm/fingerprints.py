@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from nextclose.llm.batches import in_batches, python_strings
+from nextclose.llm.batches import python_strings
 from nextclose.llm.corpus import text_of
 from nextclose.session import ship_package
 
@@ -52,7 +52,7 @@ def fingerprint_documents(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def fingerprint(text: str = "text") -> Column:
     """The fingerprint of a text column."""
-    return in_batches(_fingerprint_batch, text_of(text), "string")
+    return _per_row(_fingerprint, pa.string(), text_of(text))
 
 
 def likeness(first: Column | str, second: Column | str) -> Column:
@@ -60,7 +60,7 @@ def likeness(first: Column | str, second: Column | str) -> Column:
 
     Equal roots give 1, two empty texts too. The result is null if either fingerprint is.
     """
-    return _compare(_likeness, pa.float64(), first, second)
+    return _per_row(_likeness, pa.float64(), first, second)
 
 
 def changed_spans(old: Column | str, new: Column | str) -> Column:
@@ -69,22 +69,18 @@ def changed_spans(old: Column | str, new: Column | str) -> Column:
     Swap the arguments for what was removed. A paragraph that only moved changes the root but is
     no change here. The result is null if either fingerprint is.
     """
-    return _compare(_changed_spans, _SPANS, old, new)
+    return _per_row(_changed_spans, _SPANS, old, new)
 
 
-def _compare(
-    function: Callable[[str, str], Any], kind: pa.DataType, *fingerprints: Column | str
-) -> Column:
-    def apply(first: pa.Array, second: pa.Array) -> pa.Array:
-        pairs = zip(python_strings(first), python_strings(second))
-        return pa.array([None if None in pair else function(*pair) for pair in pairs], kind)
-
-    ship_package(SparkSession.active())
-    return F.arrow_udf(apply, from_arrow_type(kind))(*fingerprints)
+def _per_row(function: Callable[..., Any], kind: pa.DataType, *texts: Column | str) -> Column:
+    """A function of texts as a column. Any number of these in one query share a Python worker."""
 
+    def apply(*columns: pa.Array) -> pa.Array:
+        rows = zip(*map(python_strings, columns))
+        return pa.array([None if None in row else function(*row) for row in rows], kind)
 
-def _fingerprint_batch(texts: pa.Array) -> pa.Array:
-    return pa.array(map(_fingerprint, python_strings(texts)), pa.string())
+    ship_package(SparkSession.active())
+    return F.arrow_udf(apply, from_arrow_type(kind))(*texts)
 
 
 def _digest(level: str, content: str) -> str:

@@ -206,7 +206,7 @@ class _Layout:
     def _parts(
         self, parent: Element, tags: Iterable[str], state: _Inherited, outside: Element
     ) -> Iterator[tuple[Element, dict[str, str], _Inherited]]:
-        """The rows of a table or the cells of a row, through any wrappers. The rest goes outside."""
+        """A table's rows or a row's cells, through any wrappers. The rest goes ``outside``."""
         for child, style, inner in self._shown(parent, state):
             if isinstance(child, str) or child.tag in _ON_OWN_LINE - {"tr", "form"}:
                 outside.children.append(child)

@@ -157,9 +157,9 @@ class _Search:
     def __init__(self, similarity: Similarity) -> None:
         self._similarity = similarity
 
-    def look_up(self, rows: DataFrame, stored: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    def look_up(self, rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
         """Join a stored table onto rows of nodes, however many of them share a key."""
-        return joins.lookup(rows, stored, key, "node", how, self._similarity.max_broadcast_rows)
+        return joins.lookup(rows, table, key, "node", how, self._similarity.max_broadcast_rows)
 
     def rename(self, rows: DataFrame, renames: list[DataFrame]) -> DataFrame:
         """Move rows to the classes that theirs were merged into."""
@@ -169,7 +169,7 @@ class _Search:
         return rows
 
     def settle(self, nodes: DataFrame, texts: DataFrame) -> list[DataFrame]:
-        """For each round of tiles, the table that tells which ``class`` was ``merged`` into which."""
+        """For each pass over tiles, a table that tells which ``class`` is ``merged`` into which."""
         residents = self._residents(nodes)
         wanted = self._hinted(materialize(residents.select("row", "node").distinct(), "wanted"))
         found = texts.join(wanted, "row").select("node", "text").distinct()
@@ -254,12 +254,12 @@ class _Search:
             inner_blocks=self._blocks("max(load)"),
             outer_blocks=self._blocks("sum(load) - max(load)"),
         )
-        contested = self.look_up(residents, materialize(homes.where("classes > 1"), "homes"), "home")
+        contested = materialize(homes.where("classes > 1"), "homes")
         block = """if(class = largest, outer_blocks + pmod(xxhash64(node), inner_blocks),
                       pmod(xxhash64(node), outer_blocks))"""
         met = "sequence(0, outer_blocks + if(class = largest, 0, inner_blocks) - 1)"
         tiles = f"transform({met}, other -> sort_array(array({block}, other)))"
-        return contested.selectExpr("*", f"explode({tiles}) AS tile")
+        return self.look_up(residents, contested, "home").selectExpr("*", f"explode({tiles}) tile")
 
     def _merge_linked(self, tiled: DataFrame, candidates: DataFrame) -> DataFrame:
         """Verify the tiles, and tell which ``class`` is ``merged`` into which."""

@@ -94,8 +94,7 @@ def find_personal_data(
     """
     joined, spans = _with_spans(docs, policy, doc_id, text)
     public = F.transform(spans, lambda span: span.dropFields("first_byte", "end_byte", "covered"))
-    none = F.array().cast("array<struct<start: long, end: long, kind: string, replacement: string>>")
-    return joined.withColumn("spans", F.coalesce(public, none)).drop(spans)
+    return joined.withColumn("spans", F.coalesce(public, F.array())).drop(spans)
 
 
 def sanitise(
@@ -221,7 +220,8 @@ def _revealing_terms(texts: DataFrame, mentions: DataFrame, policy: Policy) -> D
     unsafe = risky.select(F.col("form").alias("general"), F.lit(True).alias("is_unsafe"))
     judged = lookup(revealing, unsafe, "general", "form", "left", policy.max_broadcast_rows)
     replacement = F.coalesce(F.when(F.isnull("is_unsafe"), general), F.lit("[REDACTED]"))
-    return materialize(judged.select("term", "disclosure", replacement.alias("replacement")), "terms")
+    decided = judged.select("term", "disclosure", replacement.alias("replacement"))
+    return materialize(decided, "terms")
 
 
 def _disclosures(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:

@@ -168,8 +168,8 @@ def read_tokens(
     files = F.broadcast(spark.read.parquet(storage.child(path, "files")))
     start = F.col("tokens_before_file") + F.col("tokens_before_in_file")
     placed = index.join(files, "file").withColumn("start", start)
-    kinds = dict(index.dtypes)["doc_id"], "binary" if packed else "array<int>"
-    return placed.mapInArrow(read, "doc_id {}, start long, n_tokens long, token_ids {}".format(*kinds))
+    key, ids = dict(index.dtypes)["doc_id"], "binary" if packed else "array<int>"
+    return placed.mapInArrow(read, f"doc_id {key}, start long, n_tokens long, token_ids {ids}")
 
 
 @lru_cache(maxsize=1)

@@ -131,7 +131,7 @@ def score_toxicity(
 
 
 class _Reading(NamedTuple):
-    """A batch's sentences; each word's sentence and code; and by code, the hash of word and stem."""
+    """A batch's sentences, each word's sentence and code, and each code's word and stem hash."""
 
     sentences: pa.ListArray
     word_sentences: np.ndarray

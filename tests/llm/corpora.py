@@ -41,8 +41,8 @@ ODD_TEXTS = [
     "la " * 40,
 ]
 # Names that the operators use for results and for their own work.
-CLASHING = "row key node class size rank part lot plan fields found measures kept score spans".split()
-CLASHING += "shard slot position copies target root token_ids decoded count _salt a.b".split()
+CLASHING = "row key node class size rank part lot plan fields found measures kept score".split()
+CLASHING += "spans shard slot position copies target root token_ids decoded count _salt a.b".split()
 
 
 def odd_documents(spark, long_words=60_000):

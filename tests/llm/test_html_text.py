@@ -13,7 +13,7 @@ CASES = {
     "blanks collapse across inline tags": ("<p> a \n <b> b </b> <i>c</i>d </p>", "a b cd"),
     "margins collapse": ("<div><h1>A</h1></div><div><p>b</p></div>c<div>d</div>", "A\n\nb\n\nc\nd"),
     "line breaks add up": ("a<br>b<br><br>c<br><p>d", "a\nb\n\nc\n\nd"),
-    "references": ("a&amp;b&nbsp;&nbsp;&#x41;&#0066;&copy; &bogus; 1 < 2", "a&b  AB© &bogus; 1 < 2"),
+    "references": ("a&amp;b&nbsp;&nbsp;&#x41;&#0066;&copy; &zzz; 1 < 2", "a&b  AB© &zzz; 1 < 2"),
     "a block ends a paragraph": ("<p hidden><b>a<p>b<div>c</div>", "b\n\nc"),
     "stray end tags": ("a</div></span>b</p>c", "ab\n\nc"),
     "an inline end tag stops at a block": ("<b><p>a</b>b</p>", "ab"),
@@ -21,7 +21,7 @@ CASES = {
     "raw text": ('<script>x = "</p><p>no"</SCRIPT >a<textarea><b>&lt;</textarea>', "a<b><"),
     "comments and declarations": ("<!DOCTYPE html><?xml?>a<!-- <p>no -->b<!-->c<!-- d", "abc"),
     "a bracket in an attribute": ("<a title='a > b' href=x>link</a>", "link"),
-    "hidden": ('a<i hidden>x</i><i style="color:red; DISPLAY: none">x</i><template>x</template>', "a"),
+    "hidden": ('a<i hidden>x</i><i style="top:0; DISPLAY: none">x</i><template>x</template>', "a"),
     "visibility is inherited and can be undone": (
         '<div style="visibility:hidden">x<b>x<i style="visibility:visible">a</i></b></div>',
         "a",
@@ -74,9 +74,9 @@ def test_no_visible_word_is_lost_or_doubled_in_any_tag_soup(parts):
     assert sorted(re.findall(r"\[\d+\]", render(html))) == sorted(re.findall(r"\[\d+\]", html))
 
 
-@pytest.mark.parametrize("opening", ["<div>", "<b>", "<ul><li>", "<table><td>", "<td>", "<a x='>'>"])
-def test_nesting_of_any_depth_keeps_all_text(opening):
-    assert render(f"{opening}word " * 3000).count("word") == 3000
+@pytest.mark.parametrize("start", ["<div>", "<b>", "<ul><li>", "<table><td>", "<td>", "<a x='>'>"])
+def test_nesting_of_any_depth_keeps_all_text(start):
+    assert render(f"{start}word " * 3000).count("word") == 3000
 
 
 def test_endless_markup_ends():

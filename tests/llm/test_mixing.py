@@ -18,7 +18,7 @@ def test_capped_targets_pass_their_excess_on_until_none_is_above(spark):
     docs = documents(spark, ["word " * size for size in sizes.values()], list(sizes))
     plan = {row.source: row for row in plan_mix(docs).collect()}
     assert {name: row.source_size for name, row in plan.items()} == sizes
-    assert {name: row.target for name, row in plan.items()} == {"B": 185, "a": 300, "é": 30, None: 185}
+    assert [plan[name].target for name in ("B", "a", "é", None)] == [185, 300, 30, 185]
     assert plan["a"].copies == plan["é"].copies == 3
 
 
@@ -31,7 +31,8 @@ def test_copies_are_the_whole_numbers_crossed_and_come_near_the_target(spark):
     )
     weights = {"hot": 5, "mid": 4, "rare": 1, "absent": 9}
     plan = plan_mix(docs, weights, size="tokens", seed=3)
-    rows = plan.selectExpr("*", "xxhash64(doc_id, 3) AS lot").orderBy("source", "size", "lot").collect()
+    with_lots = plan.selectExpr("*", "xxhash64(doc_id, 3) AS lot")
+    rows = with_lots.orderBy("source", "size", "lot").collect()
     total = sum(row.size for row in rows)
     for source, group in groupby(rows, lambda row: row.source):
         own, drawn, leads = list(group), 0, [0]

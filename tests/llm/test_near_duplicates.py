@@ -66,7 +66,7 @@ def test_overlaps_are_the_sizes_of_the_multiset_intersections(drawn, copies):
 def test_paths_and_hubs_are_connected_across_portions(spark):
     links = [(n, n + 1) for n in range(150)] + [(1000, n) for n in range(1001, 1150)] + [(-1, -2)]
     random.Random(1).shuffle(links)
-    found = dict(tuples(connected_components(frame(spark, "a LONG, b LONG", links).coalesce(2), 60)))
+    found = dict(tuples(connected_components(frame(spark, "a LONG, b LONG", links), 60)))
     assert sorted(Counter(found.values()).values()) == [2, 150, 151]
     assert all(found[a] == found[b] for a, b in links)
 
@@ -114,6 +114,6 @@ def test_classes_are_those_of_comparing_all_pairs(spark, similarity):
 
 def test_one_of_each_class_of_odd_rows_stays_and_an_empty_table_stays_empty(spark):
     docs = odd_documents(spark)
-    first_of_each = docs.where("doc_id = 0 OR text RLIKE '[a-z]'").dropDuplicates(["doc_id", "text"])
-    assert_passes_through(drop_near_duplicates(docs), first_of_each)
+    firsts = docs.where("doc_id = 0 OR text RLIKE '[a-z]'").dropDuplicates(["doc_id", "text"])
+    assert_passes_through(drop_near_duplicates(docs), firsts)
     assert drop_near_duplicates(docs.limit(0)).count() == 0

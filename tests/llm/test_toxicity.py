@@ -33,15 +33,15 @@ def model(spark):
 def test_unseen_documents_are_classified_and_their_insults_located(spark, model):
     for row in score_toxicity(labelled(spark, range(400, 600)), model).collect():
         assert row.predicted == row.toxic
-        assert [row.text[span.start : span.end] for span in row.offending] == [row.planted] * row.toxic
+        located = [row.text[span.start : span.end] for span in row.offending]
+        assert located == [row.planted] * row.toxic
 
 
 def test_sentences_combine_by_noisy_or_however_long_the_text(spark, model):
     long_text = prose(9, 100_000)
     texts = ["zorblat", "“ZORBLAT”. zorblat", long_text, long_text + " zorblat"]
-    once, twice, clean, ends_badly = (
-        row.score for row in score_toxicity(documents(spark, texts), model).orderBy("doc_id").collect()
-    )
+    scored = score_toxicity(documents(spark, texts), model).orderBy("doc_id")
+    once, twice, clean, ends_badly = (row.score for row in scored.collect())
     assert math.isclose(1 - twice, (1 - once) ** 2, rel_tol=1e-6)
     assert clean < 0.5 < ends_badly
 
