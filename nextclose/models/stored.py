@@ -131,7 +131,9 @@ def contributions(
 class _Ensembles:
     """The stored models of the kinds in ``tables``, ready to be walked by those tables' rows."""
 
-    def __init__(self, models: DataFrame, nodes: DataFrame, tables: Mapping[str, DataFrame]) -> None:
+    def __init__(
+        self, models: DataFrame, nodes: DataFrame, tables: Mapping[str, DataFrame]
+    ) -> None:
         self._tables = tables
         self._columns = sorted({n for table in tables.values() for n in table.columns} - {*SESSION})
         self._models = models.where(f"model_kind IN ({', '.join(map(literal, tables))})")

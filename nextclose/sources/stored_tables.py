@@ -81,6 +81,7 @@ class Ledger:
         self, spark: SparkSession, path: str, resolve: Transform, partitioning: Partitioning
     ) -> None:
         self.spark, self.path, self.resolve, self.partitioning = spark, path, resolve, partitioning
+        self._seen = _Record(partitioning.first_buckets(spark))
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -116,17 +117,21 @@ class Ledger:
         return project(salted_lookup(keyed, keys, "_key", "_lot", "left_semi"), *rows.columns)
 
     def append(self, rows: DataFrame) -> None:
-        """Commit a resolved batch, and compact the partitions that it leaves in too many commits."""
+        """Commit a resolved batch, and compact the partitions that now lie in too many commits."""
         record = self._commit(self._last_record(), rows)
         parts = record.partitions
         if crowded := {name for name in parts if len(parts[name]) > COMMITS_PER_PARTITION}:
             self._commit(record, self.resolve(self._scan(record, crowded)), replacing=crowded)
 
     def _last_record(self) -> _Record:
-        for commit in reversed(storage.glob(self.spark, storage.child(self.path, "[0-9]*"))):
-            if content := storage.read_json(self.spark, storage.child(commit, _RECORD)):
-                return _Record(**content)
-        return _Record(self.partitioning.first_buckets(self.spark))
+        """All commits are listed only until one is seen; after that only the next number is."""
+        while True:
+            pattern = f"{self._seen.number + 1:08d}-*" if self._seen.schema else "[0-9]*"
+            commits = reversed(storage.glob(self.spark, storage.child(self.path, pattern)))
+            records = (storage.read_json(self.spark, storage.child(at, _RECORD)) for at in commits)
+            if not (newer := next(filter(None, records), None)):
+                return self._seen
+            self._seen = _Record(**newer)
 
     def _scan(self, record: _Record, partitions: Collection[str]) -> DataFrame:
         if record.schema is None:

@@ -62,7 +62,7 @@ def _claim_source(spark: SparkSession, state_dir: str, source: dict[str, object]
 
 
 def _stage(spark: SparkSession, feed: Feed, data_dir: str, inbox: str, batches: int) -> int:
-    """Cut a one-file table into the inbox unless this version is there; tell into how many files."""
+    """Cut a one-file table into the inbox, unless this version is there, and count the files."""
     table = feed.read(spark, data_dir)
     files = batches * max(1, table.rdd.getNumPartitions())
     version = storage.child(inbox, storage.fingerprint(spark, feed.path(data_dir)))

@@ -34,7 +34,8 @@ def no_auto_broadcast(spark):
 
 @pytest.mark.parametrize("kind", ["return", "direction"])
 def test_the_wide_panel_is_never_shuffled(spark, sample_dir, no_auto_broadcast, kind):
-    above_pivot, pivot, _ = plan(IndexData(spark, sample_dir).features(kind)).partition("partial_max")
+    text = plan(IndexData(spark, sample_dir).features(kind))
+    above_pivot, pivot, _ = text.partition("partial_max")
     assert pivot and "Exchange" not in above_pivot
 
 

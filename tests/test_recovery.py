@@ -60,7 +60,8 @@ def test_a_build_reads_no_csv_and_a_rewritten_input_outdates_it(spark, tmp_path)
         return build.DatasetBuild(IndexData(spark, data_dir), Output(spark, str(tmp_path / "out")))
 
     tables = new_build().run()
-    assert all(name.endswith(".parquet") for table in tables.values() for name in table.inputFiles())
+    read = [name for table in tables.values() for name in table.inputFiles()]
+    assert {Path(name).suffix for name in read} == {".parquet"}
     assert all(part_files(tmp_path / "out" / name)[0].endswith(".csv") for name in build.DATASETS)
     assert new_build().completed("price_panel") is not None
     file.write_bytes(file.read_bytes())

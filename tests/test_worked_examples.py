@@ -199,8 +199,8 @@ def test_a_stored_model_is_ranked_traced_and_explained(spark, tmp_path):
 def test_the_newest_close_is_forecast_even_without_bars_or_after_the_study(spark, tmp_path):
     levels = {"X": [*LEVELS["X"], 4, None], "SHORT": [1, 2, 3, 4], "LATE": [ABSENT] * 300 + [1] * 6}
     closes = {"A": CLOSES["A"] + [ABSENT] * 292 + [6] * 6}
-    settings = Boosting(rounds=1, l1=100)
-    result = index_models.next_session_forecast(spark, market(tmp_path, closes, levels), settings=settings)
+    data_dir, settings = market(tmp_path, closes, levels), Boosting(rounds=1, l1=100)
+    result = index_models.next_session_forecast(spark, data_dir, settings=settings)
     late, _, call, move = result.orderBy("index_code", "model_kind").collect()
     assert late[:4] == ("LATE", "direction", DAYS[305], 2)
     assert call[2:4] == move[2:4] == (DAYS[8], 5)
