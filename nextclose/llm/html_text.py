@@ -26,8 +26,9 @@ _ON_OWN_LINE = BLOCKS | {"caption", "option", "tr"}
 _PREFORMATTED = frozenset({"listing", "pre", "textarea", "xmp"})
 _INDENTED = frozenset({"blockquote", "dd"})
 _INDENT = _COLUMN_GAP = "  "
-# A wider cell keeps all its text but does not widen its column, nor does a span reach further.
+# These bound the padding of a table. What does not fit keeps all its text and moves to the right.
 MAX_COLUMN_WIDTH = 60
+MAX_TABLE_WIDTH = 1000
 MAX_SPAN = 100
 
 _BLANKS = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
@@ -265,7 +266,8 @@ def _align(rows: list[list[_Cell]]) -> Iterator[str]:
             edges[cell.columns.start] + min(max(map(_width, cell.lines)), MAX_COLUMN_WIDTH)
             for cell in ending_at[stop]
         )
-        edges.append(max([edges[-1], *(need + len(_COLUMN_GAP) for need in needs)]))
+        edge = max([edges[-1], *(need + len(_COLUMN_GAP) for need in needs)])
+        edges.append(min(edge, MAX_TABLE_WIDTH))
 
     for row in rows:
         height = max((len(cell.lines) for cell in row), default=0)

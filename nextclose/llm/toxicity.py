@@ -37,7 +37,7 @@ _COUNTING_BYTES = 4 << 20
 # No cue is expected to weigh more than this, which by itself makes a sentence toxic.
 _DECISIVE = 16
 _BAG = "struct<sentences: long, cues: array<array<int>>>"
-_VERDICT = "struct<score: double, offending: array<struct<start: long, end: long, score: double>>>"
+_SCORES = "struct<score: double, offending: array<struct<start: long, end: long, score: double>>>"
 
 
 @dataclass(frozen=True)
@@ -50,7 +50,7 @@ class Training:
         min_evidence: The G statistic with which it must do so.
         max_occurrences: The bound on the sample that the weights are fitted to, counting one per
             document and one per cue occurrence in it. Beyond it, whole documents are drawn.
-        weight_per_evidence: A cue's weight starts at this multiple of its G statistic.
+        weight_per_evidence: A cue's weight starts at this multiple of its evidence.
         pull: How firmly it is held there, against one document's log loss. Without this prior
             the fit would drop a true cue whenever other cues explain all its documents.
         clean_sentences: So many sentences without cues are added as known to be clean, which
@@ -101,7 +101,8 @@ def fit_toxicity(
     ship_package(labelled.sparkSession)
     is_toxic = (column(label).cast("int") != 0).alias("toxic")
     rows = labelled.select(text_of(text).alias("text"), is_toxic)
-    rows = rows.where("toxic IS NOT NULL AND text != ''")
+    # Stored, so that a join of texts and labels runs once for the three passes.
+    rows = storage.materialize(rows.where("toxic IS NOT NULL AND text != ''"), "labelled")
     cues, evidence = _pick_cues(rows, training)
     bag = batches.in_batches(partial(_bag_batch, cues=cues), F.col("text"), _BAG)
     bags = with_fields(rows, bag).select(
@@ -126,7 +127,7 @@ def score_toxicity(
         threshold. Where only the document does, its worst sentences are given.
     """
     judge = partial(_score_batch, model=model, threshold=threshold)
-    scored = with_fields(docs, batches.in_batches(judge, text_of(text), _VERDICT))
+    scored = with_fields(docs, batches.in_batches(judge, text_of(text), _SCORES))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 

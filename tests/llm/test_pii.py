@@ -4,9 +4,11 @@ import math
 import random
 import re
 from dataclasses import replace
+from unittest.mock import Mock
 
 import pytest
 
+from nextclose.llm import pii
 from nextclose.llm.pii import Policy, find_personal_data, revealing_terms, sanitise
 from nextclose.operators.columns import derive
 from tests.llm.corpora import assert_passes_through, documents, odd_documents
@@ -81,6 +83,14 @@ def test_disclosure_is_mutual_information_over_information_content(spark):
     assert {row.term: row.disclosure for row in found.collect()} == pytest.approx(wanted)
 
 
+def test_no_step_runs_python_on_the_executors(spark, monkeypatch):
+    store = Mock(wraps=pii.materialize)
+    monkeypatch.setattr(pii, "materialize", store)
+    steps = [sanitise(documents(spark, REVEALING))] + [call.args[0] for call in store.mock_calls]
+    plans = "".join(step._jdf.queryExecution().executedPlan().toString() for step in steps)
+    assert len(steps) > 5 and not re.search("Python|Arrow|Pandas", plans)
+
+
 def test_listed_names_are_protected_everywhere_on_request(spark):
     texts = ["Dr. Vex gave quorvex", "quorvex by dr. vex", "more quorvex", "Dr. Vexing", *"abcdef"]
     policy = Policy(max_disclosure=0.7, names=["Dr. Vex"], everywhere=True)
