@@ -1,7 +1,9 @@
 """From raw documents to token ids: filter, deduplicate, sanitise, mix and encode.
 
 Each stage takes the session, the documents that its predecessor kept and the data folder. All but
-the last return the columns that they were given.
+the last return the columns that they were given, further ones of any name included. Every stage
+reads whole texts of any length, counts a null text as empty, treats a null id or source as a value
+of its own, and turns an empty table into an empty table. Only deduplication merges repeated rows.
 """
 
 from __future__ import annotations
