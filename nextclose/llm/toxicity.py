@@ -34,6 +34,7 @@ _SENTENCE_ENDS = batches.byte_set(b".!?")
 _SEPARATORS = batches.WHITE_SPACE | batches.byte_set(string.punctuation.encode())
 _OTHER_PUNCTUATION = "¡¿«»‘’‚“”„…–—"
 _COUNTING_BYTES = 4 << 20
+_CONTEXT_DISTANCE = 12
 # No cue is expected to weigh more than this, which by itself makes a sentence toxic.
 _DECISIVE = 16
 _BAG = "struct<sentences: long, cues: array<array<int>>>"
@@ -50,7 +51,8 @@ class Training:
         min_evidence: The G statistic with which it must do so.
         max_occurrences: The bound on the sample that the weights are fitted to, counting one per
             document and one per cue occurrence in it. Beyond it, whole documents are drawn.
-        weight_per_evidence: A cue's weight starts at this multiple of its evidence.
+        decisive_evidence: A cue's weight starts at a level that grows with the square of its
+            evidence, and from this much on makes a sentence toxic by itself.
         pull: How firmly it is held there, against one document's log loss. Without this prior
             the fit would drop a true cue whenever other cues explain all its documents.
         clean_sentences: So many sentences without cues are added as known to be clean, which
@@ -61,7 +63,7 @@ class Training:
     min_odds_ratio: float = 3
     min_evidence: float = 6.63
     max_occurrences: int = 2_000_000
-    weight_per_evidence: float = 0.3
+    decisive_evidence: float = 45
     pull: float = 0.02
     clean_sentences: int = 1_000_000
     steps: int = 300
@@ -178,7 +180,8 @@ def _count_features(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _feature_counts(texts: pa.Array, is_toxic: np.ndarray) -> pa.RecordBatch:
     """In how many documents each feature occurs, in how many toxic ones, and in which contexts.
 
-    A context is the pair of words around it in a toxic document, hashed to one of 64 bits.
+    A context is the words some way before and after it in a toxic document, hashed to one of 64
+    bits. Copies of a text share it; uses of a stock phrase do not.
     """
     reading = _read(texts)
     features, codes = np.unique(reading.features.ravel(), return_inverse=True)
@@ -188,10 +191,11 @@ def _feature_counts(texts: pa.Array, is_toxic: np.ndarray) -> pa.RecordBatch:
     pairs = pairs[np.diff(pairs, prepend=-1) > 0]
     found, count = pairs.astype(np.int32), partial(np.bincount, minlength=len(features))
 
-    words, same_text = reading.features[reading.word_codes, 0], np.diff(owner) == 0
-    around = np.zeros(len(words), np.int64)
-    around[1:] += words[:-1] * same_text
-    around[:-1] -= words[1:] * same_text
+    words, places = reading.features[reading.word_codes, 0], np.arange(len(owner))
+    bounds = batches.offsets_from(np.bincount(owner, minlength=len(texts)))
+    before = np.maximum(places - _CONTEXT_DISTANCE, bounds[owner])
+    after = np.minimum(places + _CONTEXT_DISTANCE, bounds[owner + 1] - 1)
+    around = words[before] - words[after]
     contexts, in_toxic = np.zeros(len(features), np.int64), is_toxic[owner]
     np.bitwise_or.at(contexts, per_word[in_toxic], 1 << (around[in_toxic, None] & 63))
     counts = {"documents": count(found), "toxic": count(found[is_toxic[pairs >> 32]])}
@@ -265,7 +269,8 @@ def _fit_noisy_or(
     toxic = bags["toxic"].to_numpy()
     bare = bags["sentences"].to_numpy() - np.diff(batches.offsets_of(sentences))
 
-    cues, expected = len(evidence), np.minimum(training.weight_per_evidence * evidence, _DECISIVE)
+    cues = len(evidence)
+    expected = _DECISIVE * np.minimum(evidence / training.decisive_evidence, 1) ** 2
     # The bias comes after the weights.
     lowest, highest = np.append(np.zeros(cues), -20), np.append(np.full(cues, np.inf), -3)
     values = np.append(expected, -10.0)

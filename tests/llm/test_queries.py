@@ -1,6 +1,7 @@
 """The whole-table queries on the sample corpus, recomputed in plain Python."""
 
 from hashlib import sha256
+from pathlib import Path
 from zlib import crc32
 
 import numpy as np
@@ -41,11 +42,13 @@ def test_shards_are_even_and_carry_sizes_and_checksums(beside_texts):
         assert (row.size, row.text_crc32) == (len(text.encode()) + 1, crc32(text.encode()))
 
 
-def test_held_out_documents_are_classified_well(beside_texts, sample_dir):
-    labels, rows = read(sample_dir, "labels"), beside_texts(queries.toxicity_scores)
-    assert all(row.held_out == (crc32(b"%d" % row.doc_id) % 5 == 0) for row, _ in rows)
-    tested = [row for row, _ in rows if row.held_out and row.doc_id in labels]
-    for label, least in ((0, 0.95), (1, 0.7)):
+def test_held_out_documents_are_classified_well(spark, sample_dir):
+    # The usual sample holds out only six toxic documents, too few to measure recall.
+    larger = str(Path(sample_dir).with_name("sf0.1"))
+    labels, rows = read(larger, "labels"), queries.toxicity_scores(spark, larger).collect()
+    assert all(row.held_out == (crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
+    tested = [row for row in rows if row.held_out and row.doc_id in labels]
+    for label, least in ((0, 0.99), (1, 0.85)):
         calls = [row.predicted for row in tested if labels[row.doc_id]["toxic"] == label]
         assert calls.count(label) >= least * len(calls) > 0
 

@@ -2,6 +2,7 @@
 
 import math
 import random
+from dataclasses import replace
 
 import pytest
 
@@ -37,12 +38,19 @@ def test_unseen_documents_are_classified_and_their_insults_located(spark, model)
         assert located == [row.planted] * row.toxic
 
 
-def test_sentences_combine_by_noisy_or_however_long_the_text(spark, model):
+def scores(spark, texts, model):
+    return [row.score for row in sorted(score_toxicity(documents(spark, texts), model).collect())]
+
+
+def test_sentences_combine_by_noisy_or(spark, model):
+    unsure = replace(model, weights=0.6 * model.weights)
+    once, twice = scores(spark, ["zorblat", "“ZORBLAT”. zorblat"], unsure)
+    assert 0.01 < once < 0.99 and math.isclose(1 - twice, (1 - once) ** 2)
+
+
+def test_length_neither_makes_nor_hides_an_insult(spark, model):
     long_text = prose(9, 100_000)
-    texts = ["zorblat", "“ZORBLAT”. zorblat", long_text, long_text + " zorblat"]
-    scored = score_toxicity(documents(spark, texts), model).orderBy("doc_id")
-    once, twice, clean, ends_badly = (row.score for row in scored.collect())
-    assert math.isclose(1 - twice, (1 - once) ** 2, rel_tol=1e-6)
+    clean, ends_badly = scores(spark, [long_text, long_text + " zorblat"], model)
     assert clean < 0.5 < ends_badly
 
 
