@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nextclose.llm.corpus import column, free_name, word_count
+from nextclose.llm.corpus import column, free_name, row_hash, word_count
 from nextclose.llm.ordering import prefix_sums, row_numbers
+from nextclose.operators.columns import summarize
 from nextclose.operators.joins import lookup
 from nextclose.sources.storage import materialize
 
@@ -22,6 +23,8 @@ Weights = Mapping[str | None, float] | Sequence[float]
 
 # Copies are summed in these parts of one, exactly; a long holds the sum for 500 billion copies.
 _ONE = 1 << 24
+# About 60 MB.
+_MAX_BROADCAST_STRETCHES = 300_000
 _RESULTS = ("size", "source_size", "target", "expected_copies", "copies")
 
 
@@ -78,34 +81,45 @@ def _draw(
     source: str,
     doc_id: str,
 ) -> tuple[DataFrame, str]:
-    """The documents with one more column, a struct of the results, and that column's name."""
-    sized = docs.select(
-        F.struct("*").alias("row"),
+    """The documents with one more column, a struct of the results, and that column's name.
+
+    Only keys and sizes are laid out. Sorting the texts by size would give one task all long ones.
+    """
+    identity = F.struct(column(doc_id).alias("id"), row_hash(docs).alias("hash"))
+    sized = docs.groupBy(
+        identity.alias("row"),
         # Inside a struct, null joins with null.
         F.struct(column(source).alias("name")).alias("source"),
         F.greatest(column(size).cast("long") if size else word_count(), F.lit(0)).alias("size"),
-        F.xxhash64(column(doc_id), F.lit(seed)).alias("lot"),
     )
-    sources = _source_targets(sized, weights, max_repeats)
-    rated = lookup(sized, sources, "source", spread_by="lot")
-    order = [F.col("source"), F.col("size"), F.col("lot")]
-    laid_out = prefix_sums(rated, order, F.col("rate"), "laid")
+    sized = materialize(sized.agg(F.count("*").alias("repeats")), "sizes")
+    rated = lookup(sized, _source_targets(sized, weights, max_repeats), "source", spread_by="row")
+    order = [F.col("source"), F.col("size"), F.xxhash64("row.id", F.lit(seed))]
+    laid_out = prefix_sums(rated, order, F.col("rate") * F.col("repeats"), "laid")
 
+    key, plan = free_name(docs, "row"), free_name(docs, "plan")
     start = f"laid - laid_before_source + pmod(xxhash64(source, {seed}L), {_ONE})"
-    drawn = laid_out.withColumns(
-        {
-            "expected_copies": F.col("rate") / _ONE,
-            "copies": F.expr(f"int(({start} + rate) div {_ONE} - ({start}) div {_ONE})"),
-        }
+    stretches = laid_out.selectExpr(
+        f"row AS {key}", f"struct(size, source_size, target, rate, {start} AS start) AS {plan}"
     )
-    plan = free_name(docs, "plan")
-    return drawn.select("row.*", F.struct(*_RESULTS).alias(plan)), plan
+    rows, has_repeats = sized.selectExpr("count(1)", "max(repeats) > 1").first()
+    if rows <= _MAX_BROADCAST_STRETCHES:
+        stretches = F.broadcast(stretches)
+    placed = docs.withColumn(key, identity).join(stretches, key)
+
+    # Equal rows were laid out as one stretch, and take its parts in turn.
+    turn = F.row_number().over(Window.partitionBy(key).orderBy(key)) - 1 if has_repeats else 0
+    rate = F.col(plan)["rate"]
+    overhang = (F.col(plan)["start"] + turn * rate) % _ONE
+    copies = F.floor((overhang + rate) / _ONE).cast("int")
+    drawn = F.col(plan).withField("expected_copies", rate / _ONE).withField("copies", copies)
+    return placed.withColumn(plan, drawn).drop(key), plan
 
 
 def _source_targets(sized: DataFrame, weights: Weights, max_repeats: float) -> DataFrame:
     """Each source's size, target and ``rate`` of copies per document, and where it is laid out."""
-    totals = sized.groupBy("source").agg(
-        F.count("*").alias("documents"), F.sum("size").alias("source_size")
+    totals = summarize(
+        sized, ["source"], documents="sum(repeats)", source_size="sum(size * repeats)"
     )
     sources = _weigh(materialize(totals, "sources"), weights).withColumn(
         "cap", F.col("source_size") * float(max_repeats)
