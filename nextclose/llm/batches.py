@@ -18,6 +18,7 @@ BATCH_BYTES = 1 << 20
 ROLL = np.uint64(0x9E3779B97F4A7C15)
 # Every row counts as at least so many bytes, so that a batch of empty texts is bounded too.
 _ROW_BYTES = 256
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def byte_set(members: bytes) -> np.ndarray:
@@ -36,7 +37,8 @@ def in_batches(
 ) -> Column:
     """Apply a function to a column of texts or lists, about ``batch_bytes`` of them at a time.
 
-    A row is never cut, so memory is bounded by the batch size plus the longest row.
+    A row is never cut, so memory is bounded by the batch size plus the longest row. Unless the
+    session says how much Spark hands to Python at once, that is set to a few batches as well.
     """
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -45,7 +47,10 @@ def in_batches(
         # The worker lives on after the task, and Arrow would keep what it has freed.
         pa.default_memory_pool().release_unused()
 
-    ship_package(SparkSession.active())
+    spark = SparkSession.active()
+    ship_package(spark)
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, 4 * BATCH_BYTES)
     return F.arrow_udf(apply, result_type)(values)
 
 

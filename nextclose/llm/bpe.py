@@ -10,7 +10,7 @@ from __future__ import annotations
 import heapq
 import json
 from collections.abc import Callable
-from functools import cached_property, lru_cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -68,38 +68,37 @@ def _apply(
     values: Column,
     result_type: str,
 ) -> Column:
-    definition = spark.sparkContext.broadcast(chunks.read_tokenizer(tokenizer_path))
+    # A Python worker keeps a broadcast value from task to task, and drops it with the first task
+    # of another job. So the codec's memory of words lasts exactly as long as it is of use.
+    codec = spark.sparkContext.broadcast(Codec(chunks.read_tokenizer(tokenizer_path)))
 
     def apply(batch: pa.Array) -> pa.Array:
-        return method(_codec(definition.value), batch)
+        return method(codec.value, batch)
 
-    return batches.in_batches(apply, values, result_type, chunks.BATCH_BYTES)
-
-
-@lru_cache(maxsize=1)
-def _codec(definition: str) -> Codec:
-    """One codec per Python worker, so that its memory of words outlives a task."""
-    return Codec(definition)
+    return batches.in_batches(apply, values, result_type)
 
 
 class Codec:
-    """A byte-level BPE tokenizer for Arrow batches."""
+    """A byte-level BPE tokenizer for Arrow batches, reduced to a few small arrays."""
 
     def __init__(self, definition: str) -> None:
         spec, tokenizer = json.loads(definition), chunks.load_tokenizer(definition)
         decoder = (spec["decoder"] or {}).get("type")
         if decoder not in (None, "ByteLevel") or not WordSplitter.supports(spec):
             raise ValueError("only byte-level BPE tokenizers without further options are supported")
-        splitter, merges = WordSplitter(spec, tokenizer), Merges(spec["model"])
-        self._encode = splitter.encoder(merges.apply)
-        if chunks.encodes_by_chunk(tokenizer):
-            self._encode = chunks.ChunkMemory(self._encode)
+        self._splitter, self._merges = WordSplitter(spec, tokenizer), Merges(spec["model"])
+        self._by_chunk = chunks.encodes_by_chunk(tokenizer)
 
         self._restores_bytes = decoder == "ByteLevel"
         spell = symbol_bytes if self._restores_bytes else str.encode
         tokens = {number: spell(token) for token, number in tokenizer.get_vocab().items()}
         self._tokens = pa.array(map(tokens.get, range(max(tokens) + 2)), pa.binary())
 
+    @cached_property
+    def _encode(self) -> chunks.Encoder:
+        encoder = self._splitter.encoder(self._merges.apply)
+        return chunks.ChunkMemory(encoder) if self._by_chunk else encoder
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
         return self._encode(texts)

@@ -14,13 +14,12 @@ from tokenizers import Tokenizer
 from nextclose.llm import batches
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-BATCH_BYTES = 2 << 20
-REMEMBERED_CHUNKS = 1_000_000
-_REMEMBERED_BYTES = 16 << 20
+REMEMBERED_CHUNKS = 500_000
+_REMEMBERED_BYTES = 8 << 20
 _SLOTS_PER_CHUNK = 4
 # ASCII white space and separators, and the first bytes of all other white space in UTF-8.
 _MAY_START_SPACE = batches.byte_set(b" \t\n\v\f\r\x1c\x1d\x1e\x1f\xc2\xe1\xe2\xe3")
-_PROBE = "Of the day's 12 345 bars,  two rose.\nAnd then:\n\n\t(more) é ́  x \r\n y "
+_PROBE = "Of the day's 12 345 bars,  two rose.\nAnd then:\n\n\t(more) é \u0301\u00a0 x \r\n y "
 
 Encoder = Callable[[pa.Array], pa.ListArray]
 

@@ -116,7 +116,7 @@ def write_tokens(
         documents = (
             (batch["doc_id"][part], serialize(batch["text"][part]))
             for batch in rows
-            for part in batches.even_slices(batch["text"], chunks.BATCH_BYTES)
+            for part in batches.even_slices(batch["text"], batches.BATCH_BYTES)
         )
         return _write_file(documents, layout, compression.level)
 
