@@ -63,7 +63,7 @@ class Element:
 def build_tree(html: str) -> tuple[Element, list[str]]:
     """The root element of any text, however malformed, and the page's style sheets."""
     tree, sheets, position = _OpenElements(), [], 0
-    html = html.removeprefix("﻿").replace("\r\n", "\n").replace("\0", "")
+    html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\0", "")
     while markup := _MARKUP.search(html, position):
         tree.add_text(html[position : markup.start()])
         position = markup.end()

@@ -35,9 +35,9 @@ ODD_TEXTS = [
     " \t\r\n\v\f",
     "\n\n",
     "one",
-    "a\x00b   c d\x85e \x1c f",
+    "a\x00b \u00a0 c\u2028d\x85e \x1c f",
     "same line\nsame line\n \n \nsame line\r\nsame line",
-    "𝔘nicode 😀 İstanbul ΟΔΟΣ é 日本語のテキスト",
+    "𝔘nicode 😀 İstanbul ΟΔΟΣ e\u0301 日本語のテキスト",
     "la " * 40,
 ]
 # Names that the operators use for results and for their own work.

@@ -16,7 +16,8 @@ from tests.llm.corpora import ODD_TEXTS, assert_passes_through, odd_documents, p
 from tests.support import frame
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
-PIECES = [" ", " ", "\n", "\t", "\r", " ", "　", "\x85", "\x1c", "́", "'s", "'", "!", "7"]
+PIECES = [" ", " ", "\n", "\t", "\r", "\u00a0", "\u3000", "\x85", "\x1c", "\u0301"]
+PIECES += ["'s", "'", "!", "7"]
 PIECES += ["the", "É", "ß", "µ", "²", "\xad", "Σ", "aaa", "<|endoftext|>", "<|ENDOFTEXT|>", "<|"]
 TEXTS = st.lists(st.sampled_from(PIECES) | st.text(max_size=3), max_size=20).map("".join)
 

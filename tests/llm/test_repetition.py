@@ -41,7 +41,7 @@ def counted(text, lengths=LENGTHS):
     return measures
 
 
-PIECES = st.sampled_from(["a ", "a ", "b ", "é#", "\n", "\t", " ", "a b a b a\n"])
+PIECES = st.sampled_from(["a ", "a ", "b ", "é#", "\n", "\t", "\u00a0", "a b a b a\n"])
 
 
 @settings(deadline=None, max_examples=300)
