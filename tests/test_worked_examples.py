@@ -32,7 +32,7 @@ def dropped(folder, *texts):
 
 
 def test_dropped_files_are_ingested_rejected_and_described(spark, tmp_path):
-    lines = ["﻿DATE,A_B_Close,Note,A_B_Volume", "2024-05-01 00:00:00,1.5,hi,7", ""]
+    lines = ["\ufeffDATE,A_B_Close,Note,A_B_Volume", "2024-05-01 00:00:00,1.5,hi,7", ""]
     lines += ["2024-02-30,1,1,1", "2024-05-02,NaN,,", "2024-05-03,2"]
     data_dir = dropped(tmp_path, "\r\n".join(lines), "", "Error 429\nDate")
     assert_rows(
