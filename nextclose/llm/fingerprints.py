@@ -1,19 +1,22 @@
 """Document fingerprints as Merkle trees: equal roots mean equal texts, unequal branches are edits.
 
-The leaves are paragraphs, each a line with the line breaks after it. A section ends at a blank
-line, before a Markdown heading, and after about every fourth paragraph, as its digest decides.
-Since the cuts follow the content, an insertion leaves all other sections as they were.
+A document consists of sections, and a section of paragraphs, each a line with the line breaks after
+it. A section ends at a blank line, before a Markdown heading, and after about every fourth
+paragraph, as its digest decides. Since the cuts follow the content, an insertion leaves all other
+sections as they were. The leaves are a paragraph's sentences, so that an edit is narrowed down even
+in a text without line breaks.
 
-A fingerprint is the whole tree as text, so two can be compared without their documents::
+A fingerprint is the whole tree as text, so two can be compared without their documents. Each node
+is written as ``<digest>:<code points>``, followed by its children::
 
-    <root>/<section>=<paragraph>:<code points>,<paragraph>:<code points>/<section>=...
+    <root>/<section>|<paragraph>,<sentence>,<sentence>|<paragraph>,<sentence>/<section>|...
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from hashlib import sha256
 from typing import Any, NamedTuple
 
@@ -27,17 +30,32 @@ from nextclose.llm.corpus import text_of
 from nextclose.session import ship_package
 
 _PARAGRAPH = re.compile(r"[^\n]+(?:\n[\r\n]*)?|\n[\r\n]*")
+# Up to a stop and the white space after it; full-width stops need none.
+_SENTENCE = re.compile(r"(?!\Z)(?:[^.!?。！？]++|[.!?]++(?!\s))*+[.!?。！？]*+\s*+")
 _HEADING = re.compile(r"#{1,6} ")
-_BRANCH_DIGITS = 16
+_LENGTH = re.compile(r":([0-9]+)")
 _ENDS_SECTION = "0123"
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
-class _Branch(NamedTuple):
-    digest: str
-    start: int
-    end: int
-    children: tuple[_Branch, ...] = ()
+class _Level(NamedTuple):
+    """How many digits of a node's digest are written, and what stands before each child."""
+
+    name: str
+    digits: int
+    separator: str
+
+
+_DOCUMENTS = _Level("document", 64, "/")
+_SECTIONS = _Level("section", 16, "|")
+_PARAGRAPHS = _Level("paragraph", 16, ",")
+# Sentences are compared only within the differing paragraphs of two texts, and by length too.
+_SENTENCE_DIGITS = 10
+
+# A node while a tree is built: its whole digest, its length, and how its subtree is written.
+_Node = tuple[str, int, str]
+# A node while trees are compared: its start and end in the text, and how its subtree is written.
+_Branch = tuple[int, int, str]
 
 
 def fingerprint_documents(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -47,7 +65,7 @@ def fingerprint_documents(docs: DataFrame, text: str = "text") -> DataFrame:
     have equal fingerprints. An empty table stays empty.
     """
     printed = docs.withColumn("fingerprint", fingerprint(text))
-    return printed.withColumn("root", F.substring_index("fingerprint", "/", 1))
+    return printed.withColumn("root", F.substring_index("fingerprint", ":", 1))
 
 
 def fingerprint(text: str = "text") -> Column:
@@ -56,7 +74,7 @@ def fingerprint(text: str = "text") -> Column:
 
 
 def likeness(first: Column | str, second: Column | str) -> Column:
-    """The share of both texts' code points in paragraphs that they have in common, from 0 to 1.
+    """The share of both texts' code points in sentences that they have in common, from 0 to 1.
 
     Equal roots give 1, two empty texts too. The result is null if either fingerprint is.
     """
@@ -66,7 +84,7 @@ def likeness(first: Column | str, second: Column | str) -> Column:
 def changed_spans(old: Column | str, new: Column | str) -> Column:
     """The stretches of the new text that the old one lacks, in code points, end exclusive.
 
-    Swap the arguments for what was removed. A paragraph that only moved changes the root but is
+    Swap the arguments for what was removed. A sentence that only moved changes the root but is
     no change here. The result is null if either fingerprint is.
     """
     return _per_row(_changed_spans, _SPANS, old, new)
@@ -83,80 +101,81 @@ def _per_row(function: Callable[..., Any], kind: pa.DataType, *texts: Column | s
     return F.arrow_udf(apply, from_arrow_type(kind))(*texts)
 
 
-def _digest(level: str, content: str) -> str:
-    """The level is hashed too, so that no paragraph can pass for a section."""
-    return sha256(f"{level}:{content}".encode()).hexdigest()
+def _fingerprint(text: str) -> str:
+    sections = [_parent(_SECTIONS, paragraphs) for paragraphs in _sections(text)]
+    return _parent(_DOCUMENTS, sections)[2]
 
 
-def _fingerprint(text: str) -> str:
-    digests, branches = [], []
-    for section in _sections(text):
-        digests.append(_digest("section", "".join(digest for digest, _ in section)))
-        leaves = ",".join(f"{digest[:_BRANCH_DIGITS]}:{length}" for digest, length in section)
-        branches.append(f"{digests[-1][:_BRANCH_DIGITS]}={leaves}")
-    return "/".join([_digest("document", "".join(digests)), *branches])
+def _leaf(sentence: str) -> _Node:
+    digest = sha256(b"sentence:" + sentence.encode()).hexdigest()
+    return digest, len(sentence), f"{digest[:_SENTENCE_DIGITS]}:{len(sentence)}"
 
 
-def _sections(text: str) -> Iterator[list[tuple[str, int]]]:
-    """The digest and length of every paragraph, section by section."""
+def _parent(level: _Level, children: list[_Node]) -> _Node:
+    """The level is hashed too, so that no paragraph can pass for a section."""
+    digests, lengths, written = zip(*children) if children else ((), (), ())
+    digest, length = sha256(f"{level.name}:{''.join(digests)}".encode()).hexdigest(), sum(lengths)
+    return digest, length, level.separator.join([f"{digest[: level.digits]}:{length}", *written])
+
+
+def _sections(text: str) -> Iterator[list[_Node]]:
+    """The paragraphs, section by section."""
     section, is_over = [], False
     for paragraph in _PARAGRAPH.findall(text):
         if section and (is_over or _HEADING.match(paragraph)):
             yield section
             section = []
-        digest = _digest("paragraph", paragraph)
-        section.append((digest, len(paragraph)))
+        node = digest, _, _ = _parent(_PARAGRAPHS, list(map(_leaf, _SENTENCE.findall(paragraph))))
+        section.append(node)
         is_over = digest[-1] in _ENDS_SECTION or paragraph.count("\n") > 1
     if section:
         yield section
 
 
-def _tree(printed: str) -> _Branch:
-    root, *parts = printed.split("/")
-    sections, position = [], 0
-    for part in parts:
-        section, _, listed = part.partition("=")
-        leaves = []
-        for leaf in listed.split(","):
-            digest, _, length = leaf.partition(":")
-            leaves.append(_Branch(digest, position, position := position + int(length)))
-        sections.append(_Branch(section, leaves[0].start, position, tuple(leaves)))
-    return _Branch(root, 0, position, tuple(sections))
+def _root(printed: str) -> _Branch:
+    return 0, int(printed.partition(_DOCUMENTS.separator)[0].partition(":")[2]), printed
+
+
+def _children(branches: list[_Branch], level: _Level) -> list[_Branch]:
+    children = []
+    for start, _, written in branches:
+        for child in written.split(level.separator)[1:]:
+            children.append((start, start := start + int(_LENGTH.search(child)[1]), child))
+    return children
 
 
-def _unmatched(branches: Iterable[_Branch], others: Iterable[_Branch]) -> Iterator[_Branch]:
+def _unmatched(branches: list[_Branch], others: list[_Branch]) -> list[_Branch]:
     """The branches without an equal among the others, each of which can match only once."""
-    unused = Counter(other.digest for other in others)
+    unused, left = Counter([written for _, _, written in others]), []
     for branch in branches:
-        unused[branch.digest] -= 1
-        if unused[branch.digest] < 0:
-            yield branch
-
-
-def _new_paragraphs(old_tree: _Branch, new_tree: _Branch) -> Iterator[_Branch]:
-    """Go down from the roots to the sections to the paragraphs, only where the trees differ."""
-    old, new = [old_tree], [new_tree]
-    for _ in ("sections", "paragraphs"):
-        old, new = (
-            [child for branch in _unmatched(own, other) for child in branch.children]
-            for own, other in ((old, new), (new, old))
-        )
+        if unused.get(written := branch[2]):
+            unused[written] -= 1
+        else:
+            left.append(branch)
+    return left
+
+
+def _new_sentences(old_root: _Branch, new_root: _Branch) -> list[_Branch]:
+    """Go down from the roots to the sentences, opening only the branches in which they differ."""
+    old, new = [old_root], [new_root]
+    for level in (_DOCUMENTS, _SECTIONS, _PARAGRAPHS):
+        old, new = _children(_unmatched(old, new), level), _children(_unmatched(new, old), level)
     return _unmatched(new, old)
 
 
 def _likeness(first: str, second: str) -> float:
-    old, new = _tree(first), _tree(second)
-    if old.digest == new.digest:
+    if first == second:
         return 1.0
-    common = new.end - sum(leaf.end - leaf.start for leaf in _new_paragraphs(old, new))
-    return 2 * common / (old.end + new.end)
+    old, new = _root(first), _root(second)
+    common = new[1] - sum(end - start for start, end, _ in _new_sentences(old, new))
+    return 2 * common / (old[1] + new[1])
 
 
 def _changed_spans(old: str, new: str) -> list[dict[str, int]]:
     spans: list[dict[str, int]] = []
-    for leaf in _new_paragraphs(_tree(old), _tree(new)):
-        if spans and spans[-1]["end"] == leaf.start:
-            spans[-1]["end"] = leaf.end
+    for start, end, _ in _new_sentences(_root(old), _root(new)):
+        if spans and spans[-1]["end"] == start:
+            spans[-1]["end"] = end
         else:
-            spans.append({"start": leaf.start, "end": leaf.end})
+            spans.append({"start": start, "end": end})
     return spans

@@ -12,7 +12,13 @@ from nextclose.llm.fingerprints import changed_spans, fingerprint, fingerprint_d
 from tests.llm.corpora import assert_passes_through, odd_documents
 from tests.support import frame
 
-TEXTS = st.lists(st.sampled_from(["a", "é", "\n", "\n", "\r", "# "]), max_size=14).map("".join)
+PIECES = ["a", "é", "\n", "\n", "\r", "# ", ".", "? ", " "]
+TEXTS = st.lists(st.sampled_from(PIECES), max_size=14).map("".join)
+
+
+def sentences_of(text):
+    for paragraph in re.findall(r"[^\n]*(?:\n[\r\n]*)?", text):
+        yield from re.findall(r"(?s).*?(?:[.!?]\s+|\Z)", paragraph)
 
 
 @settings(deadline=None, max_examples=500)
@@ -20,7 +26,7 @@ TEXTS = st.lists(st.sampled_from(["a", "é", "\n", "\n", "\r", "# "]), max_size=
 def test_roots_and_likeness_agree_with_the_texts(first, second):
     prints = [fingerprints._fingerprint(text) for text in (first, second)]
     assert (prints[0].split("/")[0] == prints[1].split("/")[0]) == (first == second)
-    own, other = (Counter(re.findall(r"[^\n]*(?:\n[\r\n]*)?", text)) for text in (first, second))
+    own, other = (Counter(sentences_of(text)) for text in (first, second))
     common = sum(map(len, (own & other).elements()))
     wanted = 2 * common / len(first + second) if first + second else 1
     assert fingerprints._likeness(*prints) == pytest.approx(wanted)
@@ -33,6 +39,20 @@ def test_an_insertion_leaves_other_sections_as_they_were():
     assert len(old) > 20 and len(old - new) <= 1
 
 
+@pytest.mark.parametrize(
+    ("old", "new", "edited"),
+    [
+        ("One. It costs 1.5 now! Three? ", "One. It costs 1.6 now! Three? ", "It costs 1.6 now! "),
+        ("一つ。二つ！三つ", "一つ。四つ！三つ", "四つ！"),
+        ("." * 200_000 + " a", "." * 200_000 + " b", "b"),
+    ],
+    ids=["prose", "full-width stops", "endless stops"],
+)
+def test_an_edit_inside_a_paragraph_is_narrowed_to_its_sentence(old, new, edited):
+    spans = fingerprints._changed_spans(*map(fingerprints._fingerprint, (old, new)))
+    assert [new[span["start"] : span["end"]] for span in spans] == [edited]
+
+
 def test_edits_are_located_from_the_fingerprints_alone(spark):
     old = "# Títle\nfirst\nsecond\n\nthird\nfourth\nlast"
     new = "# Títle\nfirst\n2nd\n\nadded\nthird\nlast"
