@@ -160,8 +160,7 @@ def _matches(texts: DataFrame, patterns: Mapping[str, str], context_words: int =
                 'value', value,
                 'chars', length(gaps[i]) + length(value),
                 'bytes', octet_length(gaps[i]) + octet_length(value),
-                'context', concat(substring_index(gaps[i], ' ', {-context_words - 1}), ' ',
-                                  substring_index(gaps[i + 1], ' ', {context_words + 1})))))[0]"""
+                'context', {_context("gaps[i]", "gaps[i + 1]", context_words)})))[0]"""
         searches.append(f"('{kind}' AS kind, if(size(`{kind}`) > 0, {pieces}, NULL) AS pieces)")
     matches = (
         texts.withColumn("has_digit", F.col("text").rlike("[0-9]"))
@@ -181,6 +180,15 @@ def _matches(texts: DataFrame, patterns: Mapping[str, str], context_words: int =
     )
 
 
+def _context(before: str, after: str, words: int) -> str:
+    """The last words of one text and the first of another, between white space of any kind."""
+    if not words:
+        return "''"
+    first = literal(rf"(?U)\A\S*+(?:\s++\S++){{0,{words}}}+")
+    last_words = f"reverse(regexp_extract(reverse({before}), {first}, 0))"
+    return f"concat({last_words}, ' ', regexp_extract({after}, {first}, 0))"
+
+
 def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
     patterns = dict(PATTERNS)
     if names := sorted(filter(None, policy.names), key=len, reverse=True):

@@ -75,8 +75,10 @@ def test_revealing_terms_are_generalised_or_removed(spark, policy):
     ]
 
 
-def test_disclosure_is_mutual_information_over_information_content(spark):
-    found = revealing_terms(documents(spark, REVEALING), Policy(max_disclosure=0.01))
+@pytest.mark.parametrize("gap", [" ", "\n", " \t  \xa0 "])
+def test_disclosure_is_mutual_information_over_information_content(spark, gap):
+    texts = [text.replace(" ", gap) for text in REVEALING]
+    found = revealing_terms(documents(spark, texts), Policy(max_disclosure=0.01))
     # The address is in 3 of 40 texts. Of the texts with each term, these shares have it nearby.
     shares = {"quorvex": 3 / 3, "zürichberg": 2 / 3, "the": 3 / 38}
     wanted = {term: math.log(p / (3 / 40)) / -math.log(3 / 40) for term, p in shares.items()}
