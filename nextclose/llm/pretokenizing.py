@@ -7,6 +7,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
@@ -19,11 +20,12 @@ _UNPRINTABLE = [byte for byte in range(256) if byte not in _PRINTABLE]
 BYTE_SYMBOLS = "".join(
     chr(byte if byte in _PRINTABLE else 0x100 + _UNPRINTABLE.index(byte)) for byte in range(256)
 )
+_SYMBOLS = pa.array(list(BYTE_SYMBOLS))
 _SYMBOL_BYTES = {symbol: byte for byte, symbol in enumerate(BYTE_SYMBOLS)}
 
 # A Latin-1 word after at most one blank. It is in normal form already, and every version of
 # Unicode agrees on its letters, digits and lower case.
-_is_plain = re.compile(r"[ \n]?[!-~\xa1-\xff]+").fullmatch
+_PLAIN = r"\A[ \n]?[!-~\xa1-\xff]+\z"
 _LOWER_CASING = [
     {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
@@ -39,6 +41,12 @@ def symbol_bytes(token: str) -> bytes:
         return token.encode()
 
 
+def as_symbols(words: pa.Array) -> pa.Array:
+    """Each word as a byte-level vocabulary spells it, with one symbol for each of its bytes."""
+    symbols = _SYMBOLS.take(batches.bytes_of(words))
+    return pc.binary_join(batches.lists(batches.offsets_of(words), symbols), "")
+
+
 def _steps(stage: dict | None) -> list[dict]:
     return stage.get("normalizers") or stage.get("pretokenizers") or [stage] if stage else []
 
@@ -60,8 +68,8 @@ class WordSplitter:
             case [
                 {"pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
                 {"add_prefix_space": False, "use_regex": False},
-            ] if _steps(spec["normalizer"]) == _LOWER_CASING:
-                self._plain_pattern = regex.compile(pattern)
+            ] if _steps(spec["normalizer"]) == _LOWER_CASING and not regex.match(pattern, " "):
+                self._plain_pattern = regex.compile(f"(?:{pattern})| ")
 
     @staticmethod
     def supports(spec: dict) -> bool:
@@ -76,23 +84,52 @@ class WordSplitter:
         )
 
     def encoder(self, merge: Encoder) -> Encoder:
-        """An encoder of texts, given one of words. Each distinct word of a batch is merged once."""
-        special_ids = pa.array([[n] for n in self._special_ids.values()], pa.list_(pa.int32()))
+        """An encoder of texts, given one of words."""
 
         def encode(texts: pa.Array) -> pa.ListArray:
-            split = list(map(self._split, batches.python_strings(texts)))
-            places = {number: place for place, number in enumerate(self._special_ids.values())}
-            codes = [places.setdefault(word, len(places)) for word in chain.from_iterable(split)]
-            words = pa.array(list(places)[len(special_ids) :], pa.string())
-            ids = pa.concat_arrays([special_ids, merge(words)]).take(np.array(codes, np.int64))
-            return batches.concatenate_runs(batches.offsets_from(list(map(len, split))), ids)
+            is_plain = self._are_plain(texts)
+            plain = self._encode_plain(texts.filter(is_plain), merge) if is_plain.any() else None
+            if plain is None:
+                return self._encode_any(texts, merge)
+            both = pa.concat_arrays([self._encode_any(texts.filter(~is_plain), merge), plain])
+            return both.take(np.argsort(np.argsort(is_plain, stable=True), stable=True))
 
         return encode
 
+    def _are_plain(self, texts: pa.Array) -> np.ndarray:
+        if self._plain_pattern is None:
+            return np.zeros(len(texts), bool)
+        is_plain = pc.match_substring_regex(texts, _PLAIN)
+        for special in self._special_ids:
+            is_plain = pc.and_not(is_plain, pc.match_substring(texts, special))
+        return np.asarray(is_plain)
+
+    def _encode_plain(self, texts: pa.Array, merge: Encoder) -> pa.ListArray | None:
+        """Split all plain words in one search, with blanks around them to tell them apart.
+
+        The result is None if the tokenizer's pattern makes any of those blanks part of a word.
+        """
+        joined = " ".join(["", *batches.python_strings(pc.ascii_ltrim_whitespace(texts)), ""])
+        found = pa.array(self._plain_pattern.findall(joined.lower()), pa.string())
+        is_blank = np.asarray(pc.equal(found, " "))
+        if is_blank.sum() <= len(texts):
+            return None
+        words = found.filter(~is_blank).dictionary_encode()
+        offsets = np.flatnonzero(is_blank) - np.arange(len(texts) + 1)
+        return batches.concatenate_runs(offsets, merge(words.dictionary).take(words.indices))
+
+    def _encode_any(self, texts: pa.Array, merge: Encoder) -> pa.ListArray:
+        """Split text by text, and merge each distinct word once."""
+        split = list(map(self._split, batches.python_strings(texts)))
+        places = {number: place for place, number in enumerate(self._special_ids.values())}
+        special_ids = pa.array([[number] for number in places], pa.list_(pa.int32()))
+        codes = [places.setdefault(word, len(places)) for word in chain.from_iterable(split)]
+        words = pa.array(list(places)[len(special_ids) :], pa.string())
+        ids = pa.concat_arrays([special_ids, merge(words)]).take(np.array(codes, np.int64))
+        return batches.concatenate_runs(batches.offsets_from(list(map(len, split))), ids)
+
     def _split(self, text: str) -> list[str | int]:
         """The words of a text in order, with special tokens as their ids."""
-        if self._plain_pattern and _is_plain(text) and not self._special.search(text):
-            return self._plain_pattern.findall(text.lower().replace("\n", " "))
         words: list[str | int] = []
         for part in filter(None, self._special.split(text)):
             if part in self._special_ids:

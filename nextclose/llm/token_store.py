@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from functools import lru_cache
 from hashlib import sha256
 from itertools import chain, pairwise
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ from pyspark.sql import functions as F
 
 from nextclose.llm import batches, chunks
 from nextclose.llm.corpus import column, text_of
-from nextclose.llm.pretokenizing import BYTE_SYMBOLS, WordSplitter
+from nextclose.llm.pretokenizing import WordSplitter, as_symbols
 from nextclose.session import ship_package, task_count
 from nextclose.sources import storage
 
@@ -176,12 +177,14 @@ def read_tokens(
 def _library_encoder(definition: str) -> chunks.Encoder:
     """The library's encoding of texts, kept per Python worker and asked once per distinct word."""
     spec, tokenizer = json.loads(definition), chunks.load_tokenizer(definition)
-    tokenize = tokenizer.model.tokenize
+    tokenize, id_of = tokenizer.model.tokenize, attrgetter("id")
 
     def encode_words(words: pa.Array) -> pa.ListArray:
-        spelled = (word.encode().decode("latin-1") for word in batches.python_strings(words))
-        ids = ([token.id for token in tokenize(word.translate(BYTE_SYMBOLS))] for word in spelled)
-        return pa.array(ids, pa.list_(pa.int32()), size=len(words))
+        ids, offsets = [], [0]
+        for word in batches.python_strings(as_symbols(words)):
+            ids += map(id_of, tokenize(word))
+            offsets.append(len(ids))
+        return batches.lists(offsets, np.array(ids, np.int32))
 
     def encode(texts: pa.Array) -> pa.ListArray:
         strings = batches.python_strings(texts)

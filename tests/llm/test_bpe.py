@@ -52,6 +52,15 @@ def test_every_latin_character_and_words_of_any_length(name):
     assert_like_the_library(name, texts)
 
 
+@pytest.mark.parametrize("pattern", [r" ?\p{L}+|[^\s\p{L}]", r"\p{L}+|\s+", r"\p{N}+"])
+def test_patterns_that_keep_blanks_or_drop_whole_words(pattern):
+    spec = json.loads(chunks.read_tokenizer())
+    spec["pre_tokenizer"]["pretokenizers"][0]["pattern"] = {"Regex": pattern}
+    definition, texts = json.dumps(spec), ["One day, 12 Äpfel\nfell", "日本 and 3"]
+    wanted = chunks.load_tokenizer(definition).encode_batch(texts, add_special_tokens=False)
+    assert bpe.Codec(definition).encode(pa.array(texts)).to_pylist() == [e.ids for e in wanted]
+
+
 def test_byte_level_ids_decode_to_the_very_text():
     _, codec, _ = tokenizers("byte_bpe_50k.json")
     texts = [*ODD_TEXTS[1:], prose(1, 2000)]
