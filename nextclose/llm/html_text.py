@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from nextclose.llm.batches import in_batches, python_strings
 from nextclose.llm.corpus import text_of
+from nextclose.llm.html_styles import Cascade, Place
 from nextclose.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, Element, build_tree
 
 # Elements whose content a browser does not show.
@@ -32,8 +33,6 @@ MAX_TABLE_WIDTH = 1000
 MAX_SPAN = 100
 
 _BLANKS = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
-_DECLARATION = re.compile(r"(?<![\w-])(display|visibility|white-space|text-align)\s*:\s*([\w-]+)")
-_SHEET_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 _NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
 
 
@@ -43,8 +42,8 @@ def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
     Blocks begin a line, and paragraphs, headings, lists and tables stand between blank lines.
     List items get markers and indentation, and table cells are padded into columns. Left out is
     what a browser hides: the head, scripts, comments, closed dialogs and details, and elements
-    hidden by an attribute, an inline style or a style rule for a tag, class or id. Navigation and
-    footers are visible, so they stay.
+    hidden by an attribute, an inline style or the page's style sheets. Navigation and footers are
+    visible, so they stay. So does a body that is hidden as a whole, which a script would reveal.
 
     Null, empty and all-hidden pages give the empty text; malformed markup never fails. Each row is
     rendered by itself, so repeated rows get equal texts and an empty table stays empty.
@@ -55,7 +54,10 @@ def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
 def render(html: str) -> str:
     """The visible text of one page."""
     root, sheets = build_tree(html)
-    return "\n".join(_Layout(sheets).lines_of(root, _Inherited()))
+    cascade, place, (body,) = Cascade(sheets), Place(), root.children
+    for element in root, body:
+        _, place = cascade.resolve(element, place)
+    return "\n".join(_Layout(cascade).lines_of(body, _Inherited(place)))
 
 
 def _render_batch(pages: pa.Array) -> pa.Array:
@@ -63,6 +65,7 @@ def _render_batch(pages: pa.Array) -> pa.Array:
 
 
 class _Inherited(NamedTuple):
+    place: Place
     is_visible: bool = True
     keeps_blanks: bool = False
     in_list: bool = False
@@ -119,12 +122,8 @@ class _Flow:
 class _Layout:
     """Renders the elements of one page under its style rules."""
 
-    def __init__(self, sheets: Iterable[str]) -> None:
-        self._rules: dict[str, dict[str, str]] = defaultdict(dict)
-        for selectors, body in _style_rules(sheets):
-            if declared := dict(_DECLARATION.findall(body.lower())):
-                for selector in selectors.split(","):
-                    self._rules[selector.strip()] |= declared
+    def __init__(self, cascade: Cascade) -> None:
+        self._cascade = cascade
 
     def lines_of(self, element: Element, state: _Inherited) -> list[str]:
         """The content of an element, laid out by itself."""
@@ -132,34 +131,20 @@ class _Layout:
         self._fill(flow, element, state)
         return flow.finish()
 
-    def _style(self, element: Element) -> dict[str, str]:
-        """What is declared for an element; the more specific overrides the less."""
-        tag, attributes, style = element.tag, element.attributes, {}
-        if "hidden" in attributes or tag == "dialog" and "open" not in attributes:
-            style["display"] = "none"
-        if self._rules:
-            names = [f".{name}" for name in attributes.get("class", "").split()]
-            own = f"#{attributes.get('id', '')}"
-            for selector in (tag, *names, *(tag + name for name in names), own, tag + own):
-                style |= self._rules.get(selector, {})
-        if "style" in attributes:
-            style.update(_DECLARATION.findall(attributes["style"].lower()))
-        return style
-
     def _shown(
         self, parent: Element, state: _Inherited
     ) -> Iterator[tuple[Element | str, dict[str, str], _Inherited]]:
         """The children that take up room, with their style and what they hand down."""
         is_folded = parent.tag == "details" and "open" not in parent.attributes
-        for place, child in enumerate(parent.children):
+        for number, child in enumerate(parent.children):
             if isinstance(child, str):
                 if state.is_visible and not is_folded:
-                    opens_pre = place == 0 and parent.tag in _PREFORMATTED
+                    opens_pre = number == 0 and parent.tag in _PREFORMATTED
                     yield child.removeprefix("\n") if opens_pre else child, {}, state
             elif child.tag not in _UNSEEN and not (is_folded and child.tag != "summary"):
-                style = self._style(child)
-                if style.get("display") != "none":
-                    yield child, style, _inherit(state, child.tag, style)
+                style, place = self._cascade.resolve(child, state.place)
+                if _is_displayed(child, style):
+                    yield child, style, _inherit(state, place, child.tag, style)
 
     def _fill(self, flow: _Flow, parent: Element, state: _Inherited) -> None:
         number = _number(parent, "start", 1)
@@ -217,17 +202,16 @@ class _Layout:
                 yield from self._parts(child, tags, inner, outside)
 
 
-def _style_rules(sheets: Iterable[str]) -> Iterator[tuple[str, str]]:
-    """The selectors and body of each rule that is not inside a condition such as ``@media``."""
-    for sheet in sheets:
-        parts, depth = re.split(r"([{}])", _SHEET_COMMENT.sub("", sheet)), 0
-        for before, brace, after in zip(parts[::2], parts[1::2], parts[2::2]):
-            if brace == "{" and depth == 0:
-                yield before.rpartition(";")[2], after
-            depth = depth + 1 if brace == "{" else max(depth - 1, 0)
+def _is_displayed(element: Element, style: dict[str, str]) -> bool:
+    if "display" in style:
+        return style["display"] != "none"
+    is_closed = element.tag == "dialog" and "open" not in element.attributes
+    return not is_closed and "hidden" not in element.attributes
 
 
-def _inherit(state: _Inherited, tag: str, style: dict[str, str]) -> _Inherited:
+def _inherit(state: _Inherited, place: Place, tag: str, style: dict[str, str]) -> _Inherited:
+    if place is not state.place:
+        state = state._replace(place=place)
     if style.get("visibility") in ("visible", "hidden", "collapse"):
         state = state._replace(is_visible=style["visibility"] == "visible")
     if "white-space" in style or tag in _PREFORMATTED:

@@ -61,7 +61,7 @@ class Element:
 
 
 def build_tree(html: str) -> tuple[Element, list[str]]:
-    """The root element of any text, however malformed, and the page's style sheets."""
+    """The root of any text, however malformed, whose one child is the body; and its sheets."""
     tree, sheets, position = _OpenElements(), [], 0
     html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\0", "")
     while markup := _MARKUP.search(html, position):
@@ -77,7 +77,7 @@ def build_tree(html: str) -> tuple[Element, list[str]]:
             raw = html[position : _RAW_TEXT_END[tag].search(html, position).start()]
             position += len(raw)
             tree.add_text(raw, has_references=tag == "textarea")
-            if tag == "style":
+            if tree.is_in_screen_sheet():
                 sheets.append(raw)
     tree.add_text(html[position:])
     return tree.root, sheets
@@ -87,9 +87,16 @@ class _OpenElements:
     """The path from the root to the element that is being filled."""
 
     def __init__(self) -> None:
-        self.root = Element("html")
-        self._path = [self.root]
-        self._tags = ["html"]
+        self._path = [Element("body")]
+        self._tags = ["body"]
+        self.root = Element("html", children=[*self._path])
+
+    def is_in_screen_sheet(self) -> bool:
+        """Whether the innermost element is a style sheet that applies on every screen."""
+        if self._tags[-1] != "style" or "template" in self._tags:
+            return False
+        media = self._path[-1].attributes.get("media", "").lower().split(",")
+        return any(medium.strip() in ("", "all", "screen") for medium in media)
 
     def add_text(self, text: str, has_references: bool = True) -> None:
         if has_references and "&" in text:
@@ -100,8 +107,12 @@ class _OpenElements:
 
     def start(self, tag: str, attributes: str) -> bool:
         """Handle a start tag, and tell whether its element stays open."""
+        pairs = reversed(_ATTRIBUTE.findall(attributes)) if attributes else ()
+        element = Element(tag, {name.lower(): "".join(value) for name, *value in pairs})
         # These three are always implied. What belongs in the head is invisible wherever it is.
         if tag in ("html", "head", "body"):
+            if implied := {"html": self.root, "body": self._path[0]}.get(tag):
+                implied.attributes = element.attributes | implied.attributes
             return False
         if tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag], outermost=True)
@@ -109,8 +120,6 @@ class _OpenElements:
             self._close({"p"}, _SCOPE)
         if tag in CELLS and self._find({"tr"}, _TABLE_SCOPE) is None:
             self._open(Element("tr"))
-        pairs = reversed(_ATTRIBUTE.findall(attributes)) if attributes else ()
-        element = Element(tag, {name.lower(): "".join(value) for name, *value in pairs})
         is_foreign = attributes.endswith("/") and not {"svg", "math"}.isdisjoint([tag, *self._tags])
         if tag in _VOID or is_foreign:
             self._path[-1].children.append(element)
@@ -124,6 +133,8 @@ class _OpenElements:
             self._path[-1].children.append(Element(tag))
         elif tag in _TABLE_PARTS or tag in _TABLE_SCOPE:
             self._close({tag}, _TABLE_SCOPE)
+        elif tag in HEADINGS:
+            self._close(HEADINGS, _SCOPE)
         elif tag in _INLINE_SCOPE:
             self._close({tag}, _SCOPE | LISTS if tag == "li" else _SCOPE)
         else:

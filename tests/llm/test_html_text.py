@@ -31,6 +31,45 @@ CASES = {
         '</style><p>a<i class="big ad">x</i><i id=x>x</i><b class="ad on">b</b>',
         "a\nb",
     ),
+    "the later rule wins": (
+        '<style>.off {display:none} .on {display:block}</style><p class="on off">a',
+        "a",
+    ),
+    "the more specific rule wins": (
+        "<style>.tab.on, #b {display:block} .tab {display:none}</style>"
+        '<p class="tab on">a<p class=tab>x<p class=tab id=b>b',
+        "a\n\nb",
+    ),
+    "an important rule beats an inline style": (
+        "<style>.no {display: none !important} .off {display:none}</style>"
+        '<p class=no style="display:block">x<p class=off style="display:block">a',
+        "a",
+    ),
+    "rules for descendants and children": (
+        "<style>NAV .sub, div>b {display:none}</style>"
+        "<nav>a<i><i class=sub>x</i></i></nav><div><b>x</b><i class=sub><b>b</b></i></div>",
+        "a\nb",
+    ),
+    "rules for attributes": (
+        """<style>[data-off], i[role='note'], .all * {display:none}</style>"""
+        "<b data-off>x</b><i role=note>x</i><i role=main class=all>a<b>x</b></i>",
+        "a",
+    ),
+    "rules below the root, which itself stays": (
+        "<html class=js><style>body, .js > body.home .old {display:none}</style>"
+        "<body class=home>a<p class=old>x",
+        "a",
+    ),
+    "conditional selectors do not apply": (
+        "<style>p:hover, h1 + p, :is(a, p, b) i, p[x^=y], {display:none}</style><p>a",
+        "a",
+    ),
+    "sheets for print and in templates do not apply": (
+        "<style media=print>p {display:none}</style><template><style>p {display:none}</style>"
+        '</template><style media="print, screen"><!-- b {display:none} --></style><p>a<b>x',
+        "a",
+    ),
+    "any heading's end tag ends a heading": ("<h1 hidden>x</h2><p>a", "a"),
     "closed details and dialogs": (
         "<details><summary>a</summary>x</details><details open>b</details><dialog>x</dialog>",
         "a\nb",
@@ -84,6 +123,11 @@ def test_endless_markup_ends():
     assert render("a" + "<b x='" * 50_000) == render("a" + "<!--" * 50_000) == "a"
 
 
+def test_long_selectors_and_many_rules_are_matched_without_backtracking():
+    rules = "div " * 60 + "b {display:none}" + "div i {display:inline}" * 5000
+    assert render(f"<style>{rules}</style>" + "<div>" * 100 + "<i>a</i><b>x</b>" * 500) == "a" * 500
+
+
 def test_odd_rows_are_rendered_and_an_empty_table_stays_empty(spark):
     docs = odd_documents(spark)
     pages = docs.selectExpr("*", "'<p>' || text AS html")
