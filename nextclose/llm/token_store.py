@@ -16,6 +16,7 @@ attempt. What a lost executor leaves behind is thus never referred to.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -89,7 +90,8 @@ def write_tokens(
     their text. Other columns are not stored. An empty table gives a store without documents.
 
     Args:
-        path: On a file system that both Spark and PyArrow can reach from every executor.
+        path: On a file system that both Spark and PyArrow can reach from every executor. For an
+            object store PyArrow finds its own credentials; it does not see Hadoop's settings.
         tokenizer_path: Any JSON file of the ``tokenizers`` library. The default is
             ``$TOKENIZER_DIR/word_bpe_49k.json``.
     """
@@ -109,7 +111,7 @@ def write_tokens(
         lambda batch: pa.array(serialize(batch), pa.binary()), F.col("text"), "binary"
     )
     samples = [bytes(row[0]) for row in _sample(texts, compression).select(as_bytes).collect()]
-    folder = storage.full_uri(spark, storage.child(path, "frames"))
+    folder = arrow_uri(storage.full_uri(spark, storage.child(path, "frames")))
     layout = _Format(folder, id_type, _train_dictionary(samples, compression))
     storage.write_bytes(spark, storage.child(path, "dictionary.zdict"), layout.dictionary)
 
@@ -149,7 +151,7 @@ def read_tokens(
     if manifest is None:
         raise FileNotFoundError(f"{path} is not a finished token store")
     layout = _Format(
-        storage.full_uri(spark, storage.child(path, "frames")),
+        arrow_uri(storage.full_uri(spark, storage.child(path, "frames"))),
         manifest["id_type"],
         storage.read_bytes(spark, storage.child(path, "dictionary.zdict")),
     )
@@ -173,6 +175,11 @@ def read_tokens(
     return placed.mapInArrow(read, f"doc_id {key}, start long, n_tokens long, token_ids {ids}")
 
 
+def arrow_uri(hadoop_uri: str) -> str:
+    """The same place under the scheme that PyArrow knows it by."""
+    return re.sub(r"\As3[an]://", "s3://", hadoop_uri)
+
+
 @lru_cache(maxsize=1)
 def _library_encoder(definition: str) -> chunks.Encoder:
     """The library's encoding of texts, kept per Python worker and asked once per distinct word."""

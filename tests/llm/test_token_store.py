@@ -11,7 +11,7 @@ import pytest
 import zstandard
 
 from nextclose.llm import chunks
-from nextclose.llm.token_store import read_tokens, write_tokens
+from nextclose.llm.token_store import arrow_uri, read_tokens, write_tokens
 from tests.llm.corpora import documents, odd_documents, prose, unordered
 from tests.support import tuples
 
@@ -69,6 +69,11 @@ def test_leftovers_are_ignored_and_a_wrong_dictionary_is_refused(spark, store, t
         write_tokens(documents(spark, ["text"]), str(store), END)
 
 
+def test_only_the_scheme_of_an_object_store_is_renamed():
+    assert arrow_uri("s3a://made-up/s3a://x") == "s3://made-up/s3a://x"
+    assert arrow_uri("hdfs://made-up/tokens") == "hdfs://made-up/tokens"
+
+
 def test_odd_rows_and_wide_ids_are_stored_and_an_empty_table_too(spark, tmp_path, encoded):
     docs, end = odd_documents(spark), 70_000
     write_tokens(docs, str(tmp_path / "odd"), end)
