@@ -5,8 +5,9 @@ from itertools import groupby
 
 import pytest
 
+from nextclose.llm import mixing
 from nextclose.llm.mixing import mix_sources, plan_mix
-from tests.llm.corpora import assert_passes_through, documents, odd_documents, words_of
+from tests.llm.corpora import assert_passes_through, documents, odd_documents, unordered, words_of
 
 RESULTS = ["size", "target", "copies"]
 
@@ -59,5 +60,12 @@ def test_odd_rows_are_planned_and_an_empty_table_stays_empty(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_a_corpus_too_large_to_broadcast_gets_the_same_draw(spark, monkeypatch):
+    docs = odd_documents(spark, long_words=200)
+    wanted = unordered(plan_mix(docs).collect())
+    monkeypatch.setattr(mixing, "_MAX_BROADCAST_STRETCHES", 0)
+    assert unordered(plan_mix(docs.hint("merge")).collect()) == wanted
+
+
 def test_a_corpus_without_words_gives_nothing(spark):
     assert mix_sources(documents(spark, [None, " "]), {"web": 1}).count() == 0
