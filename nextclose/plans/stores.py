@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,8 +12,9 @@ from nextclose.jobs import Output, job
 from nextclose.operators.bars import instrument_returns
 from nextclose.operators.columns import derive, null_non_finite, project, summarize
 from nextclose.operators.macro import daily_releases, vintages
+from nextclose.sources.stored_series import PREVIOUS_FACT, SeriesView, StoredSeries
 from nextclose.sources.stored_tables import KeyedTable, Partitioning, StoredView, View
-from nextclose.sources.tables import BAR_VALUES, MACRO_OBSERVATIONS, STOCK_BARS
+from nextclose.sources.tables import BAR_VALUES, MACRO_OBSERVATIONS, STOCK_BARS, STOCK_SERIES
 
 BAR_PARTITIONS = Partitioning(("ticker",), "trade_date")
 MACRO_HISTORY = View(
@@ -22,12 +24,12 @@ MACRO_HISTORY = View(
     key=(*MACRO_OBSERVATIONS.key, "version_no"),
     partitioning=Partitioning(("series",), "obs_date", period="yyyy"),
 )
-STOCK_RETURNS = View(
+STOCK_RETURNS = SeriesView(
+    STOCK_SERIES,
     resolve=STOCK_BARS.current,
     compute=instrument_returns,
-    group=("ticker",),
-    key=STOCK_BARS.key,
-    partitioning=Partitioning(("ticker",)),
+    reach=PREVIOUS_FACT,
+    usable="close_price > 0",
     differs="abs(new.stock_return - old.stock_return) > 1e-12D",
 )
 
@@ -102,15 +104,14 @@ def stock_returns_refresh(
     changes the next bar's return. Refreshing again finds nothing to change.
     """
     output = Output(spark, output_dir)
-    returns = StoredView(spark, output.path("stock_returns"), STOCK_RETURNS)
+    returns = StoredSeries(spark, output.path("stock_returns"), STOCK_RETURNS)
     bars = STOCK_BARS.read(spark, data_dir)
     deliveries = project(bars, *STOCK_BARS.key, *STOCK_BARS.arrival, "close_price")
     if not returns.exists():
         returns.absorb(deliveries.where(f"fetched_at < {literal(cutoff)}"))
 
     recent = deliveries.where(f"fetched_at >= {literal(cutoff)}")
-    changes = output.table("stock_return_changes", returns.changes(recent))
-    returns.absorb(recent, changes)
+    changes = returns.absorb(recent, publish=partial(output.table, "stock_return_changes"))
     return project(
         changes,
         *STOCK_BARS.key,

@@ -208,7 +208,6 @@ class View:
         partitioning: Of facts and result alike, by columns of ``group``.
         grows_only: Whether each group is one row that never goes away. Such rows are upserted
             without first being compared with the stored ones.
-        differs: When a stored row needs updating, as a condition on the structs ``old``, ``new``.
     """
 
     resolve: Transform
@@ -217,7 +216,6 @@ class View:
     key: tuple[str, ...]
     partitioning: Partitioning
     grows_only: bool = False
-    differs: str = "NOT (old <=> new)"
 
 
 class StoredView:
@@ -241,21 +239,16 @@ class StoredView:
         """The stored result."""
         return self.result.read()
 
-    def changes(self, batch: DataFrame) -> DataFrame:
-        """What absorbing a batch would change in the stored result."""
-        stored = self.result.read(self._groups(batch))
-        return compare_versions(stored, self._recomputed(batch), self.view.key, self.view.differs)
-
-    def absorb(self, batch: DataFrame, changes: DataFrame | None = None) -> None:
-        """Take in a batch of deliveries. Pass its :meth:`changes` if they are already at hand."""
+    def absorb(self, batch: DataFrame) -> None:
+        """Take in a batch of deliveries."""
         facts = self.view.resolve(batch).persist()
         try:
-            if changes is not None:
-                update = partial(self.result.apply, changes)
-            elif self.view.grows_only or not self.result.exists():
-                update = partial(self.result.upsert, self._recomputed(facts))
+            rows = self._recomputed(facts)
+            if self.view.grows_only or not self.result.exists():
+                update = partial(self.result.upsert, rows)
             else:
-                update = partial(self.result.apply, self.changes(facts))
+                stored = self.result.read(self._groups(facts))
+                update = partial(self.result.apply, compare_versions(stored, rows, self.view.key))
             # The update was planned on the facts committed so far, so the writes are independent.
             side_by_side(self.spark, update, partial(self.facts.append, facts))
         finally:

@@ -17,6 +17,7 @@ from nextclose.operators.deliveries import last_rows
 from nextclose.operators.evaluation import actual_vs_predicted
 from nextclose.operators.features import index_target
 from nextclose.sources.storage import materialize
+from nextclose.sources.stored_series import LAST_TWO_FACTS, NEXT_FACT, SeriesView, StoredSeries
 from nextclose.sources.stored_tables import Partitioning, StoredView, Transform, View
 from nextclose.sources.tables import (
     FORECAST_LOG,
@@ -41,12 +42,13 @@ def _follow(
     data_dir: str,
     output_dir: str | None,
     name: str,
-    view: View,
+    view: View | SeriesView,
     prepare: Transform = lambda deliveries: deliveries,
 ) -> DataFrame:
     output = Output(spark, output_dir)
     deliveries = read_feed_stream(spark, feed, data_dir, output.path(name))
-    stored = StoredView(spark, output.path(name), view)
+    store = StoredSeries if isinstance(view, SeriesView) else StoredView
+    stored = store(spark, output.path(name), view)
     return catch_up(prepare(deliveries), stored, output.path(name, "checkpoint"))
 
 
@@ -165,8 +167,7 @@ def stream_index_labels(
         )
         return direction_label(labelled)
 
-    index = INDEX_SERIES.by
-    view = View(INDEX_LEVELS.current, labels, index, INDEX_LEVELS.key, Partitioning(index))
+    view = SeriesView(INDEX_SERIES, INDEX_LEVELS.current, labels, NEXT_FACT)
     return _follow(spark, INDEX_LEVELS, data_dir, output_dir, "index_labels", view)
 
 
@@ -178,7 +179,7 @@ def stream_macro_latest(
 
     def newest(figures: DataFrame) -> DataFrame:
         along = project(
-            figures.where("obs_value IS NOT NULL"),
+            figures,
             "series",
             "obs_date",
             "obs_value",
@@ -189,8 +190,14 @@ def stream_macro_latest(
         )
         return along.where("next_date IS NULL").drop("next_date")
 
-    series = MACRO_SERIES.by
-    view = View(MACRO_OBSERVATIONS.current, newest, series, series, Partitioning(series))
+    view = SeriesView(
+        MACRO_SERIES,
+        MACRO_OBSERVATIONS.current,
+        newest,
+        LAST_TWO_FACTS,
+        usable="obs_value IS NOT NULL",
+        period="year",
+    )
     return _follow(spark, MACRO_OBSERVATIONS, data_dir, output_dir, "macro_latest", view)
 
 

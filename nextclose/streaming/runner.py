@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from nextclose.sources import storage
+from nextclose.sources.stored_series import StoredSeries
 from nextclose.sources.stored_tables import StoredView
 from nextclose.sources.tables import Feed
 
+Stored = StoredView | StoredSeries
+
 BACKLOG_BATCHES = 3
 # At the usual 128 MB per file, a batch of a long backlog stays below about a terabyte.
 _MAX_FILES_PER_BATCH = 8192
@@ -74,13 +77,13 @@ def _stage(spark: SparkSession, feed: Feed, data_dir: str, inbox: str, batches:
     return files
 
 
-def write_view_stream(deliveries: DataFrame, view: StoredView, checkpoint: str) -> DataStreamWriter:
+def write_view_stream(deliveries: DataFrame, view: Stored, checkpoint: str) -> DataStreamWriter:
     """A writer that absorbs a stream from any source into a view. Set its trigger and start it."""
     writer = deliveries.writeStream.option("checkpointLocation", checkpoint)
     return writer.foreachBatch(lambda batch, _: view.absorb(batch))
 
 
-def catch_up(deliveries: DataFrame, view: StoredView, checkpoint: str) -> DataFrame:
+def catch_up(deliveries: DataFrame, view: Stored, checkpoint: str) -> DataFrame:
     """Absorb all that has arrived since the last run, stop, and return the stored result."""
     writer = write_view_stream(deliveries, view, checkpoint)
     writer.trigger(availableNow=True).start().awaitTermination()

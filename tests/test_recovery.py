@@ -12,6 +12,7 @@ from nextclose import Study
 from nextclose.jobs import Output
 from nextclose.plans import build, quality, stores, ticks
 from nextclose.plans.datasets import IndexData
+from nextclose.sources.stored_series import StoredSeries
 from nextclose.sources.stored_tables import KeyedTable, Ledger, StoredView
 from nextclose.sources.tables import MACRO_OBSERVATIONS, STOCK_BARS
 from nextclose.streaming import feeds
@@ -135,7 +136,7 @@ def test_late_releases_can_add_and_remove_versions(spark, tmp_path):
 def test_a_refresh_brings_stored_returns_up_to_date_once(spark, rough_dir, tmp_path):
     assert not stores.stock_returns_refresh(spark, rough_dir, str(tmp_path)).isEmpty()
     assert stores.stock_returns_refresh(spark, rough_dir, str(tmp_path)).isEmpty()
-    stored = StoredView(spark, str(tmp_path / "stock_returns"), stores.STOCK_RETURNS).read()
+    stored = StoredSeries(spark, str(tmp_path / "stock_returns"), stores.STOCK_RETURNS).read()
     assert_same_rows(stored.toArrow(), expected(rough_dir, "stock_returns"))
 
 
