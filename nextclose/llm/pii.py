@@ -8,8 +8,8 @@ Sánchez and Batet (2016), the corpus is asked how much each term t tells about
 
 It is 0 for an unrelated term and 1 for one that never occurs away from the entity. A term that
 reaches the threshold is replaced by its generalisation if that stays below it, and else removed.
-Probabilities count documents. A term co-occurs with an entity if it is within a few words of it,
-which keeps the work linear even for a text that lists thousands of addresses.
+Probabilities count documents, and a term co-occurs with an entity wherever in the text it stands.
+Terms are the words that remain in some text with an entity once its entities are masked.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from nextclose.functions.scalars import literal
 from nextclose.llm.corpus import column, free_name, row_key, text_of
 from nextclose.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, lookup
+from nextclose.session import task_count
 from nextclose.sources.storage import materialize
 
 # Each kind's leftmost, non-overlapping matches. Possessive quantifiers and look-behinds change no
@@ -65,9 +66,8 @@ class Policy:
 
     Attributes:
         max_disclosure: The share of an entity's information from which a term is sanitised.
-        min_texts: In how many different texts a term must stand beside an entity. One text, or
+        min_texts: In how many different texts a term must occur with an entity. One text, or
             copies of it, is no evidence.
-        context_words: How many words on either side of an entity count as beside it.
         names: Further entities, such as people or diagnoses; whole words, in any case.
         generalise: From a lower-case term to something broader, or null if there is nothing.
         everywhere: Whether to sanitise revealing terms also in texts that mention no entity.
@@ -76,7 +76,6 @@ class Policy:
 
     max_disclosure: float = 0.9
     min_texts: int = 2
-    context_words: int = 10
     names: Sequence[str] = ()
     generalise: Callable[[Column], Column] = first_letters
     everywhere: bool = False
@@ -128,25 +127,38 @@ def _with_spans(docs: DataFrame, policy: Policy, doc_id: str, text: str) -> tupl
     mentions = _mentions(texts, policy)
     terms = _term_spans(texts, mentions, _revealing_terms(texts, mentions, policy), policy)
     masks = mentions.selectExpr(*_PLACE, "concat('[', upper(kind), ']') AS replacement")
+    placed = _in_order(masks.unionByName(terms))
+    found = materialize(placed.where("kind != 'term' OR end_byte > covered"), "spans")
+
+    key, name = free_name(docs, "row"), free_name(docs, "found")
+    per_row = _per_row(found).toDF(key, name)
+    if found.count() <= policy.max_broadcast_rows:
+        per_row = F.broadcast(per_row)
+    return docs.withColumn(key, row_key(doc_id, text)).join(per_row, key, "left").drop(key), name
 
+
+def _in_order(spans: DataFrame) -> DataFrame:
+    """Add each span's ``place`` in its row, and up to which byte earlier ones have ``covered``."""
     in_order = Window.partitionBy("row").orderBy("start", F.desc("end"), "kind")
     earlier_end = F.max("end_byte").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    placed = masks.unionByName(terms).withColumns(
+    return spans.withColumns(
         {"covered": F.coalesce(earlier_end, F.lit(0)), "place": F.row_number().over(in_order)}
     )
-    found = materialize(placed.where("kind != 'term' OR end_byte > covered"), "spans")
 
-    key, name = free_name(docs, "row"), free_name(docs, "found")
+
+def _per_row(placed: DataFrame) -> DataFrame:
     span = F.struct("start", "end", "kind", "replacement", "first_byte", "end_byte", "covered")
     listed = F.sort_array(F.collect_list(F.struct("place", span.alias("span"))))["span"]
-    per_row = found.groupBy(F.col("row").alias(key)).agg(listed.alias(name))
-    if found.count() <= policy.max_broadcast_rows:
-        per_row = F.broadcast(per_row)
-    return docs.withColumn(key, row_key(doc_id, text)).join(per_row, key, "left").drop(key), name
+    return placed.groupBy("row").agg(listed.alias("spans"))
+
 
+def _only(texts: DataFrame, rows: DataFrame, policy: Policy) -> DataFrame:
+    stored = materialize(rows.select("row").distinct(), "rows")
+    return texts.join(broadcast_if_small(stored, policy.max_broadcast_rows), "row", "left_semi")
 
-def _matches(texts: DataFrame, patterns: Mapping[str, str], context_words: int = 0) -> DataFrame:
-    """One row per match with its place, ``value`` and ``context``, and its row's ``repeats``.
+
+def _matches(texts: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
+    """One row per match with its place and ``value``, and its row's ``repeats``.
 
     A pattern's matches and the gaps between them make up the text, so running sums of their
     lengths give the places.
@@ -159,8 +171,7 @@ def _matches(texts: DataFrame, patterns: Mapping[str, str], context_words: int =
             (value, i) -> named_struct(
                 'value', value,
                 'chars', length(gaps[i]) + length(value),
-                'bytes', octet_length(gaps[i]) + octet_length(value),
-                'context', {_context("gaps[i]", "gaps[i + 1]", context_words)})))[0]"""
+                'bytes', octet_length(gaps[i]) + octet_length(value))))[0]"""
         searches.append(f"('{kind}' AS kind, if(size(`{kind}`) > 0, {pieces}, NULL) AS pieces)")
     matches = (
         texts.withColumn("has_digit", F.col("text").rlike("[0-9]"))
@@ -180,24 +191,15 @@ def _matches(texts: DataFrame, patterns: Mapping[str, str], context_words: int =
     )
 
 
-def _context(before: str, after: str, words: int) -> str:
-    """The last words of one text and the first of another, between white space of any kind."""
-    if not words:
-        return "''"
-    first = literal(rf"(?U)\A\S*+(?:\s++\S++){{0,{words}}}+")
-    last_words = f"reverse(regexp_extract(reverse({before}), {first}, 0))"
-    return f"concat({last_words}, ' ', regexp_extract({after}, {first}, 0))"
-
-
 def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
     patterns = dict(PATTERNS)
     if names := sorted(filter(None, policy.names), key=len, reverse=True):
         quoted = "|".join(r"\Q" + name.replace(r"\E", r"\E\\E\Q") + r"\E" for name in names)
         patterns["name"] = f"(?iu)(?<!{_LETTER})(?:{quoted})(?!{_LETTER})"
-    valid = _matches(texts, patterns, policy.context_words).where(_IS_VALID)
+    valid = _matches(texts, patterns).where(_IS_VALID)
     spelling = f"if(kind IN ('card', 'phone'), array_join({_DIGITS}, ''), lower(value))"
     entity = f"xxhash64(kind, {spelling}) AS entity"
-    return materialize(valid.selectExpr(*_PLACE, entity, "context", "repeats"), "mentions")
+    return materialize(valid.selectExpr(*_PLACE, entity, "repeats"), "mentions")
 
 
 def _terms(text: str) -> Column:
@@ -221,10 +223,10 @@ def _forms(text: str, policy: Policy) -> Column:
 def _revealing_terms(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
     risky = materialize(_disclosures(texts, mentions, policy), "risky")
     risky = broadcast_if_small(risky, policy.max_broadcast_rows)
-    terms = mentions.select(F.explode(_terms("context")).alias("term")).distinct()
+    terms = _unmasked_terms(texts, mentions, policy)
     general = policy.generalise(F.col("term"))
     revealing = terms.withColumn("form", _form(F.col("term"), False)).join(risky, "form")
-    revealing = revealing.withColumn("general", _form(general, True))
+    revealing = revealing.distinct().withColumn("general", _form(general, True))
     unsafe = risky.select(F.col("form").alias("general"), F.lit(True).alias("is_unsafe"))
     judged = lookup(revealing, unsafe, "general", "form", "left", policy.max_broadcast_rows)
     replacement = F.coalesce(F.when(F.isnull("is_unsafe"), general), F.lit("[REDACTED]"))
@@ -232,30 +234,69 @@ def _revealing_terms(texts: DataFrame, mentions: DataFrame, policy: Policy) -> D
     return materialize(decided, "terms")
 
 
-def _disclosures(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
-    """Each ``form`` whose ``disclosure`` of some entity reaches the threshold."""
-    beside = mentions.select(
-        "entity", "row", "repeats", F.explode(_forms("context", policy)).alias("form")
-    )
-    pairs = (
-        beside.distinct()
-        .groupBy("entity", "form")
-        .agg(F.sum("repeats").alias("together"), F.count_distinct("row.text_hash").alias("texts"))
-    )
-    pairs = materialize(pairs.where(F.col("texts") >= policy.min_texts), "pairs")
+def _unmasked_terms(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
+    """Each ``term`` outside the entities of a text that has any, once per text."""
+    blanks = _per_row(_in_order(mentions.withColumn("replacement", F.lit(" "))))
+    if mentions.count() <= policy.max_broadcast_rows:
+        blanks = F.broadcast(blanks)
+    rest = texts.join(blanks, "row").select(_rewrite(F.col("text"), F.col("spans")).alias("rest"))
+    return rest.select(F.explode(_terms("rest")).alias("term"))
+
+
+def _recurring_entities(mentions: DataFrame, policy: Policy) -> DataFrame:
+    """Each ``row`` of each ``entity`` that is in enough texts, and how many are ``with_entity``.
+
+    Entities of the very same rows are disclosed alike, so one stands for all. Versions of a list
+    of thousands of addresses then cost no more than a single address.
+    """
     mentioning = mentions.select("entity", "row", "repeats").distinct()
-    entities = mentioning.groupBy("entity").agg(F.sum("repeats").alias("with_entity"))
-    entities = materialize(entities.where(F.col("with_entity") >= policy.min_texts), "entities")
+    counted = mentioning.groupBy("entity").agg(
+        F.sum("repeats").alias("with_entity"),
+        F.count_distinct("row.text_hash").alias("texts"),
+        F.bit_xor(F.xxhash64("row")).alias("rows_hash"),
+    )
+    alike = counted.where(F.col("texts") >= policy.min_texts).groupBy("rows_hash", "with_entity")
+    entities = materialize(alike.agg(F.min("entity").alias("entity")).drop("rows_hash"), "entities")
+    rows = lookup(mentioning, entities, "entity", "row", "inner", policy.max_broadcast_rows)
+    return materialize(rows.drop("repeats"), "recurring")
 
+
+def _counted_forms(texts: DataFrame, beside: DataFrame, policy: Policy) -> DataFrame:
+    """For each ``form`` that is often enough in ``beside``, how many texts are ``with_form``."""
+    often = beside.groupBy("form").count().where(F.col("count") >= policy.min_texts)
+    candidates = materialize(often.select("form"), "candidates")
     # Few candidates are picked out before all texts' terms are counted, many after.
     occurrences = texts.select(F.explode(_forms("text", policy)).alias("form"))
-    if pairs.count() <= policy.max_broadcast_rows:
-        occurrences = occurrences.join(F.broadcast(pairs.select("form")), "form", "left_semi")
-    forms = materialize(occurrences.groupBy("form").agg(F.count("*").alias("with_form")), "forms")
+    with_form = F.count("*").alias("with_form")
+    if candidates.count() <= policy.max_broadcast_rows:
+        occurrences = occurrences.join(F.broadcast(candidates), "form", "left_semi")
+        return occurrences.groupBy("form").agg(with_form)
+    return occurrences.groupBy("form").agg(with_form).join(candidates, "form")
+
 
-    counted = lookup(pairs, entities, "entity", "form", "inner", policy.max_broadcast_rows)
-    counted = lookup(counted, forms, "form", "entity", "inner", policy.max_broadcast_rows)
+def _disclosures(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
+    """Each ``form`` whose ``disclosure`` of some entity reaches the threshold."""
     content = -F.log(F.col("with_entity") / max(texts.count(), 1))
+    # A form in more texts than this stays below the threshold even if it is in all of the
+    # entity's. Rounding up keeps a form that lies exactly on the bound.
+    reach = F.ceil(F.col("with_entity") * F.exp(content * (1 - policy.max_disclosure)))
+    entities = _recurring_entities(mentions, policy)
+    widest = entities.agg(F.max(reach)).first()[0] or 0
+
+    mentioning = _only(texts, entities, policy)
+    beside = mentioning.select("row", F.explode(_forms("text", policy)).alias("form"))
+    forms = _counted_forms(texts, beside, policy).where(F.col("with_form") <= widest)
+    forms = materialize(forms, "forms")
+    rare = lookup(beside, forms, "form", "row", "inner", policy.max_broadcast_rows)
+    # Dealt by row and form, the pairs of neither a common entity nor a long text meet in one task.
+    rare = rare.repartition(task_count(texts.sparkSession), "row", "form")
+    counted = (
+        lookup(rare, entities, "row", "form", "inner", policy.max_broadcast_rows)
+        .where(F.col("with_form") <= reach)
+        .groupBy("entity", "form", "with_entity", "with_form")
+        .agg(F.count("*").alias("together"), F.count_distinct("row.text_hash").alias("texts"))
+        .where(F.col("texts") >= policy.min_texts)
+    )
     mutual = F.log(F.col("together") / F.col("with_form")) + content
     worst = counted.groupBy("form").agg(F.max(F.try_divide(mutual, content)).alias("disclosure"))
     return worst.where(F.col("disclosure") >= policy.max_disclosure)
@@ -267,17 +308,13 @@ def _term_spans(
     """Where the revealing terms stand. Only texts that hold one are cut into placed terms."""
     known = revealing.select(_form(F.col("term"), False).alias("form"), "replacement")
 
-    def only(rows: DataFrame) -> DataFrame:
-        stored = materialize(rows.select("row").distinct(), "rows")
-        return texts.join(broadcast_if_small(stored, policy.max_broadcast_rows), "row", "left_semi")
-
     def among_revealing(rows: DataFrame, term: Column) -> DataFrame:
         formed = rows.withColumn("form", _form(term, False))
         return lookup(formed, known, "form", "row", "inner", policy.max_broadcast_rows)
 
-    scope = texts if policy.everywhere else only(mentions)
+    scope = texts if policy.everywhere else _only(texts, mentions, policy)
     terms = scope.select("row", F.explode(_terms("text")).alias("term"))
-    placed = _matches(only(among_revealing(terms, F.col("term"))), {"term": _TERM})
+    placed = _matches(_only(texts, among_revealing(terms, F.col("term")), policy), {"term": _TERM})
     return among_revealing(placed, F.lower("value")).select(*_PLACE, "replacement")
 
 

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+from collections import defaultdict
 from dataclasses import replace
 from unittest.mock import Mock
 
@@ -79,12 +80,69 @@ def test_revealing_terms_are_generalised_or_removed(spark, policy):
 def test_disclosure_is_mutual_information_over_information_content(spark, gap):
     texts = [text.replace(" ", gap) for text in REVEALING]
     found = revealing_terms(documents(spark, texts), Policy(max_disclosure=0.01))
-    # The address is in 3 of 40 texts. Of the texts with each term, these shares have it nearby.
-    shares = {"quorvex": 3 / 3, "zürichberg": 2 / 3, "the": 3 / 38}
+    # The address is in 3 of 40 texts. Of the texts with each term, these shares have it too.
+    shares = {"quorvex": 3 / 3, "zürichberg": 3 / 3, "the": 3 / 38}
     wanted = {term: math.log(p / (3 / 40)) / -math.log(3 / 40) for term, p in shares.items()}
     assert {row.term: row.disclosure for row in found.collect()} == pytest.approx(wanted)
 
 
+def test_a_term_reveals_an_entity_from_the_other_end_of_the_text(spark):
+    letters = [f"Dear Quorvex, {'filler ' * words}yours ann@example.com" for words in (50, 5000)]
+    others = [f"Dear filler {number}, yours" for number in range(30)]
+    wanted = [f"Dear [REDACTED], {'filler ' * words}yours [EMAIL]" for words in (50, 5000)]
+    assert texts_of(sanitise(documents(spark, letters + others))) == wanted + others
+
+
+def plain_disclosures(texts, policy):
+    """Every entity against every word of its texts, with nothing left out beforehand."""
+    with_entity, with_term, unmasked = defaultdict(set), defaultdict(set), set()
+    words = [set(re.findall(r"[^\W_]+", text.lower())) for text in texts]
+    for number, text in enumerate(texts):
+        rest = text
+        for kind, start, end in plain_spans(text):
+            value = text[start:end].lower()
+            spelling = re.sub("[^0-9]", "", value) if kind in ("card", "phone") else value
+            with_entity[kind, spelling].add(number)
+            rest = rest[:start] + " " * (end - start) + rest[end:]
+        if rest != text:
+            unmasked.update(re.findall(r"[^\W_]+", rest.lower()))
+        for term in words[number]:
+            with_term[term].add(number)
+    worst = defaultdict(float)
+    for own in with_entity.values():
+        content = math.log(len(texts) / len(own))
+        for term in unmasked & set().union(*(words[number] for number in own)):
+            both = own & with_term[term]
+            if content and len({texts[number] for number in both}) >= policy.min_texts:
+                disclosure = 1 + math.log(len(both) / len(with_term[term])) / content
+                worst[term] = max(worst[term], disclosure)
+    return {term: value for term, value in worst.items() if value >= policy.max_disclosure}
+
+
+@pytest.mark.parametrize("policy", [Policy(), Policy(0.6, min_texts=3, max_broadcast_rows=0)])
+def test_disclosures_are_those_of_all_pairs_in_whole_texts(spark, policy):
+    rng, texts = random.Random(3), []
+    for _ in range(300):
+        words = [f"word{int(rng.paretovariate(0.5))}" for _ in range(60)]
+        for person in {int(rng.paretovariate(0.6)) for _ in range(rng.randint(0, 2))}:
+            words += [f"p{person}@example.com", f"10.0.0.{person}"][: rng.randint(1, 2)]
+            words += rng.sample([f"p{person}", f"town{person // 2}", f"trade{person}"], 2)
+        texts.append(" ".join(rng.sample(words, len(words))))
+    texts += texts[:20]
+    docs = documents(spark, texts)
+    found = revealing_terms(docs.union(docs.where("doc_id < 10")), policy).collect()
+    wanted = plain_disclosures(texts + texts[:10], policy)
+    assert len(found) == len(wanted) > 20
+    assert {row.term: row.disclosure for row in found} == pytest.approx(wanted)
+
+
+def test_versions_of_a_long_address_list_are_judged_whole(spark):
+    addresses = " ".join(f"member{number}@example.com" for number in range(10_000))
+    texts = [f"quorvex {version} {'filler ' * 20}{addresses}" for version in ("old", "new")]
+    found = revealing_terms(documents(spark, texts + ["filler"] * 10))
+    assert [(row.term, row.disclosure) for row in found.collect()] == [("quorvex", 1)]
+
+
 def test_no_step_runs_python_on_the_executors(spark, monkeypatch):
     store = Mock(wraps=pii.materialize)
     monkeypatch.setattr(pii, "materialize", store)
