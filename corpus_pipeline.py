@@ -27,8 +27,8 @@ def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def sanitise_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data and the terms that reveal it, and recount ``n_chars``. Null stays null."""
-    sanitised = pii.sanitise(docs)
+    """Mask personal data and all terms that reveal it, and recount ``n_chars``. Null stays null."""
+    sanitised = pii.sanitise(docs, pii.Policy(everywhere=True))
     if "n_chars" not in docs.columns:
         return sanitised
     return sanitised.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

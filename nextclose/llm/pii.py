@@ -36,6 +36,7 @@ PATTERNS = {
 }
 _LETTER = r"[\p{L}\p{M}\p{N}]"
 _TERM = f"{_LETTER}++"
+_PASSAGE = rf"{_TERM}(?:[^\p{{L}}\p{{M}}\p{{N}}]++{_TERM}){{0,63}}+"
 # A text that fails its kind's cheap test cannot match the pattern.
 _MAY_MATCH = {
     "email": "contains(text, '@')",
@@ -186,6 +187,10 @@ def _matches(texts: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
     ends = once.withColumns(
         {"end": F.sum("chars").over(so_far), "end_byte": F.sum("bytes").over(so_far)}
     )
+    return _with_starts(ends)
+
+
+def _with_starts(ends: DataFrame) -> DataFrame:
     return ends.selectExpr(
         "*", "end - length(value) AS start", "end_byte - octet_length(value) AS first_byte"
     )
@@ -314,10 +319,29 @@ def _term_spans(
 
     scope = texts if policy.everywhere else _only(texts, mentions, policy)
     terms = scope.select("row", F.explode(_terms("text")).alias("term"))
-    placed = _matches(_only(texts, among_revealing(terms, F.col("term")), policy), {"term": _TERM})
+    placed = _placed_words(_only(texts, among_revealing(terms, F.col("term")), policy))
     return among_revealing(placed, F.lower("value")).select(*_PLACE, "replacement")
 
 
+def _placed_words(texts: DataFrame) -> DataFrame:
+    """Every word with its place. Passages are placed first, so that no row per word is shuffled."""
+    term = literal(_TERM)
+    passages = _matches(texts, {"term": _PASSAGE}).withColumn(
+        "marked", F.expr(f"regexp_replace(replace(value, '|', ' '), {term}, '$0|')")
+    )
+    each = f"posexplode(regexp_extract_all(value, {term}, 0)) AS (number, value)"
+    # A mark follows every word, so this is the passage up to a word's end, and `number` marks.
+    so_far = "substring_index(marked, '|', number + 1)"
+    ends = passages.selectExpr("row", "kind", "start", "first_byte", "marked", each).selectExpr(
+        "row",
+        "kind",
+        "value",
+        f"start + length({so_far}) - number AS end",
+        f"first_byte + octet_length({so_far}) - number AS end_byte",
+    )
+    return _with_starts(ends)
+
+
 def _rewrite(text: Column, spans: Column) -> Column:
     """The text with its spans replaced. Cutting bytes takes no scan, unlike cutting code points."""
 

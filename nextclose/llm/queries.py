@@ -78,7 +78,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         written = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(written, ",")
 
-    return pii.find_personal_data(read_table(spark, data_dir)).select(
+    return pii.find_personal_data(read_table(spark, data_dir), pii.Policy(everywhere=True)).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in pii.PATTERNS),
         F.sha2(listed(*pii.PATTERNS), 256).alias("base_sha256"),

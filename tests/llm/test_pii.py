@@ -9,7 +9,8 @@ from unittest.mock import Mock
 
 import pytest
 
-from nextclose.llm import pii
+import corpus_pipeline
+from nextclose.llm import pii, queries
 from nextclose.llm.pii import Policy, find_personal_data, revealing_terms, sanitise
 from nextclose.operators.columns import derive
 from tests.llm.corpora import assert_passes_through, documents, odd_documents
@@ -158,6 +159,19 @@ def test_listed_names_are_protected_everywhere_on_request(spark):
     assert texts_of(sanitise(documents(spark, texts), policy)) == wanted
 
 
+def test_the_query_and_the_pipeline_find_a_term_in_a_text_without_an_entity(spark, tmp_path):
+    # In 2 of its 3 texts the term has the address, which is in 2 of 203: a disclosure of 0.91.
+    alone = "| " + "".join(f"{'é😀|ü|| ' * words}Quorvex,\n" for words in range(70))
+    texts = ["quorvex ann@example.com", "ann@example.com, quorvex", alone, *["filler"] * 200]
+    docs = documents(spark, texts)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    places = ",".join("term:{}:{}".format(*at.span()) for at in re.finditer("Quorvex", alone))
+    rows = sorted(queries.personal_data_spans(spark, str(tmp_path)).collect())
+    assert [row.spans for row in rows[2:]] == [places, *[""] * 200]
+    sanitised = texts_of(corpus_pipeline.sanitise_personal_data(spark, docs, "unused"))
+    assert sanitised[2:] == [alone.replace("Quorvex", "[REDACTED]"), *texts[3:]]
+
+
 def test_overlapping_and_very_many_spans_and_endless_runs(spark):
     cases = {
         "é 10.0.0.1@example.com é": "é [EMAIL] é",
