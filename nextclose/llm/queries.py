@@ -11,7 +11,7 @@ from nextclose.llm.html_text import extract_text
 from nextclose.llm.mixing import plan_mix
 from nextclose.llm.near_duplicates import duplicate_classes
 from nextclose.llm.repetition import measure_repetition
-from nextclose.llm.sharding import assign_shards
+from nextclose.llm.sharding import assign_shards, write_shards
 from nextclose.llm.token_store import read_tokens, write_tokens
 from nextclose.llm.toxicity import fit_toxicity, score_toxicity
 from nextclose.operators.joins import broadcast_if_small
@@ -27,15 +27,24 @@ def _texts(spark: SparkSession, data_dir: str, *others: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's shard and slot, with its size (bytes plus a separator) and checksum."""
+    """Write all documents to shards, and give each one's place, size and checksum as read back.
+
+    The size is that of the text in bytes, plus a separator.
+    """
+    assigned = assign_shards(read_table(spark, data_dir), SHARDS)
+    folder = new_folder(spark, "shards")
+    write_shards(assigned, folder)
     content = text_of().cast("binary")
-    digests = read_table(spark, data_dir).select(
+    digests = {"size": (F.length(content) + 1).cast("long"), "text_crc32": F.crc32(content)}
+    stored = spark.read.schema(assigned.schema).parquet(folder).withColumns(digests)
+    return stored.selectExpr(
         "doc_id",
-        (F.length(content) + 1).cast("long").alias("size"),
-        F.crc32(content).alias("text_crc32"),
-    )
-    return assign_shards(materialize(digests, "digests"), SHARDS).selectExpr(
-        *digests.columns, "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard", "row_number"
+        *digests,
+        "'rows' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
+        "row_number",
     )
 
 

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from nextclose.llm import chunks, queries
-from tests.llm.corpora import words_of
+from tests.llm.corpora import ODD_TEXTS, documents, prose, words_of
 from tests.llm.test_pii import PLAIN_RULES, plain_spans
 from tests.llm.test_repetition import counted
 
@@ -42,6 +42,22 @@ def test_shards_are_even_and_carry_sizes_and_checksums(beside_texts):
         assert (row.size, row.text_crc32) == (len(text.encode()) + 1, crc32(text.encode()))
 
 
+@pytest.mark.parametrize("texts", [[*ODD_TEXTS, prose(1, 60_000)], []], ids=["odd", "empty"])
+def test_the_shards_hold_the_texts_that_are_reported(spark, tmp_path, monkeypatch, texts):
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(queries, "new_folder", lambda spark, label: str(tmp_path / label))
+    rows = queries.document_shards(spark, str(tmp_path)).collect()
+    stored = {}
+    for file in tmp_path.glob("shards/shard=*/*.parquet"):
+        for doc in pq.ParquetFile(file).read().to_pylist():
+            stored[file.parent.name, doc["slot"]] = doc["text"]
+    assert len(stored) == len(rows) == len(texts)
+    for row in rows:
+        assert stored[f"shard={row.shard}", row.slot] == texts[row.doc_id]
+        content = (texts[row.doc_id] or "").encode()
+        assert (row.size, row.text_crc32) == (len(content) + 1, crc32(content))
+
+
 def test_held_out_documents_are_classified_well(spark, sample_dir):
     # The usual sample holds out only six toxic documents, too few to measure recall.
     larger = str(Path(sample_dir).with_name("sf0.1"))
