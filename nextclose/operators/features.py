@@ -73,8 +73,11 @@ def _slot_cells(study: Study, fields: Sequence[str]) -> dict[str, tuple[int, str
 def price_panel(
     listed_bars: DataFrame, study: Study, fields: Sequence[str] = tuple(FIELDS)
 ) -> DataFrame:
-    """Pivot ``constituent_bars`` to one row per index and date, with ``sNN_<field>`` columns."""
-    return widen(listed_bars.repartition("index_code"), SESSION, "slot", _slot_cells(study, fields))
+    """Pivot ``constituent_bars`` to one row per index and date, with ``sNN_<field>`` columns.
+
+    Bars that are partitioned by index or by date are pivoted where they lie.
+    """
+    return widen(listed_bars, SESSION, "slot", _slot_cells(study, fields))
 
 
 def index_target(levels: DataFrame, with_newest: bool = False) -> DataFrame:

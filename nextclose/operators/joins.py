@@ -14,6 +14,8 @@ from nextclose.session import task_count
 from nextclose.sources.storage import materialize
 
 MAX_BROADCAST_ROWS = 1_000_000
+# A row of a broadcast hash table takes about the memory of this many values in an array.
+_VALUES_PER_ROW = 6
 _SALTS = 64
 # Each one is evaluated for every row. A wider pivot is faster gathering a group's rows in a map.
 _MAX_CONDITIONAL_AGGREGATES = 48
@@ -71,10 +73,21 @@ def fan_out(
     spread_by: str,
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
-    """A :func:`salted_join` that counts the subscribers first, and broadcasts them if few."""
-    if subscribers.count() <= max_broadcast_rows:
+    """A :func:`salted_join` that counts the subscribers first, and broadcasts them if few.
+
+    Somewhat more still fit into the same memory as one row of arrays per key.
+    """
+    count = subscribers.count()
+    if count <= max_broadcast_rows:
         return facts.join(F.broadcast(subscribers), key)
-    return salted_join(facts, subscribers, key, spread_by)
+    others = [name for name in subscribers.columns if name != key]
+    if not 0 < count * len(others) <= _VALUES_PER_ROW * max_broadcast_rows:
+        return salted_join(facts, subscribers, key, spread_by)
+    gathered = summarize(subscribers, [key], _all=f"collect_list(struct({quote_all(others)}))")
+    lists = project(gathered, key, **{name: f"_all.{quote(name)}" for name in others})
+    own = (quote(name) for name in dict.fromkeys([key, *facts.columns]))
+    joined = facts.join(F.broadcast(lists), key)
+    return joined.selectExpr(*own, f"inline(arrays_zip({quote_all(others)}))")
 
 
 def join_back(

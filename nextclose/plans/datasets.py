@@ -14,6 +14,7 @@ from nextclose.operators.calendar import calendar_of
 from nextclose.operators.macro import GRID
 from nextclose.operators.profile import GapMonitor
 from nextclose.operators.windows import sort_by_time
+from nextclose.session import task_count
 from nextclose.settings import Study
 from nextclose.sources.storage import materialize
 from nextclose.sources.tables import (
@@ -55,9 +56,12 @@ class IndexData:
         return scan_macro(self.spark, self.data_dir, study.macro_series, study.start, study.end)
 
     def price_panel(self, fields: Sequence[str] = tuple(FIELDS)) -> DataFrame:
-        """Each index's constituents side by side."""
-        listed = constituent_bars(self.bars(), self.listings())
-        return features.price_panel(listed, self.study, fields)
+        """Each index's constituents side by side.
+
+        The bars are dealt out by date first, so their copies for each index are never shuffled.
+        """
+        by_date = self.bars().repartition(task_count(self.spark), "trade_date")
+        return features.price_panel(constituent_bars(by_date, self.listings()), self.study, fields)
 
     def index_target(
         self, monitor: GapMonitor | None = None, with_newest: bool = False
