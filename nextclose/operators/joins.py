@@ -90,6 +90,22 @@ def fan_out(
     return joined.selectExpr(*own, f"inline(arrays_zip({quote_all(others)}))")
 
 
+def sieve(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop most rows that equal no row of ``wanted`` in its columns, without shuffling them.
+
+    This is a Bloom filter: a wanted row sets two bits in one of a fixed number of words, which are
+    broadcast. Every matching row passes, and some others do, so an exact join must follow.
+    """
+    # Equal values of different types hash differently.
+    types = dict(rows.dtypes)
+    key = ", ".join(f"try_cast({quote(name)} AS {types[name]})" for name in wanted.columns)
+    word = f"pmod(xxhash64({key}), {MAX_BROADCAST_ROWS})"
+    bits = f"(shiftleft(1L, hash({key}) & 63) | shiftleft(1L, shiftright(hash({key}), 6) & 63))"
+    words = summarize(project(wanted, _word=word, _bits=bits), ["_word"], _bits="bit_or(_bits)")
+    may_match = F.expr(f"_word = {word} AND (_bits & {bits}) = {bits}")
+    return rows.join(F.broadcast(words), may_match, "left_semi")
+
+
 def join_back(
     rows: DataFrame,
     per_key: DataFrame,

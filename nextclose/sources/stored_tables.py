@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from nextclose.functions.scalars import literal, quote, quote_all
 from nextclose.operators.columns import derive, project, summarize
 from nextclose.operators.deliveries import compare_versions, latest
-from nextclose.operators.joins import MAX_BROADCAST_ROWS, salted_lookup
+from nextclose.operators.joins import MAX_BROADCAST_ROWS, sieve
 from nextclose.session import side_by_side, task_count
 from nextclose.sources import storage
 
@@ -110,11 +110,11 @@ class Ledger:
         places = project(matching, part=self.partitioning.name(record.buckets))
         touched = dict(summarize(places, ["part"], rows="count(1)").collect())
         rows = self._scan(record, touched)
-        keyed = derive(rows, _key=key, _lot=f"hash({quote_all(rows.columns)})")
-        keys = project(matching.distinct(), _key=key)
+        keys, is_match = project(matching.distinct(), _key=key), F.expr(f"{key} = _key")
         if sum(touched.values()) <= MAX_BROADCAST_ROWS:
-            return project(keyed.join(F.broadcast(keys), "_key", "left_semi"), *rows.columns)
-        return project(salted_lookup(keyed, keys, "_key", "_lot", "left_semi"), *rows.columns)
+            return rows.join(F.broadcast(keys), is_match, "left_semi")
+        # Both sides come straight from a shuffle, so adaptive execution splits a hot key's rows.
+        return sieve(rows, matching).join(keys, is_match, "left_semi")
 
     def append(self, rows: DataFrame) -> None:
         """Commit a resolved batch, and compact the partitions that now lie in too many commits."""
@@ -149,7 +149,8 @@ class Ledger:
         folder = storage.child(self.path, commit)
         placed = derive(rows, _part=self.partitioning.name(last.buckets))
         # Rebalancing gives a small partition one file, and lets many tasks share a large one.
-        placed.hint("rebalance", "_part").write.partitionBy("_part").parquet(folder)
+        writer = placed.hint("rebalance", "_part").write.partitionBy("_part")
+        writer.parquet(folder, compression=storage.COMPACT)
 
         partitions = {name: held for name, held in last.partitions.items() if name not in replacing}
         for written in storage.glob(self.spark, storage.child(folder, "_part=*")):
