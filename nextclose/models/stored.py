@@ -21,9 +21,9 @@ from nextclose.models.per_index import LABELS
 from nextclose.operators.columns import derive, project, summarize
 from nextclose.operators.features import SESSION
 from nextclose.operators.importance import gain_shares
-from nextclose.operators.joins import lookup, salted_join
+from nextclose.operators.joins import fan_out, lookup
 from nextclose.session import task_count
-from nextclose.sources.storage import materialize
+from nextclose.sources.storage import COMPACT, materialize
 
 TREES_PER_BLOCK = 128
 _BLOCK = ["model_id", "block"]
@@ -95,8 +95,9 @@ def contributions(
     of a session's path credits the change of that mean to the feature that decided the step. The
     baseline is the base score plus the means of all roots.
     """
-    ensembles = _Ensembles(models, nodes, tables)
-    visits = materialize(ensembles.visits().where("block IS NOT NULL"), "visits")
+    stored = {kind: materialize(table, kind, COMPACT) for kind, table in tables.items()}
+    ensembles = _Ensembles(models, nodes, stored)
+    visits = ensembles.visits().where("block IS NOT NULL")
     ends = summarize(
         ensembles.walk(visits), [*_TREE, "node_no"], reached="count(1)", total="sum(tree_yield)"
     )
@@ -154,7 +155,7 @@ class _Ensembles:
             reads="model_kind",
             base_score=f"coalesce({finite('base_score')}, 0D)",
         )
-        paired = salted_join(sessions, readers, "index_code", spread_by="trade_date")
+        paired = fan_out(sessions, readers, "index_code", spread_by="trade_date")
         return paired.where("reads = model_kind").drop("reads")
 
     def trees(self) -> DataFrame:

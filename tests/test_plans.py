@@ -6,8 +6,10 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from nextclose.jobs import all_jobs
+from nextclose.models import stored
 from nextclose.plans import ticks
 from nextclose.plans.datasets import IndexData
+from nextclose.sources.tables import SAVED_MODELS, TREE_NODES
 
 # Single-task windows are allowed only over tables with one row per date, month or slice.
 BOUNDED_ORDER = r"windowspecdefinition\((obs_date|calendar_date|month_start|trade_date)#\d+ ASC"
@@ -47,6 +49,15 @@ def test_loss_curves_shuffle_no_row_per_session_and_tree(spark, rough_dir, no_au
     assert not any("Exchange" in text.rpartition("partial_")[2] for text in above_walks)
 
 
+def test_sessions_meet_their_models_without_a_shuffle(spark, rough_dir, no_auto_broadcast):
+    models, nodes = (table.read(spark, rough_dir) for table in (SAVED_MODELS, TREE_NODES))
+    columns = "string(id) AS index_code", "date_from_unix_date(int(id)) AS trade_date"
+    sessions = spark.range(3).selectExpr(*columns, "double(id) AS target_return")
+    text = plan(stored._Ensembles(models, nodes, {"return": sessions}).visits())
+    above_sessions, scan, _ = text.partition("Range")
+    assert scan and "Exchange" not in above_sessions
+
+
 def test_tick_features_are_scaled_without_running_their_windows_again(spark, rough_dir):
     text = plan(ticks.tick_feature_table(spark, rough_dir, slice_rows=100))
     assert "Window" not in text and "hashpartitioning" not in text
