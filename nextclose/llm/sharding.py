@@ -12,13 +12,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from numpy.typing import ArrayLike
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextclose.llm.batches import scramble
-from nextclose.llm.corpus import column
-from nextclose.llm.ordering import row_numbers
+from nextclose.llm.corpus import column, free_name, row_hash
+from nextclose.llm.ordering import prefix_sums
+from nextclose.operators.joins import MAX_BROADCAST_ROWS
 from nextclose.session import ship_package, task_count
+from nextclose.sources.storage import COMPACT
 
 _ROUNDS = 6
 
@@ -77,6 +79,7 @@ def assign_shards(
 
     Every row gets a place of its own, whatever its text: repeated rows get different ones, null
     keys are numbered last, and ties are broken by the other columns. An empty table stays empty.
+    The table is read more than once, so store it first if its rows are drawn at random.
 
     Returns:
         The rows with ``row_number`` (from 0, in ``order_by``), ``position`` (in the shuffle),
@@ -84,8 +87,8 @@ def assign_shards(
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
-    numbered = row_numbers(df, [column(name).asc_nulls_last() for name in order_by], "row_number")
-    permutation = Permutation(numbered.count(), seed)
+    numbered, size = _numbered(df, order_by)
+    permutation = Permutation(size, seed)
 
     def shuffled(numbers: pa.Array) -> pa.Array:
         return pa.array(permutation.apply(numbers.to_numpy()))
@@ -97,10 +100,29 @@ def assign_shards(
     )
 
 
+def _numbered(df: DataFrame, order_by: Sequence[str]) -> tuple[DataFrame, int]:
+    """The rows with their ``row_number``, and their count. Only keys are sorted and stored."""
+    key, copies, first = (free_name(df, name) for name in ("key", "copies", "first"))
+    parts = [*map(column, order_by), row_hash(df)]
+    fields = {f"part{place}": part for place, part in enumerate(parts)}
+    keyed = df.withColumn(key, F.struct(*(part.alias(name) for name, part in fields.items())))
+    counts = keyed.groupBy(key).agg(F.count("*").alias(copies))
+    order = [F.col(key)[name].asc_nulls_last() for name in fields]
+    starts = prefix_sums(counts, order, F.col(copies), first)
+    keys, size = starts.selectExpr("count(1)", f"coalesce(sum({copies}), 0)").first()
+
+    joined = keyed.join(F.broadcast(starts) if keys <= MAX_BROADCAST_ROWS else starts, key)
+    number = F.col(first)
+    if keys < size:
+        number += F.row_number().over(Window.partitionBy(key).orderBy(first)) - 1
+    return joined.withColumn("row_number", number).drop(key, copies, first), size
+
+
 def write_shards(assigned: DataFrame, path: str) -> None:
     """Write assigned rows to a new folder, as ``shard=N`` folders of Parquet files in slot order.
 
     A large shard is written by many tasks; its files sort by name in the order of their slots.
     """
     ranges = assigned.repartitionByRange(task_count(assigned.sparkSession), "shard", "slot")
-    ranges.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    writer = ranges.sortWithinPartitions("shard", "slot").write.partitionBy("shard")
+    writer.parquet(path, compression=COMPACT)

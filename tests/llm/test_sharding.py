@@ -60,3 +60,15 @@ def test_odd_rows_each_get_a_place_and_an_empty_table_none(spark):
     assert [row.doc_id for row in rows[-3:]] == [21, None, None]
     assert assign_shards(docs.coalesce(1), 4).orderBy("row_number").collect() == rows
     assert assign_shards(docs.limit(0), 4).count() == 0
+
+
+def test_numbering_neither_stores_nor_shuffles_the_texts(spark, tmp_path):
+    path = str(tmp_path / "docs")
+    spark.range(50).selectExpr("id AS doc_id", "repeat('a', int(id)) AS text").write.parquet(path)
+    docs = spark.read.parquet(path)
+    assigned = assign_shards(docs, 4)
+    stored = set(assigned.inputFiles()) - set(docs.inputFiles())
+    assert "text" not in spark.read.parquet(*stored).columns
+    plan = assigned._jdf.queryExecution().executedPlan().toString()
+    above_texts, scan, _ = plan.partition("FileScan")
+    assert scan and "Exchange" not in above_texts
