@@ -8,10 +8,11 @@ stops at any point leaves the last complete table readable. Each table has one w
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
-from functools import partial
+from dataclasses import asdict, dataclass, field, replace
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,10 @@ COMMITS_PER_PARTITION = 16
 # About so many periods are expected; they share the session's tasks when buckets are chosen.
 _PERIODS = 128
 _RECORD = "_COMMIT.json"
+# Large batches and tables get as many tasks as keep each to about this many rows.
+ROWS_PER_TASK = 1_000_000
+# A batch's groups are counted in so many lots, which is enough to notice one that dominates.
+_LOTS = 4096
 
 
 @dataclass(frozen=True)
@@ -43,12 +48,15 @@ class Partitioning:
         period: The date pattern that names a period of ``time``.
         buckets: By default enough to give each task of the creating session a partition. The
             number is recorded, and then holds for the life of the table.
+        in_ranges: Whether each task of a batch holds one range of ``time``. Such a batch is
+            written without a shuffle.
     """
 
     bucket_by: tuple[str, ...]
     time: str | None = None
     period: str = "yyyy-MM"
     buckets: int | None = None
+    in_ranges: bool = False
 
     def first_buckets(self, spark: SparkSession) -> int:
         """The number of buckets of a new table."""
@@ -148,9 +156,10 @@ class Ledger:
         commit = f"{last.number + 1:08d}-{uuid.uuid4().hex[:8]}"
         folder = storage.child(self.path, commit)
         placed = derive(rows, _part=self.partitioning.name(last.buckets))
-        # Rebalancing gives a small partition one file, and lets many tasks share a large one.
-        writer = placed.hint("rebalance", "_part").write.partitionBy("_part")
-        writer.parquet(folder, compression=storage.COMPACT)
+        if replacing or not self.partitioning.in_ranges:
+            # Rebalancing gives a small partition one file, and lets many tasks share a large one.
+            placed = placed.hint("rebalance", "_part")
+        placed.write.partitionBy("_part").parquet(folder, compression=storage.COMPACT)
 
         partitions = {name: held for name, held in last.partitions.items() if name not in replacing}
         for written in storage.glob(self.spark, storage.child(folder, "_part=*")):
@@ -209,6 +218,8 @@ class View:
         partitioning: Of facts and result alike, by columns of ``group``.
         grows_only: Whether each group is one row that never goes away. Such rows are upserted
             without first being compared with the stored ones.
+        keeps_facts: Whether nearly every delivery stays a fact, and both steps group by at least
+            ``group``. If the view also only grows, one shuffle serves all steps of a batch.
     """
 
     resolve: Transform
@@ -217,6 +228,7 @@ class View:
     key: tuple[str, ...]
     partitioning: Partitioning
     grows_only: bool = False
+    keeps_facts: bool = False
 
 
 class StoredView:
@@ -228,7 +240,7 @@ class StoredView:
     """
 
     def __init__(self, spark: SparkSession, path: str, view: View) -> None:
-        self.spark, self.view = spark, view
+        self.spark, self.path, self.view = spark, path, view
         self.facts = Ledger(spark, storage.child(path, "facts"), view.resolve, view.partitioning)
         self.result = KeyedTable(spark, storage.child(path, "result"), view.key, view.partitioning)
 
@@ -242,6 +254,52 @@ class StoredView:
 
     def absorb(self, batch: DataFrame) -> None:
         """Take in a batch of deliveries."""
+        if not (self.view.grows_only and self.view.keeps_facts):
+            self._absorb_in_steps(batch)
+            return
+        groups = self._groups(batch)
+        known = self.facts.unresolved(groups) if self.facts.exists() else batch.limit(0)
+        known = derive(known, _is_new="false").persist()
+        try:
+            rows = derive(batch, _is_new="true").unionByName(known)
+            if tasks := self._even_tasks(rows):
+                self._absorb_in_ranges(rows, tasks)
+            else:
+                self._absorb_in_steps(batch)
+        finally:
+            known.unpersist()
+
+    def _even_tasks(self, rows: DataFrame) -> int | None:
+        """How many tasks share the rows by whole groups; None if a group is too large for one."""
+        lots = project(rows, lot=f"pmod(xxhash64({quote_all(self.view.group)}), {_LOTS})")
+        sizes = [size for _, size in summarize(lots, ["lot"], rows="count(1)").collect()]
+        if max(sizes, default=0) > ROWS_PER_TASK + 2 * sum(sizes) / _LOTS:
+            return None
+        cores = self.spark.sparkContext.defaultParallelism
+        return max(cores, math.ceil(sum(sizes) / ROWS_PER_TASK))
+
+    @cached_property
+    def _in_ranges(self) -> StoredView:
+        """The same tables, for writing rows from the tasks that hold them."""
+        partitioning = replace(self.view.partitioning, in_ranges=True)
+        return StoredView(self.spark, self.path, replace(self.view, partitioning=partitioning))
+
+    def _absorb_in_ranges(self, rows: DataFrame, tasks: int) -> None:
+        """Deal new and known facts out by time and group, then resolve, compute and write there."""
+        view, tables = self.view, self._in_ranges
+        order = sorted(view.group, key=lambda name: name != view.partitioning.time)
+        rows = rows.repartitionByRange(tasks, *map(quote, order)).persist()
+        try:
+            rows.count()
+            result = view.compute(view.resolve(rows.drop("_is_new")))
+            facts = view.resolve(rows.where("_is_new").drop("_is_new"))
+            writes = partial(tables.result.upsert, result), partial(tables.facts.append, facts)
+            side_by_side(self.spark, *writes)
+        finally:
+            rows.unpersist()
+
+    def _absorb_in_steps(self, batch: DataFrame) -> None:
+        """Let every step shuffle for itself, which also spreads a group of any size."""
         facts = self.view.resolve(batch).persist()
         try:
             rows = self._recomputed(facts)

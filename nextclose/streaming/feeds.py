@@ -86,7 +86,7 @@ def stream_bar_upsert(
         )
 
     key, partitioning = STOCK_BARS.key, Partitioning(("ticker",), "trade_date")
-    view = View(_distinct, restatements, key, key, partitioning, grows_only=True)
+    view = View(_distinct, restatements, key, key, partitioning, grows_only=True, keeps_facts=True)
     return _follow(spark, STOCK_BARS, data_dir, output_dir, "current_closes", view, closes)
 
 
@@ -112,6 +112,7 @@ def stream_intraday_bars(
         key=key,
         partitioning=Partitioning(("ticker",), "bar_start", period="yyyy-MM-dd"),
         grows_only=True,
+        keeps_facts=True,
     )
     name = f"intraday_bars_{minutes}min"
     return _follow(spark, PRICE_TICKS, data_dir, output_dir, name, view, with_period)
