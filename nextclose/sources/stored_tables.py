@@ -82,13 +82,20 @@ class Ledger:
     """An append-only table that is read through ``resolve``, such as "latest delivery per key".
 
     ``resolve`` must give the same rows when input rows repeat or some were resolved before, and
-    must not look across partitions. Appending a batch twice is then harmless.
+    must not look across partitions. Appending a batch twice is then harmless. If ``resolve`` works
+    by a ``key`` that has few rows each, name it, and a large table is resolved by more tasks.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, resolve: Transform, partitioning: Partitioning
+        self,
+        spark: SparkSession,
+        path: str,
+        resolve: Transform,
+        partitioning: Partitioning,
+        key: Sequence[str] = (),
     ) -> None:
         self.spark, self.path, self.resolve, self.partitioning = spark, path, resolve, partitioning
+        self.key = tuple(key)
         self._seen = _Record(partitioning.first_buckets(spark))
 
     def exists(self) -> bool:
@@ -106,7 +113,11 @@ class Ledger:
         record = self._last_record()
         layered = {name for name, commits in record.partitions.items() if len(commits) > 1}
         settled = self._scan(record, record.partitions.keys() - layered)
-        return settled.unionByName(self.resolve(self._scan(record, layered)))
+        rows = self._scan(record, layered)
+        tasks = math.ceil(rows.count() / ROWS_PER_TASK) if self.key and layered else 0
+        if tasks > task_count(self.spark):
+            rows = rows.repartition(tasks, *map(quote, self.key))
+        return settled.unionByName(self.resolve(rows))
 
     def unresolved(self, matching: DataFrame) -> DataFrame:
         """The rows, as they were appended, that are equal to a row of ``matching``.
@@ -177,7 +188,8 @@ class KeyedTable:
         self, spark: SparkSession, path: str, key: Sequence[str], partitioning: Partitioning
     ) -> None:
         self.key = tuple(key)
-        self._log = Ledger(spark, path, lambda rows: latest(rows, key, ["_commit"]), partitioning)
+        newest = partial(latest, key=key, order=["_commit"])
+        self._log = Ledger(spark, path, newest, partitioning, key)
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
