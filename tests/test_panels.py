@@ -2,8 +2,10 @@
 
 import pytest
 
+from nextclose.operators.bars import index_families
 from nextclose.operators.joins import fan_out
 from nextclose.plans.datasets import IndexData
+from nextclose.plans.files import ticker_panel_export
 from tests.support import frame, tuples
 
 
@@ -25,3 +27,26 @@ def test_subscribers_give_the_same_rows_however_many_they_are(spark, limit, is_b
     assert joined.columns == ["ticker", *wanted]
     assert ("BroadcastHashJoin" in plan(joined)) == is_broadcast
     assert tuples(joined, *wanted) == tuples(facts.join(subscribers, "ticker"), *wanted)
+
+
+def test_an_export_copies_bars_for_each_index_after_its_last_shuffle(spark, rough_dir, monkeypatch):
+    writer, plans = type(spark.range(1).write), []
+    write = writer.text
+
+    def watched(self, path):
+        plans.append(plan(self._df))
+        write(self, path)
+
+    monkeypatch.setattr(writer, "text", watched)
+    ticker_panel_export(spark, rough_dir)
+    assert "Generate inline" in plans[0].partition("Exchange")[0]
+
+
+def test_overlapping_indexes_share_families_of_bounded_size(spark):
+    listings = spark.range(403).selectExpr(
+        "id AS index_code", "explode(array(if(id < 3, 'RARE', 'COMMON'), string(id))) AS ticker"
+    )
+    families = index_families(listings, 20).toPandas().set_index("index_code").family
+    assert sorted(families.index) == list(range(403))
+    assert families[[0, 1, 2]].nunique() == 1
+    assert families.nunique() == 21 and families.value_counts().max() < 40
